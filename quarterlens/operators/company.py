@@ -15,8 +15,15 @@ from quarterlens.functions.columns import contains_any, div, one_if_missing
 from quarterlens.operators.coverage import zero_fill
 from quarterlens.rules.concepts import FINANCIAL_WORDS, FUND_WORDS, IFRS_FORM_WORDS, SHELL_WORDS
 
-COMPANY_WINDOW = Window.partitionBy("company_name").orderBy("report_period")
-LATEST_FIRST = Window.partitionBy("company_name").orderBy(F.col("report_period").desc())
+
+
+def _by_period() -> Window:
+    return Window.partitionBy("company_name").orderBy("report_period")
+
+
+def _latest_first() -> Window:
+    return Window.partitionBy("company_name").orderBy(F.col("report_period").desc())
+
 
 CORE_ITEMS = ["revenue", "cost_of_revenue", "receivables", "payables", "inventory", "capex"]
 
@@ -28,15 +35,15 @@ def company_directory(analysable: DataFrame) -> DataFrame:
 
 def with_previous(df: DataFrame, cols: list[str]) -> DataFrame:
     """Add prev_<col> from the company's row just before, by report_period."""
-    return df.select("*", *[F.lag(c).over(COMPANY_WINDOW).alias(f"prev_{c}") for c in cols])
+    return df.select("*", *[F.lag(c).over(_by_period()).alias(f"prev_{c}") for c in cols])
 
 
 def latest_rows(df: DataFrame, prev_cols: list[str] | None = None) -> DataFrame:
     """Each company's latest row, optionally with prev_<col> from the row before it."""
     cols = ["*"]
     if prev_cols:
-        cols += [F.lead(c).over(LATEST_FIRST).alias(f"prev_{c}") for c in prev_cols]
-    ranked = df.select(*cols, F.row_number().over(LATEST_FIRST).alias("_rn"))
+        cols += [F.lead(c).over(_latest_first()).alias(f"prev_{c}") for c in prev_cols]
+    ranked = df.select(*cols, F.row_number().over(_latest_first()).alias("_rn"))
     return ranked.filter(F.col("_rn") == 1).drop("_rn")
 
 
