@@ -63,6 +63,14 @@ def read_panel(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(os.path.join(root, f"v={v}"))
 
 
+def read_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Stored per-filing rows; an empty (or never written) table reads as no rows of ``like``'s schema."""
+    try:
+        return spark.read.schema(like.schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], like.schema)
+
+
 def write_filing_rows(rows: DataFrame, path: str) -> None:
     (
         rows.write.mode("overwrite")
@@ -74,20 +82,25 @@ def write_filing_rows(rows: DataFrame, path: str) -> None:
 
 def apply_quarter(spark: SparkSession, t: ReleaseTables, quarter: str, state_dir: str) -> DataFrame:
     """Recompute one quarter's per-filing rows and re-rank the company-periods it touches."""
+    return apply_quarters(spark, t, [quarter], state_dir)
+
+
+def apply_quarters(spark: SparkSession, t: ReleaseTables, quarters: list[str], state_dir: str) -> DataFrame:
+    """Recompute the given quarters' per-filing rows and re-rank the company-periods they touch."""
     rows_path = os.path.join(state_dir, "filing_rows")
     panel_root = os.path.join(state_dir, "panel")
     os.makedirs(panel_root, exist_ok=True)
 
-    new_rows = quarter_filing_rows(_only_quarters(t, [quarter])).checkpoint()
+    new_rows = quarter_filing_rows(_only_quarters(t, quarters)).checkpoint()
     touched = new_rows.select(*KEY)
     if os.path.exists(rows_path):
-        old_q = spark.read.parquet(rows_path).filter(F.col(Q) == quarter).select(*KEY)
+        old_q = read_rows(spark, rows_path, new_rows).filter(F.col(Q).isin(*quarters)).select(*KEY)
         touched = touched.unionByName(old_q)
     # Materialise the touched keys before the quarter's partition is replaced.
     touched = touched.distinct().checkpoint()
     write_filing_rows(new_rows, rows_path)
 
-    stored = spark.read.parquet(rows_path).select(*K.PANEL_COLUMNS)
+    stored = read_rows(spark, rows_path, new_rows).select(*K.PANEL_COLUMNS)
     candidates = stored.join(
         touched,
         [stored["company_name"].eqNullSafe(touched["company_name"]),
@@ -119,7 +132,7 @@ def initial_state(spark: SparkSession, t: ReleaseTables, exclude: list[str], sta
     os.makedirs(panel_root, exist_ok=True)
     rows = quarter_filing_rows(_only_quarters(t, exclude, keep=False))
     write_filing_rows(rows, rows_path)
-    stored = spark.read.parquet(rows_path).select(*K.PANEL_COLUMNS)
+    stored = read_rows(spark, rows_path, rows).select(*K.PANEL_COLUMNS)
     K.dedupe_filings(stored).write.mode("overwrite").parquet(os.path.join(panel_root, "v=1"))
     _publish(panel_root, 1)
 
