@@ -69,3 +69,49 @@ def _plain(v):
 
 def _sort_key(r):
     return tuple((0, "") if v is None else (1, repr(_norm(v))) for v in r)
+
+
+def raw_table(spark, table: str, rows: list[dict]):
+    """A raw release table from partial rows; unspecified columns are NULL."""
+    from quarterlens.sources.tables import RAW_SCHEMAS
+
+    names = [c.split()[0] for c in RAW_SCHEMAS[table].split(", ")]
+    full = [tuple(r.get(n) for n in names) for r in rows]
+    return spark.createDataFrame(full, RAW_SCHEMAS[table])
+
+
+def filing(adsh, name="ACME CORP", period="20230331", form="10-Q", quarter="2023q2", cik=1, fy=2023, fp="Q1", **kw):
+    row = {"adsh": adsh, "cik": cik, "name": name, "period": period, "form": form, "fy": fy, "fp": fp,
+           "filed": "20230505", "accepted": "2023-05-05 10:00:00.0", "prevrpt": 0, "source_quarter": quarter}
+    row.update(kw)
+    return row
+
+
+def fact(adsh, tag, value, ddate="20230331", qtrs=1, quarter="2023q2", uom="USD", **kw):
+    row = {"adsh": adsh, "tag": tag, "version": "us-gaap/2022", "ddate": ddate, "qtrs": qtrs, "uom": uom,
+           "value": None if value is None else str(value), "source_quarter": quarter}
+    row.update(kw)
+    return row
+
+
+def panel_row(spark, rows: list[dict]):
+    """Panel rows from partial dicts (KPIs default to NULL)."""
+    import datetime
+
+    from quarterlens.operators.consolidate import PANEL_COLUMNS
+
+    schema = (
+        "filing_id string, company_id bigint, company_name string, fiscal_year bigint, fiscal_period string, "
+        "form_type string, report_period date, source_quarter string, "
+        + ", ".join(f"{k} double" for k in PANEL_COLUMNS[8:])
+    )
+    out = []
+    for i, r in enumerate(rows):
+        base = {"filing_id": f"f{i}", "company_id": 1, "fiscal_year": 2023, "fiscal_period": "Q1", "form_type": "10-Q",
+                "source_quarter": "2023q2"}
+        base.update(r)
+        if isinstance(base.get("report_period"), str):
+            base["report_period"] = datetime.date.fromisoformat(base["report_period"])
+        out.append(tuple(float(base[c]) if c in PANEL_COLUMNS[8:] and base.get(c) is not None else base.get(c)
+                         for c in PANEL_COLUMNS))
+    return spark.createDataFrame(out, schema)
