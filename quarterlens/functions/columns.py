@@ -27,16 +27,29 @@ def strip_text(c: str | Column) -> Column:
     return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
+def date_of_trimmed(s: Column) -> Column:
+    """Date from already-trimmed text of exactly eight digits naming a real day, else NULL."""
+    return F.when(s.rlike(_DATE_TEXT), F.try_to_date(s, "yyyyMMdd"))
+
+
+def timestamp_of_trimmed(s: Column) -> Column:
+    """Timestamp from already-trimmed text 'YYYY-MM-DD HH:MM:SS[.fraction]', else NULL."""
+    return F.when(s.rlike(_TIMESTAMP_TEXT), F.try_to_timestamp(s))
+
+
+def number_of_trimmed(s: Column) -> Column:
+    """Double from already-trimmed decimal or scientific text, else NULL (may overflow to infinity)."""
+    return F.when(s.rlike(_NUMBER_TEXT), s.try_cast("double"))
+
+
 def parse_yyyymmdd(c: str | Column) -> Column:
     """Date from text of exactly eight digits naming a real day, else NULL."""
-    s = strip_text(c)
-    return F.when(s.rlike(_DATE_TEXT), F.try_to_date(s, "yyyyMMdd"))
+    return date_of_trimmed(strip_text(c))
 
 
 def parse_timestamp(c: str | Column) -> Column:
     """Timestamp from text 'YYYY-MM-DD HH:MM:SS' with an optional fraction, else NULL."""
-    s = strip_text(c)
-    return F.when(s.rlike(_TIMESTAMP_TEXT), F.try_to_timestamp(s))
+    return timestamp_of_trimmed(strip_text(c))
 
 
 def is_number_text(c: str | Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarterlens.functions.columns import parse_number, parse_timestamp, parse_yyyymmdd, strip_text
+from quarterlens.functions.columns import date_of_trimmed, number_of_trimmed, strip_text, timestamp_of_trimmed
 from quarterlens.rules.contracts import CLEAN_COLUMNS, CONTRACTS, PARTITION_COLUMN, TableContract
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -62,61 +62,60 @@ def _is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.StringType)
 
 
-def _to_integer(df: DataFrame, name: str) -> Column:
-    if _is_text(df, name):
-        s = strip_text(name)
-        return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("bigint"))
-    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return F.col(name).try_cast("bigint")
-    return F.col(name).cast("bigint")
-
-
-def _to_double(df: DataFrame, name: str) -> Column:
-    if _is_text(df, name):
-        return parse_number(name)
-    v = F.col(name).cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-
-
-def _to_text(df: DataFrame, name: str) -> Column:
-    if _is_text(df, name):
-        return strip_text(name)
-    return F.col(name).cast("string")
-
-
-def _typed_column(df: DataFrame, name: str, contract: TableContract) -> Column:
+def _parsed(df: DataFrame, name: str, contract: TableContract) -> Column:
+    """Second step: type one column from its trimmed text (or cast a typed column)."""
+    c = F.col(name)
+    text = _is_text(df, name)
     if name in contract.dates:
-        return parse_yyyymmdd(_to_text(df, name)) if _is_text(df, name) else F.col(name).cast("date")
+        return date_of_trimmed(c) if text else c.cast("date")
     if name in contract.timestamps:
-        return parse_timestamp(_to_text(df, name)) if _is_text(df, name) else F.col(name).cast("timestamp")
+        return timestamp_of_trimmed(c) if text else c.cast("timestamp")
     if name in contract.integers:
-        return _to_integer(df, name)
+        if text:
+            return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("bigint"))
+        if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType, T.DecimalType)):
+            return c.try_cast("bigint")
+        return c.cast("bigint")
     if name in contract.numerics and name not in contract.text_numerics:
-        return _to_double(df, name)
-    if _is_text(df, name):
-        return strip_text(name)
-    return F.col(name)
+        return number_of_trimmed(c) if text else c.cast("double")
+    return c
+
+
+def _finished(name: str, contract: TableContract) -> Column:
+    """Third step: NaN and infinities of parsed numbers become NULL."""
+    c = F.col(name)
+    if name in contract.numerics and name not in contract.text_numerics and name not in contract.integers:
+        return F.when(F.abs(c) < F.lit(float("inf")), c)
+    return c
 
 
 def clean_table(raw: DataFrame, table: str, check: bool = True) -> DataFrame:
     """Rename, trim and type one release table.
 
-    Contract columns are returned in the table's clean order, absent optional
+    Three projections: trim every text column, type each column from its
+    trimmed text, then turn NaN and infinities into NULL. Each expensive
+    expression (trim, pattern test, parse) is evaluated once per value;
+    Spark keeps the projections apart rather than repeat them, and still
+    runs all three in one generated pipeline.
+
+    Contract columns come back in the table's clean order, absent optional
     ones as NULL; other columns pass through after them.
     """
     contract = CONTRACTS[table]
     df = normalize_column_names(raw, table)
     if check:
         require_contract(df, table)
+    trimmed = df.select(*[(strip_text(c) if _is_text(df, c) else F.col(c)).alias(c) for c in df.columns])
+    typed = trimmed.select(*[_parsed(df, c, contract).alias(c) for c in df.columns])
     order = CLEAN_COLUMNS[table]
     out: list[Column] = []
     for name in order:
         if name in df.columns:
-            out.append(_typed_column(df, name, contract).alias(name))
+            out.append(_finished(name, contract).alias(name))
         else:
             out.append(F.lit(None).cast(_default_type(name, contract)).alias(name))
     extras = [F.col(c) for c in df.columns if c not in order]
-    return df.select(*out, *extras)
+    return typed.select(*out, *extras)
 
 
 def _default_type(name: str, contract: TableContract) -> T.DataType:

@@ -232,9 +232,30 @@ def kpi_tag_map(candidates: DataFrame, presentation: DataFrame, taxonomy: DataFr
 # ---------------------------------------------------------------- K7-K9
 
 
-def scored_facts(pcf: DataFrame, presentation: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Mapped facts with their duration score; unmapped facts and wrong durations drop."""
-    m = resolve_tags(pcf, presentation, taxonomy).filter(F.col("kpi").isNotNull())
+def parent_tags(facts: DataFrame) -> DataFrame:
+    """Distinct (source_quarter, financial_tag) of whole-entity facts: the element vocabulary.
+
+    A pruned scan with map-side distinct; its size is the number of elements
+    in use per quarter, not the number of facts.
+    """
+    parent = facts.filter(_blank(F.col("segment")) & _blank(F.col("co_registrant")))
+    return parent.select(Q, "financial_tag").distinct()
+
+
+def scored_facts(
+    pcf: DataFrame, presentation: DataFrame, taxonomy: DataFrame, facts: DataFrame | None = None
+) -> DataFrame:
+    """Mapped facts with their duration score; unmapped facts and wrong durations drop.
+
+    Element rules (name patterns, label phrases) run once per distinct
+    element of a quarter, never per fact; the resulting map is joined to the
+    facts. Its size is bounded by the element vocabulary, so AQE broadcasts
+    it once measured; past the broadcast limit it becomes a sort-merge join
+    whose hot elements AQE splits.
+    """
+    candidates = parent_tags(facts) if facts is not None else pcf
+    tag_map = kpi_tag_map(candidates, presentation, taxonomy).select(Q, "financial_tag", "kpi", "tag_priority")
+    m = pcf.join(tag_map, [Q, "financial_tag"], "inner")
     instant = F.col("kpi").isin(*INSTANT_KPIS)
     q = F.col("quarters")
     annual_form = F.col("form_type").eqNullSafe("10-K")
@@ -327,7 +348,7 @@ def filing_rows(filings: DataFrame) -> DataFrame:
 def filing_kpi_rows(filings: DataFrame, facts: DataFrame, presentation: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """One wide row of 18 KPIs per filing (and distinct filing-column combination)."""
     pcf = parent_current_facts(facts, filings)
-    values = filing_kpi_values(scored_facts(pcf, presentation, taxonomy))
+    values = filing_kpi_values(scored_facts(pcf, presentation, taxonomy, facts))
     rows = filing_rows(filings).join(values, [Q, "filing_id"], "inner")
     rows = rows.select(*FILING_COLUMNS, Q, *TAGGED_KPIS, F.lit(None).cast("double").alias("ebitda"))
     return derive_items(rows).select(*PANEL_COLUMNS)

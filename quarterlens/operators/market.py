@@ -53,29 +53,38 @@ def market_metrics(analysable: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- calendar
 
 
+def _labels(df: DataFrame) -> DataFrame:
+    """Distinct non-NULL quarter labels of ``df``."""
+    return df.select("quarter_label").filter(F.col("quarter_label").isNotNull()).distinct()
+
+
 def quarter_calendar(metrics: DataFrame, current: str | None = None, prior: str | None = None) -> DataFrame:
     """Observed quarter labels, newest first, with current, prior and trailing-four flags.
 
     current defaults to the newest label; prior to the newest label before
-    current, else the second-newest, else current itself.
+    current, else the second-newest, else current itself. All of it is
+    window arithmetic over the distinct labels, one row per calendar quarter,
+    so the metrics are scanned once and no scalar subquery re-runs them.
     """
-    labels = metrics.select("quarter_label").filter(F.col("quarter_label").isNotNull()).distinct()
+    labels = _labels(metrics)
     desc = Window.orderBy(F.col("quarter_label").desc())
+    everything = Window.partitionBy(F.lit(1))
+    label = F.col("quarter_label")
     cal = labels.withColumn("position", F.row_number().over(desc).cast("bigint"))
-    cur = F.lit(current) if current is not None else labels.agg(F.max("quarter_label")).scalar()
+    cal = cal.withColumn("_cur", F.lit(current) if current is not None else F.max(label).over(everything))
     if prior is not None:
-        pri = F.lit(prior)
+        cal = cal.withColumn("_pri", F.lit(prior))
     else:
-        before = labels.filter(F.col("quarter_label") < cur).agg(F.max("quarter_label")).scalar()
-        second = cal.filter(F.col("position") == 2).agg(F.max("quarter_label")).scalar()
-        pri = F.coalesce(before, second, cur)
-    at_or_before = F.col("quarter_label") <= cur
+        before = F.max(F.when(label < F.col("_cur"), label)).over(everything)
+        second = F.max(F.when(F.col("position") == 2, label)).over(everything)
+        cal = cal.withColumn("_pri", F.coalesce(before, second, F.col("_cur")))
+    at_or_before = label <= F.col("_cur")
     running = F.sum(at_or_before.cast("int")).over(desc.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return cal.select(
         "quarter_label",
         "position",
-        (F.col("quarter_label") == cur).alias("is_current"),
-        (F.col("quarter_label") == pri).alias("is_prior"),
+        (label == F.col("_cur")).alias("is_current"),
+        (label == F.col("_pri")).alias("is_prior"),
         (at_or_before & (running <= 4)).alias("in_trailing"),
     )
 
@@ -96,14 +105,27 @@ def _qualifies(metric: Column, cur: Column, prior: Column) -> Column:
     return base & F.when(metric == "revenue", F.abs(prior) > 1000).otherwise(F.lit(True))
 
 
+def _quarter_means(metrics: DataFrame, names: list[str]) -> DataFrame:
+    """(metric, company_name, quarter_label, mean): one grouped aggregate with map-side combining.
+
+    The calendar is then derived from these means, so both branches of a
+    ranking plan read the same exchange and the input is computed once.
+    """
+    return (
+        _long_metrics(metrics, names)
+        .groupBy("metric", "company_name", "quarter_label")
+        .agg(F.avg("value").alias("mean"))
+    )
+
+
 def _deltas_long(metrics: DataFrame, names: list[str], current: str | None, prior: str | None) -> DataFrame:
     """(metric, company_name, current_value, prior_value, delta) for the chosen quarter pair."""
-    cal = quarter_calendar(metrics, current, prior).filter(F.col("is_current") | F.col("is_prior"))
+    means = _quarter_means(metrics, names)
+    cal = quarter_calendar(means, current, prior).filter(F.col("is_current") | F.col("is_prior"))
     flags = F.broadcast(cal.select("quarter_label", "is_current", "is_prior"))
-    long = _long_metrics(metrics, names).join(flags, "quarter_label")
-    g = long.groupBy("metric", "company_name").agg(
-        F.avg(F.when(F.col("is_current"), F.col("value"))).alias("current_value"),
-        F.avg(F.when(F.col("is_prior"), F.col("value"))).alias("prior_value"),
+    g = means.join(flags, "quarter_label").groupBy("metric", "company_name").agg(
+        F.max(F.when(F.col("is_current"), F.col("mean"))).alias("current_value"),
+        F.max(F.when(F.col("is_prior"), F.col("mean"))).alias("prior_value"),
     )
     cur, pri, m = F.col("current_value"), F.col("prior_value"), F.col("metric")
     return g.filter(_qualifies(m, cur, pri)).withColumn("delta", _delta(m, cur, pri))
@@ -125,12 +147,8 @@ def quarter_deltas_all_pairs(metrics: DataFrame) -> DataFrame:
     quarter and once as the prior value of the next newer quarter; one
     grouped aggregate then pairs them, with no self-join.
     """
-    means = (
-        _long_metrics(metrics, RANK_METRICS)
-        .groupBy("metric", "company_name", "quarter_label")
-        .agg(F.avg("value").alias("mean"))
-    )
-    labels = metrics.select("quarter_label").filter(F.col("quarter_label").isNotNull()).distinct()
+    means = _quarter_means(metrics, RANK_METRICS)
+    labels = _labels(means)
     nxt = labels.withColumn("next_label", F.lead("quarter_label").over(Window.orderBy("quarter_label")))
     as_prior = means.join(F.broadcast(nxt), "quarter_label").filter(F.col("next_label").isNotNull()).select(
         "metric", "company_name", F.col("next_label").alias("quarter_label"), F.lit(None).cast("double").alias("cur"),
@@ -148,9 +166,9 @@ def quarter_deltas_all_pairs(metrics: DataFrame) -> DataFrame:
 
 
 def _consistency_long(metrics: DataFrame, names: list[str], current: str | None) -> DataFrame:
-    cal = quarter_calendar(metrics, current).filter(F.col("in_trailing")).select("quarter_label")
-    long = _long_metrics(metrics, names).join(F.broadcast(cal), "quarter_label")
-    per_q = long.groupBy("metric", "company_name", "quarter_label").agg(F.avg("value").alias("mean"))
+    means = _quarter_means(metrics, names)
+    cal = quarter_calendar(means, current).filter(F.col("in_trailing")).select("quarter_label")
+    per_q = means.join(F.broadcast(cal), "quarter_label")
     per_c = per_q.groupBy("metric", "company_name").agg(
         F.count("mean").alias("_n"),
         F.avg(F.abs("mean")).alias("_level"),
@@ -209,11 +227,17 @@ def company_snapshot(metrics: DataFrame, quarter: str | None = None, companies:
 
     ``companies`` optionally restricts the rows to the names in its company_name column.
     """
-    q = F.lit(quarter) if quarter is not None else metrics.agg(F.max("quarter_label")).scalar()
-    rows = metrics.filter(F.col("quarter_label") == q)
+    rows = metrics.filter(F.col("quarter_label") == quarter) if quarter is not None else metrics
     if companies is not None:
         rows = rows.join(companies.select("company_name").distinct(), "company_name", "left_semi")
-    return rows.groupBy("company_name", "quarter_label").agg(*[F.avg(c).alias(c) for c in SNAPSHOT_METRICS])
+    snap = rows.groupBy("company_name", "quarter_label").agg(*[F.avg(c).alias(c) for c in SNAPSHOT_METRICS])
+    if quarter is not None:
+        return snap
+    current = quarter_calendar(metrics).filter(F.col("is_current")).select("quarter_label")
+    # The calendar has one row per calendar quarter: a bounded broadcast.
+    return snap.join(F.broadcast(current), "quarter_label", "left_semi").select(
+        "company_name", "quarter_label", *SNAPSHOT_METRICS
+    )
 
 
 # ---------------------------------------------------------------- matrix

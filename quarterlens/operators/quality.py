@@ -267,12 +267,7 @@ def invalid_dates(raw_renamed: dict[str, DataFrame]) -> DataFrame:
         present = [(c, kind) for c, kind in checks if c in df.columns]
         if not present:
             continue
-        aggs = []
-        for c, kind in present:
-            parsed = parse_yyyymmdd(F.col(c).cast("string")) if kind == "date" else parse_timestamp(
-                F.col(c).cast("string")
-            )
-            aggs.append(F.count_if(parsed.isNull()).alias(c))
+        aggs = [F.count_if(_invalid_date(df, c, kind)).alias(c) for c, kind in present]
         agg = df.groupBy(Q).agg(*aggs)
         cols = [c for c, _ in present]
         frames.append(
@@ -284,6 +279,14 @@ def invalid_dates(raw_renamed: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _invalid_date(df: DataFrame, c: str, kind: str) -> Column:
+    """NULL or unparseable; a column already typed as a date or timestamp is invalid only when NULL."""
+    if not isinstance(df.schema[c].dataType, T.StringType):
+        return F.col(c).isNull()
+    parsed = parse_yyyymmdd(F.col(c)) if kind == "date" else parse_timestamp(F.col(c))
+    return parsed.isNull()
+
+
 def _invalid_numeric(df: DataFrame, c: str) -> Column:
     dt = df.schema[c].dataType
     if isinstance(dt, T.StringType):
@@ -335,56 +338,93 @@ def schema_check(raw: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def validation_report(raw_renamed: dict[str, DataFrame], clean: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
-    """All checks in long form for the 'raw' (renamed text) and 'clean' stages."""
-    spark = next(iter(clean.values())).sparkSession
-    frames = []
-    schema = schema_check(raw).select(
-        "table_name", F.size("missing").cast("bigint").alias("value")
+def _stage_checks(df: DataFrame, table: str, stage: str) -> DataFrame:
+    """All per-column and table-level checks of one table at one stage, in two passes.
+
+    Pass one is a single aggregate per quarter: NULL counts of every column
+    and invalid date and number counts. Pass two groups whole rows once; the
+    duplicate-row count, the duplicate-key count and the distinct values of
+    categorical columns all derive from that set of distinct rows, which is
+    never larger than the table.
+    """
+    cols = _data_columns(df)
+    dates = [(c, k) for c, k in DATE_CHECKS.get(table, []) if c in df.columns]
+    numerics = [c for c in NUMERIC_CHECKS.get(table, []) if c in df.columns]
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"n__{c}") for c in cols]
+    aggs += [F.count_if(_invalid_date(df, c, k)).alias(f"d__{c}") for c, k in dates]
+    aggs += [F.count_if(_invalid_numeric(df, c)).alias(f"v__{c}") for c in numerics]
+    counts = df.groupBy(Q).agg(*aggs)
+    entries = [("null_count", c, f"n__{c}") for c in cols]
+    entries += [("invalid_dates", c, f"d__{c}") for c, _ in dates]
+    entries += [("invalid_numerics", c, f"v__{c}") for c in numerics]
+    per_column = counts.select(
+        Q,
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("check_name"), F.lit(c).alias("column_name"),
+                               F.col(a).cast("bigint").alias("value")) for k, c, a in entries])
+        ).alias("e"),
+    ).select(Q, "e.*")
+
+    distinct = df.groupBy(Q, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    dup_rows = distinct.groupBy(Q).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("value")).select(
+        Q, F.lit("duplicate_rows").alias("check_name"), F.lit(None).cast("string").alias("column_name"), "value"
     )
-    for stage, tables in (("raw", raw_renamed), ("clean", clean)):
-        quarters = _union([df.select(Q).distinct().withColumn("table_name", F.lit(n)) for n, df in tables.items()])
-        frames.append(
-            quarters.join(F.broadcast(schema), "table_name").select(
-                Q, "table_name", F.lit(stage).alias("stage"), F.lit("schema_missing").alias("check_name"),
-                F.lit(None).cast("string").alias("column_name"), "value", (F.col("value") == 0).alias("passed"),
-            )
+    keys = CONTRACTS[table].keys
+    if all(k in df.columns for k in keys):
+        per_key = distinct.groupBy(Q, *keys).agg(F.sum("_n").alias("_k"))
+        dup_keys = per_key.groupBy(Q).agg(
+            F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).cast("bigint").alias("value")
         )
-        frames.append(
-            null_profile(tables).select(
-                Q, "table_name", F.lit(stage).alias("stage"), F.lit("null_count").alias("check_name"),
-                "column_name", F.col("null_count").alias("value"), F.lit(True).alias("passed"),
-            )
+    else:
+        dup_keys = distinct.select(Q).distinct().withColumn("value", F.lit(None).cast("bigint"))
+    dup_keys = dup_keys.select(
+        Q, F.lit("duplicate_key_rows").alias("check_name"), F.lit(None).cast("string").alias("column_name"), "value"
+    )
+    frames = [per_column, dup_rows, dup_keys]
+    cats = [c for c in CONTRACTS[table].categoricals if c in df.columns]
+    if cats:
+        values = distinct.select(Q, *[F.col(c).cast("string").alias(c) for c in cats]).unpivot(
+            [Q], cats, "column_name", "v"
         )
         frames.append(
-            duplicate_rows(tables).select(
-                Q, "table_name", F.lit(stage).alias("stage"), F.lit("duplicate_rows").alias("check_name"),
-                F.lit(None).cast("string").alias("column_name"), F.col("duplicate_rows").alias("value"),
-                F.coalesce(F.col("duplicate_rows") == 0, F.lit(False)).alias("passed"),
-            )
+            values.filter(F.col("v").isNotNull())
+            .groupBy(Q, "column_name", "v").agg(F.count(F.lit(1)).alias("_c"))
+            .groupBy(Q, "column_name").agg(F.count(F.lit(1)).cast("bigint").alias("value"))
+            .select(Q, F.lit("distinct_values").alias("check_name"), "column_name", "value")
         )
-        frames.append(
-            duplicate_keys(tables).select(
-                Q, "table_name", F.lit(stage).alias("stage"), F.lit("duplicate_key_rows").alias("check_name"),
-                F.lit(None).cast("string").alias("column_name"), F.col("duplicate_key_rows").alias("value"),
-                F.coalesce(F.col("duplicate_key_rows") == 0, F.lit(False)).alias("passed"),
-            )
+        # Columns with no non-NULL value still get a row, with 0 distinct values.
+        present = per_column.filter(F.col("check_name") == "null_count").filter(F.col("column_name").isin(*cats))
+        frames[-1] = present.select(Q, "column_name").join(frames[-1], [Q, "column_name"], "left").select(
+            Q, F.lit("distinct_values").alias("check_name"), "column_name",
+            F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"),
         )
-        for check, fn in (("invalid_dates", invalid_dates), ("invalid_numerics", invalid_numerics)):
+    out = _union(frames)
+    always = F.col("check_name").isin("null_count", "distinct_values")
+    return out.select(
+        Q,
+        F.lit(table).alias("table_name"),
+        F.lit(stage).alias("stage"),
+        "check_name",
+        "column_name",
+        "value",
+        F.when(always, F.lit(True)).otherwise(F.coalesce(F.col("value") == 0, F.lit(False))).alias("passed"),
+    )
+
+
+def validation_report(raw_renamed: dict[str, DataFrame], clean: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
+    """All checks in long form for the 'raw' (renamed text) and 'clean' stages."""
+    schema = schema_check(raw).select("table_name", F.size("missing").cast("bigint").alias("value"))
+    frames = []
+    for stage, tables in (("raw", raw_renamed), ("clean", clean)):
+        for name, df in tables.items():
+            frames.append(_stage_checks(df, name, stage))
+            quarters = df.select(Q).distinct().withColumn("table_name", F.lit(name))
             frames.append(
-                fn(tables).select(
-                    Q, "table_name", F.lit(stage).alias("stage"), F.lit(check).alias("check_name"),
-                    "column_name", F.col("invalid_count").alias("value"),
-                    F.coalesce(F.col("invalid_count") == 0, F.lit(False)).alias("passed"),
+                quarters.join(F.broadcast(schema), "table_name").select(
+                    Q, "table_name", F.lit(stage).alias("stage"), F.lit("schema_missing").alias("check_name"),
+                    F.lit(None).cast("string").alias("column_name"), "value", (F.col("value") == 0).alias("passed"),
                 )
             )
-        frames.append(
-            categorical_profile(tables).select(
-                Q, "table_name", F.lit(stage).alias("stage"), F.lit("distinct_values").alias("check_name"),
-                "column_name", F.col("distinct_values").alias("value"), F.lit(True).alias("passed"),
-            )
-        )
-    del spark
     return _union(frames)
 
 

@@ -49,9 +49,14 @@ def top_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     from quarterlens.operators.coverage import analysable_companies
     from quarterlens.sources.tables import read_clean_tables
 
+    from quarterlens.session import work_dir
+
+    work_dir(spark)
     t = read_clean_tables(spark, folder)
-    rows = analysable_companies(consolidate(t.filings, t.facts, t.presentation, t.taxonomy))
-    return R.top_revenue_growth(R.market_metrics(rows))
+    # The ranking reads the panel twice (calendar and means); a checkpoint in
+    # the shared folder computes it once and cuts the lineage to the raw tables.
+    panel = consolidate(t.filings, t.facts, t.presentation, t.taxonomy).checkpoint()
+    return R.top_revenue_growth(R.market_metrics(analysable_companies(panel)))
 
 
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def fallback_tag_matches(spark: SparkSession, folder: str) -> DataFrame:
 def best_kpi_facts(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     pcf = K.parent_current_facts(t.facts, t.filings)
-    return K.best_kpi_facts(K.scored_facts(pcf, t.presentation, t.taxonomy))
+    return K.best_kpi_facts(K.scored_facts(pcf, t.presentation, t.taxonomy, t.facts))
 
 
 def filing_kpi_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,8 +58,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if path.endswith((".txt", ".tsv")):
         from quarterlens.sources.delimited import read_delimited
 
-        return read_delimited(spark, path)
-    return spark.read.parquet(path)
+        return spread_narrow_scan(read_delimited(spark, path))
+    return spread_narrow_scan(spark.read.parquet(path))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than there are cores.
+
+    A release delivered as one unsplittable file (one Parquet row group, one
+    gzip file) is read by a single task, and cleaning is per-row CPU work.
+    Below the cluster's parallelism, a round-robin repartition hands the rows
+    to every core; for inputs of many files this is a no-op, so large reads
+    never pay an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(2, cores // 2):
+        return df.repartition(cores)
+    return df
 
 
 @dataclass
