@@ -428,23 +428,39 @@ def validation_report(raw_renamed: dict[str, DataFrame], clean: dict[str, DataFr
     return _union(frames)
 
 
+def _duplicate_counts(df: DataFrame, table: str) -> DataFrame:
+    """(source_quarter, duplicate_rows, duplicate_key_rows) from one grouping of whole rows."""
+    cols = _data_columns(df)
+    distinct = df.groupBy(Q, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    rows = distinct.groupBy(Q).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"))
+    keys = CONTRACTS[table].keys
+    if not all(k in df.columns for k in keys):
+        return rows.withColumn("duplicate_key_rows", F.lit(None).cast("bigint"))
+    per_key = distinct.groupBy(Q, *keys).agg(F.sum("_n").alias("_k"))
+    key_rows = per_key.groupBy(Q).agg(
+        F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).cast("bigint").alias("duplicate_key_rows")
+    )
+    return rows.join(key_rows, Q, "left")
+
+
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, columns, NULL cells and duplicate counts of each clean table per quarter."""
+    """Rows, columns, NULL cells and duplicate counts of each clean table per quarter.
+
+    Two passes per table: one aggregate for rows and NULL cells, one grouping
+    of whole rows from which both duplicate counts derive.
+    """
     frames = []
     for name, df in tables.items():
         nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in df.columns])
         base = df.groupBy(Q).agg(F.count(F.lit(1)).alias("row_count"), F.sum(nulls).alias("null_cells"))
         frames.append(
-            base.select(
+            base.join(_duplicate_counts(df, name), Q, "left").select(
                 Q, F.lit(name).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count"),
                 F.lit(len(df.columns)).cast("bigint").alias("column_count"),
-                F.col("null_cells").cast("bigint").alias("null_cells"),
+                F.col("null_cells").cast("bigint").alias("null_cells"), "duplicate_rows", "duplicate_key_rows",
             )
         )
-    summary = _union(frames)
-    dup = duplicate_rows(tables).select(Q, "table_name", "duplicate_rows")
-    keys = duplicate_keys(tables).select(Q, "table_name", "duplicate_key_rows")
-    return summary.join(dup, [Q, "table_name"], "left").join(keys, [Q, "table_name"], "left")
+    return _union(frames)
 
 
 # ---------------------------------------------------------------- referential integrity

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quarterlens.operators import consolidate as K
 from quarterlens.plans.store import run_path
 from quarterlens.rules.contracts import PARTITION_COLUMN
-from quarterlens.sources.tables import ReleaseTables, read_clean_tables
+from quarterlens.sources.tables import ReleaseTables
 
 Q = PARTITION_COLUMN
 KEY = ["company_name", "report_period"]
@@ -142,7 +142,9 @@ def refresh_panel(spark: SparkSession, folder: str, quarter: str | None = None)
 
     With no stored state yet, the state is first built from every other quarter.
     """
-    t = read_clean_tables(spark, folder)
+    from quarterlens.plans.panel_jobs import tables
+
+    t = tables(spark, folder)
     if quarter is None:
         quarter = t.filings.agg(F.max(Q)).first()[0]
     quarter = quarter.strip().lower()

@@ -9,13 +9,34 @@ from quarterlens.operators import consolidate as K
 from quarterlens.operators import coverage as M
 from quarterlens.plans.store import input_signature, store_path, stored_or_build, write_table
 from quarterlens.rules.contracts import PARTITION_COLUMN
-from quarterlens.sources.tables import ReleaseTables, read_clean_tables
+from quarterlens.sources.tables import ReleaseTables
 
 Q = PARTITION_COLUMN
 
 
 def tables(spark: SparkSession, folder: str) -> ReleaseTables:
-    return read_clean_tables(spark, folder)
+    """Clean release tables of a folder, stored once per input and partitioned by release quarter.
+
+    Cleaning parses every text value; doing it once per load and reading
+    typed Parquet afterwards is the load-then-analyse split of a quarterly
+    pipeline. The partitioning lets a job about one quarter read only it.
+    """
+    from quarterlens.operators.clean import clean_table
+    from quarterlens.sources.tables import read_raw_tables
+
+    signature = input_signature(folder)
+    raw = None
+    out = {}
+    for name in ("sub", "num", "tag", "pre"):
+        path = store_path(spark, folder, "clean", name)
+
+        def build(name=name):
+            nonlocal raw
+            raw = raw or read_raw_tables(spark, folder)
+            return clean_table(raw[name], name)
+
+        out[name] = stored_or_build(spark, path, signature, build, partition_by=[Q])
+    return ReleaseTables(filings=out["sub"], facts=out["num"], taxonomy=out["tag"], presentation=out["pre"])
 
 
 def parent_current_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,8 @@ def _marker(path: str) -> str:
     return path.rstrip("/") + ".signature"
 
 
-def stored_or_build(spark: SparkSession, path: str, signature: str, build) -> DataFrame:
+def stored_or_build(spark: SparkSession, path: str, signature: str, build,
+                    partition_by: list[str] | None = None) -> DataFrame:
     """Read the table at ``path`` when it was built from the same inputs, else build and write it."""
     marker = _marker(path)
     if os.path.exists(marker) and os.path.exists(path):
@@ -67,7 +68,7 @@ def stored_or_build(spark: SparkSession, path: str, signature: str, build) -> Da
             if fh.read() == signature:
                 return spark.read.parquet(path)
     df = build()
-    write_table(df, path)
+    write_table(df, path, partition_by)
     os.makedirs(os.path.dirname(marker), exist_ok=True)
     with open(marker, "w") as fh:
         fh.write(signature)

@@ -108,3 +108,22 @@ def read_extra(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"table {name} not found in {folder}")
     return spark.read.parquet(path)
+
+
+def union_releases(parts: list[ReleaseTables]) -> ReleaseTables:
+    """Release tables of several folders (for example one folder per quarter) as one set.
+
+    Columns are matched by name; a column missing from one part is NULL there.
+    """
+    def union(frames: list[DataFrame]) -> DataFrame:
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f, allowMissingColumns=True)
+        return out
+
+    return ReleaseTables(
+        filings=union([p.filings for p in parts]),
+        facts=union([p.facts for p in parts]),
+        taxonomy=union([p.taxonomy for p in parts]),
+        presentation=union([p.presentation for p in parts]),
+    )

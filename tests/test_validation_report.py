@@ -34,3 +34,18 @@ def test_report_matches_individual_checks(spark):
             assert got == r.distinct_values
     clean_dates = [v for k, v in report.items() if k[2] == "clean" and k[3] == "invalid_dates"]
     assert clean_dates and all(v[0] is not None for v in clean_dates)
+
+
+def test_summary_matches_individual_checks(spark):
+    folder = os.path.join(data_root(), "odd")
+    clean = quality_jobs.clean_tables(spark, folder)
+    summary = {(r.source_quarter, r.table_name): r for r in V.table_summary(clean).collect()}
+    for r in V.duplicate_rows(clean).collect():
+        assert summary[(r.source_quarter, r.table_name)].duplicate_rows == r.duplicate_rows
+    for r in V.duplicate_keys(clean).collect():
+        assert summary[(r.source_quarter, r.table_name)].duplicate_key_rows == r.duplicate_key_rows
+    nulls = {}
+    for r in V.null_profile(clean).collect():
+        nulls[(r.source_quarter, r.table_name)] = nulls.get((r.source_quarter, r.table_name), 0) + r.null_count
+    for k, v in nulls.items():
+        assert summary[k].null_cells == v
