@@ -247,15 +247,25 @@ def scored_facts(
 ) -> DataFrame:
     """Mapped facts with their duration score; unmapped facts and wrong durations drop.
 
-    Element rules (name patterns, label phrases) run once per distinct
-    element of a quarter, never per fact; the resulting map is joined to the
-    facts. Its size is bounded by the element vocabulary, so AQE broadcasts
-    it once measured; past the broadcast limit it becomes a sort-merge join
-    whose hot elements AQE splits.
+    The hot elements of a release are the standard names (a tenth of all
+    facts can carry one of them), and the exact tier resolves exactly those:
+    they are matched with a broadcast of the fixed 103-row name table, so no
+    shuffle is ever keyed by a hot element. The remaining facts (extension
+    and other non-standard elements, whose keys are spread) are matched with
+    the map of the label and name tiers, which is built once per distinct
+    (quarter, element) and joined on its measured size: AQE broadcasts it
+    when small and otherwise plans a sort-merge join with skew splitting.
     """
+    spark = pcf.sparkSession
+    exact = F.broadcast(exact_tag_table(spark))
+    standard = pcf.join(exact, "financial_tag", "inner")
+    others = pcf.join(F.broadcast(exact_tag_table(spark).select("financial_tag")), "financial_tag", "left_anti")
     candidates = parent_tags(facts) if facts is not None else pcf
+    candidates = candidates.join(
+        F.broadcast(exact_tag_table(spark).select("financial_tag")), "financial_tag", "left_anti"
+    )
     tag_map = kpi_tag_map(candidates, presentation, taxonomy).select(Q, "financial_tag", "kpi", "tag_priority")
-    m = pcf.join(tag_map, [Q, "financial_tag"], "inner")
+    m = standard.unionByName(others.join(tag_map, [Q, "financial_tag"], "inner"))
     instant = F.col("kpi").isin(*INSTANT_KPIS)
     q = F.col("quarters")
     annual_form = F.col("form_type").eqNullSafe("10-K")

@@ -40,9 +40,15 @@ EXTRACT_SCHEMA = (
 _QUARTER_IN_NAME = re.compile(r"([0-9]{4}[qQ][1-9])\.zip$")
 
 
-def _local_path(uri: str) -> str:
+def _open_archive(uri: str):
+    """A seekable binary file for an archive URI: local paths directly, others through pyarrow."""
     parsed = urlparse(uri)
-    return unquote(parsed.path) if parsed.scheme in ("file", "") else uri
+    if parsed.scheme in ("file", ""):
+        return open(unquote(parsed.path), "rb")
+    from pyarrow import fs
+
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    return filesystem.open_input_file(path)
 
 
 def _quarter_of(path: str) -> str | None:
@@ -81,12 +87,11 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for uri in batch["path"]:
-            path = _local_path(uri)
-            quarter = _quarter_of(path)
+            quarter = _quarter_of(unquote(urlparse(uri).path))
             rows: list[dict] = []
             members = 0
             try:
-                with zipfile.ZipFile(path) as zf:
+                with _open_archive(uri) as handle, zipfile.ZipFile(handle) as zf:
                     for info in zf.infolist():
                         table = os.path.splitext(os.path.basename(info.filename))[0].lower()
                         if table not in TABLES:

@@ -37,3 +37,26 @@ def test_matches_reference_sql(spark, name, folder_name):
     folder = os.path.join(data_root(), folder_name)
     sql = reference_sql()[name]
     assert_same(JOBS[name](spark, folder), duck(folder), sql)
+
+
+MORE_JOBS = {
+    "latest_filings": company_jobs.latest_filings,
+    "classify_entities": company_jobs.classify_entities,
+    "dupont_analysis": company_jobs.dupont_analysis,
+    "sloan_accruals": company_jobs.sloan_accruals,
+    "period_growth": company_jobs.period_growth,
+    "company_history": company_jobs.company_history,
+    "coverage_profile": panel_jobs.coverage_profile,
+    "kpi_status": panel_jobs.kpi_status,
+}
+JOBS.update(MORE_JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(MORE_JOBS))
+def test_company_queries_match_reference_sql(spark, name):
+    import os
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.01")
+    assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
