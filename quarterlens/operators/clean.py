@@ -89,7 +89,7 @@ def _finished(name: str, contract: TableContract) -> Column:
     return c
 
 
-def clean_table(raw: DataFrame, table: str, check: bool = True) -> DataFrame:
+def clean_table(raw: DataFrame, table: str, check: bool = True, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Rename, trim and type one release table.
 
     Three projections: trim every text column, type each column from its
@@ -99,14 +99,18 @@ def clean_table(raw: DataFrame, table: str, check: bool = True) -> DataFrame:
     runs all three in one generated pipeline.
 
     Contract columns come back in the table's clean order, absent optional
-    ones as NULL; other columns pass through after them.
+    ones as NULL; other columns pass through after them (trimmed when text,
+    untouched when named in ``passthrough``).
     """
     contract = CONTRACTS[table]
     df = normalize_column_names(raw, table)
     if check:
         require_contract(df, table)
-    trimmed = df.select(*[(strip_text(c) if _is_text(df, c) else F.col(c)).alias(c) for c in df.columns])
-    typed = trimmed.select(*[_parsed(df, c, contract).alias(c) for c in df.columns])
+    keep = set(passthrough)
+    trimmed = df.select(
+        *[(strip_text(c) if _is_text(df, c) and c not in keep else F.col(c)).alias(c) for c in df.columns]
+    )
+    typed = trimmed.select(*[(F.col(c) if c in keep else _parsed(df, c, contract)).alias(c) for c in df.columns])
     order = CLEAN_COLUMNS[table]
     out: list[Column] = []
     for name in order:

@@ -206,9 +206,10 @@ def train_distress_model(split: DataFrame, model_path: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(os.path.join(path, "pipeline"))
+    """Store the pipeline and its metadata under a new folder ``path`` (never over an existing one)."""
+    model.write().save(os.path.join(path, "pipeline"))
     meta = json.dumps({"feature_names": FEATURES, "class_names": CLASS_NAMES})
-    spark.createDataFrame([(meta,)], "metadata string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(meta,)], "metadata string").coalesce(1).write.mode("errorifexists").text(
         os.path.join(path, "metadata")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarterlens.functions.columns import is_number_text, parse_timestamp, parse_yyyymmdd
-from quarterlens.operators.clean import missing_columns, normalize_column_names, unexpected_columns
+from quarterlens.operators.clean import clean_table, missing_columns, normalize_column_names, unexpected_columns
 from quarterlens.rules.contracts import CONTRACTS, PARTITION_COLUMN
 
 Q = PARTITION_COLUMN
@@ -279,23 +279,23 @@ def invalid_dates(raw_renamed: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _invalid_date(df: DataFrame, c: str, kind: str) -> Column:
+def _invalid_date(df: DataFrame, c: str, kind: str, ref: Column | None = None) -> Column:
     """NULL or unparseable; a column already typed as a date or timestamp is invalid only when NULL."""
+    col = F.col(c) if ref is None else ref
     if not isinstance(df.schema[c].dataType, T.StringType):
-        return F.col(c).isNull()
-    parsed = parse_yyyymmdd(F.col(c)) if kind == "date" else parse_timestamp(F.col(c))
+        return col.isNull()
+    parsed = parse_yyyymmdd(col) if kind == "date" else parse_timestamp(col)
     return parsed.isNull()
 
 
-def _invalid_numeric(df: DataFrame, c: str) -> Column:
+def _invalid_numeric(df: DataFrame, c: str, ref: Column | None = None) -> Column:
+    col = F.col(c) if ref is None else ref
     dt = df.schema[c].dataType
     if isinstance(dt, T.StringType):
-        return F.col(c).isNull() | ~F.coalesce(is_number_text(F.col(c)), F.lit(False)) | F.isnan(
-            F.col(c).try_cast("double")
-        )
+        return col.isNull() | ~F.coalesce(is_number_text(col), F.lit(False)) | F.isnan(col.try_cast("double"))
     if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return F.col(c).isNull() | F.isnan(F.col(c))
-    return F.col(c).isNull()
+        return col.isNull() | F.isnan(col)
+    return col.isNull()
 
 
 def invalid_numerics(raw_renamed: dict[str, DataFrame]) -> DataFrame:
@@ -338,94 +338,114 @@ def schema_check(raw: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def _stage_checks(df: DataFrame, table: str, stage: str) -> DataFrame:
-    """All per-column and table-level checks of one table at one stage, in two passes.
-
-    Pass one is a single aggregate per quarter: NULL counts of every column
-    and invalid date and number counts. Pass two groups whole rows once; the
-    duplicate-row count, the duplicate-key count and the distinct values of
-    categorical columns all derive from that set of distinct rows, which is
-    never larger than the table.
-    """
-    cols = _data_columns(df)
-    dates = [(c, k) for c, k in DATE_CHECKS.get(table, []) if c in df.columns]
-    numerics = [c for c in NUMERIC_CHECKS.get(table, []) if c in df.columns]
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"n__{c}") for c in cols]
-    aggs += [F.count_if(_invalid_date(df, c, k)).alias(f"d__{c}") for c, k in dates]
-    aggs += [F.count_if(_invalid_numeric(df, c)).alias(f"v__{c}") for c in numerics]
-    counts = df.groupBy(Q).agg(*aggs)
-    entries = [("null_count", c, f"n__{c}") for c in cols]
-    entries += [("invalid_dates", c, f"d__{c}") for c, _ in dates]
-    entries += [("invalid_numerics", c, f"v__{c}") for c in numerics]
-    per_column = counts.select(
-        Q,
-        F.explode(
-            F.array(*[F.struct(F.lit(k).alias("check_name"), F.lit(c).alias("column_name"),
-                               F.col(a).cast("bigint").alias("value")) for k, c, a in entries])
-        ).alias("e"),
-    ).select(Q, "e.*")
-
-    distinct = df.groupBy(Q, *cols).agg(F.count(F.lit(1)).alias("_n"))
-    dup_rows = distinct.groupBy(Q).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("value")).select(
-        Q, F.lit("duplicate_rows").alias("check_name"), F.lit(None).cast("string").alias("column_name"), "value"
+RAW_PREFIX = "__raw__"
+
+
+def _count_entries(schema_df: DataFrame, table: str, stage: str, ref) -> tuple[list[Column], list[tuple]]:
+    """Aggregates (NULLs, invalid dates, invalid numbers) of one stage and their report labels."""
+    cols = _data_columns(schema_df)
+    dates = [(c, k) for c, k in DATE_CHECKS.get(table, []) if c in schema_df.columns]
+    numerics = [c for c in NUMERIC_CHECKS.get(table, []) if c in schema_df.columns]
+    aggs, entries = [], []
+    for c in cols:
+        aggs.append(F.count_if(ref(c).isNull()).alias(f"{stage}__n__{c}"))
+        entries.append((stage, "null_count", c, f"{stage}__n__{c}"))
+    for c, k in dates:
+        aggs.append(F.count_if(_invalid_date(schema_df, c, k, ref(c))).alias(f"{stage}__d__{c}"))
+        entries.append((stage, "invalid_dates", c, f"{stage}__d__{c}"))
+    for c in numerics:
+        aggs.append(F.count_if(_invalid_numeric(schema_df, c, ref(c))).alias(f"{stage}__v__{c}"))
+        entries.append((stage, "invalid_numerics", c, f"{stage}__v__{c}"))
+    return aggs, entries
+
+
+def _row_checks(distinct: DataFrame, table: str, stage: str, count_col: str) -> list[DataFrame]:
+    """Duplicate rows, duplicate keys and distinct categorical values from a set of distinct rows."""
+    dup_rows = distinct.groupBy(Q).agg(F.sum(F.col(count_col) - 1).cast("bigint").alias("value")).select(
+        Q, F.lit(stage).alias("stage"), F.lit("duplicate_rows").alias("check_name"),
+        F.lit(None).cast("string").alias("column_name"), "value",
     )
     keys = CONTRACTS[table].keys
-    if all(k in df.columns for k in keys):
-        per_key = distinct.groupBy(Q, *keys).agg(F.sum("_n").alias("_k"))
+    if all(k in distinct.columns for k in keys):
+        per_key = distinct.groupBy(Q, *keys).agg(F.sum(count_col).alias("_k"))
         dup_keys = per_key.groupBy(Q).agg(
             F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).cast("bigint").alias("value")
         )
     else:
         dup_keys = distinct.select(Q).distinct().withColumn("value", F.lit(None).cast("bigint"))
     dup_keys = dup_keys.select(
-        Q, F.lit("duplicate_key_rows").alias("check_name"), F.lit(None).cast("string").alias("column_name"), "value"
+        Q, F.lit(stage).alias("stage"), F.lit("duplicate_key_rows").alias("check_name"),
+        F.lit(None).cast("string").alias("column_name"), "value",
     )
-    frames = [per_column, dup_rows, dup_keys]
-    cats = [c for c in CONTRACTS[table].categoricals if c in df.columns]
+    frames = [dup_rows, dup_keys]
+    cats = [c for c in CONTRACTS[table].categoricals if c in distinct.columns]
     if cats:
-        values = distinct.select(Q, *[F.col(c).cast("string").alias(c) for c in cats]).unpivot(
-            [Q], cats, "column_name", "v"
+        values = distinct.select(Q, count_col, *[F.col(c).cast("string").alias(c) for c in cats]).unpivot(
+            [Q, count_col], cats, "column_name", "v"
         )
+        # Summing the row counts (rather than counting rows) keeps the distinct-row
+        # aggregate identical to the other branches', so its exchange is shared.
+        per_value = values.groupBy(Q, "column_name", "v").agg(F.sum(count_col).alias("_c"))
         frames.append(
-            values.filter(F.col("v").isNotNull())
-            .groupBy(Q, "column_name", "v").agg(F.count(F.lit(1)).alias("_c"))
-            .groupBy(Q, "column_name").agg(F.count(F.lit(1)).cast("bigint").alias("value"))
-            .select(Q, F.lit("distinct_values").alias("check_name"), "column_name", "value")
-        )
-        # Columns with no non-NULL value still get a row, with 0 distinct values.
-        present = per_column.filter(F.col("check_name") == "null_count").filter(F.col("column_name").isin(*cats))
-        frames[-1] = present.select(Q, "column_name").join(frames[-1], [Q, "column_name"], "left").select(
-            Q, F.lit("distinct_values").alias("check_name"), "column_name",
-            F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"),
+            per_value.groupBy(Q, "column_name")
+            .agg(F.count(F.when(F.col("_c") > 0, F.col("v"))).cast("bigint").alias("value")).select(
+                Q, F.lit(stage).alias("stage"), F.lit("distinct_values").alias("check_name"), "column_name", "value"
+            )
         )
+    return frames
+
+
+def table_checks(raw: DataFrame, table: str) -> DataFrame:
+    """Every check of one raw table at both stages: one scan and one grouping of whole rows.
+
+    The scan cleans each row and aggregates NULL, date and number checks of
+    the raw values and of the clean values side by side. The grouping of
+    whole raw rows gives the raw duplicate and distinct-value checks; cleaning
+    those distinct rows and grouping again (a smaller set) gives the clean
+    ones, since equal raw rows always clean to equal rows.
+    """
+    renamed = normalize_column_names(raw, table)
+    raw_cols = _data_columns(renamed)
+    copies = [F.col(c).alias(RAW_PREFIX + c) for c in raw_cols]
+    both = clean_table(renamed.select("*", *copies), table, check=False,
+                       passthrough=tuple(RAW_PREFIX + c for c in raw_cols))
+    clean_cols = [c for c in both.columns if c != Q and not c.startswith(RAW_PREFIX)]
+    clean_view = both.select(Q, *clean_cols)
+
+    raw_aggs, raw_entries = _count_entries(renamed, table, "raw", lambda c: F.col(RAW_PREFIX + c))
+    clean_aggs, clean_entries = _count_entries(clean_view, table, "clean", F.col)
+    counts = both.groupBy(Q).agg(*raw_aggs, *clean_aggs)
+    # The schema check needs no data: its value rides along as a literal.
+    missing = F.lit(len(missing_columns(renamed, CONTRACTS[table]))).cast("bigint")
+    structs = [
+        F.struct(F.lit(st).alias("stage"), F.lit(k).alias("check_name"), F.lit(c).alias("column_name"),
+                 F.col(a).cast("bigint").alias("value"))
+        for st, k, c, a in raw_entries + clean_entries
+    ]
+    structs += [
+        F.struct(F.lit(st).alias("stage"), F.lit("schema_missing").alias("check_name"),
+                 F.lit(None).cast("string").alias("column_name"), missing.alias("value"))
+        for st in ("raw", "clean")
+    ]
+    per_column = counts.select(Q, F.explode(F.array(*structs)).alias("e")).select(Q, "e.*")
+
+    raw_distinct = renamed.groupBy(*renamed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    cleaned = clean_table(raw_distinct, table, check=False, passthrough=("_n",))
+    clean_distinct = cleaned.groupBy(Q, *clean_cols).agg(F.sum("_n").alias("_n"))
+    frames = [per_column]
+    frames += _row_checks(raw_distinct, table, "raw", "_n")
+    frames += _row_checks(clean_distinct, table, "clean", "_n")
     out = _union(frames)
     always = F.col("check_name").isin("null_count", "distinct_values")
     return out.select(
-        Q,
-        F.lit(table).alias("table_name"),
-        F.lit(stage).alias("stage"),
-        "check_name",
-        "column_name",
-        "value",
+        Q, F.lit(table).alias("table_name"), "stage", "check_name", "column_name", "value",
         F.when(always, F.lit(True)).otherwise(F.coalesce(F.col("value") == 0, F.lit(False))).alias("passed"),
     )
 
 
-def validation_report(raw_renamed: dict[str, DataFrame], clean: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
-    """All checks in long form for the 'raw' (renamed text) and 'clean' stages."""
-    schema = schema_check(raw).select("table_name", F.size("missing").cast("bigint").alias("value"))
-    frames = []
-    for stage, tables in (("raw", raw_renamed), ("clean", clean)):
-        for name, df in tables.items():
-            frames.append(_stage_checks(df, name, stage))
-            quarters = df.select(Q).distinct().withColumn("table_name", F.lit(name))
-            frames.append(
-                quarters.join(F.broadcast(schema), "table_name").select(
-                    Q, "table_name", F.lit(stage).alias("stage"), F.lit("schema_missing").alias("check_name"),
-                    F.lit(None).cast("string").alias("column_name"), "value", (F.col("value") == 0).alias("passed"),
-                )
-            )
-    return _union(frames)
+def validation_report(raw: dict[str, DataFrame]) -> DataFrame:
+    """All checks in long form for the 'raw' (renamed text) and 'clean' stages of every table."""
+    return _union([table_checks(df, name) for name, df in raw.items()])
 
 
 def _duplicate_counts(df: DataFrame, table: str) -> DataFrame:

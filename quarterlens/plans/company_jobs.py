@@ -92,7 +92,10 @@ def export_company_history_csv(spark: SparkSession, folder: str, out_dir: str |
     """Write each company's history as a headed CSV folder named by its slug; return rows per company."""
     from quarterlens.sources.sinks import export_history_csv
 
-    out_dir = out_dir or run_path(spark, folder, "exports", "company_history")
+    if out_dir is None:
+        import uuid
+
+        out_dir = run_path(spark, folder, "exports", f"company_history-{uuid.uuid4().hex[:8]}")
     return export_history_csv(company_history(spark, folder), out_dir)
 
 

@@ -120,7 +120,7 @@ def apply_quarters(spark: SparkSession, t: ReleaseTables, quarters: list[str], s
         )
         panel = keep.select(*K.PANEL_COLUMNS).unionByName(reranked.select(*K.PANEL_COLUMNS))
     version = (_current_version(panel_root) or 0) + 1
-    panel.write.mode("overwrite").parquet(os.path.join(panel_root, f"v={version}"))
+    panel.write.mode("errorifexists").parquet(os.path.join(panel_root, f"v={version}"))
     _publish(panel_root, version)
     return spark.read.parquet(os.path.join(panel_root, f"v={version}")).select(*K.PANEL_COLUMNS)
 
@@ -133,7 +133,7 @@ def initial_state(spark: SparkSession, t: ReleaseTables, exclude: list[str], sta
     rows = quarter_filing_rows(_only_quarters(t, exclude, keep=False))
     write_filing_rows(rows, rows_path)
     stored = read_rows(spark, rows_path, rows).select(*K.PANEL_COLUMNS)
-    K.dedupe_filings(stored).write.mode("overwrite").parquet(os.path.join(panel_root, "v=1"))
+    K.dedupe_filings(stored).write.mode("errorifexists").parquet(os.path.join(panel_root, "v=1"))
     _publish(panel_root, 1)
 
 

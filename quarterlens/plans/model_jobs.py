@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,38 +37,46 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return L.class_balance(split_rows(spark, folder))
 
 
-def model_path(spark: SparkSession, folder: str) -> str:
+def model_root(spark: SparkSession, folder: str) -> str:
     return store_path(spark, folder, "distress_model")
 
 
+def _live_model(root: str) -> tuple[str, str] | None:
+    """(path, input signature) of the live model version, or None."""
+    try:
+        with open(os.path.join(root, "CURRENT")) as fh:
+            version, _, signature = fh.read().partition("\n")
+        return os.path.join(root, f"v={int(version)}"), signature
+    except (OSError, ValueError):
+        return None
+
+
 def train_distress_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the training split, store the model with its names, return importances."""
-    path = model_path(spark, folder)
+    """Train on the training split, store the model with its names, return importances.
+
+    Each training stores a new model version and then makes it the live one.
+    """
+    root = model_root(spark, folder)
+    os.makedirs(root, exist_ok=True)
+    version = 1 + max([int(d[2:]) for d in os.listdir(root) if d.startswith("v=")] or [0])
+    path = os.path.join(root, f"v={version}")
     importances = L.train_distress_model(split_rows(spark, folder), path)
-    _record_signature(path, input_signature(folder))
+    tmp = os.path.join(root, f"CURRENT.{version}.tmp")
+    with open(tmp, "w") as fh:
+        fh.write(f"{version}\n{input_signature(folder)}")
+    os.replace(tmp, os.path.join(root, "CURRENT"))
     return importances
 
 
-def _record_signature(path: str, signature: str) -> None:
-    with open(path.rstrip("/") + ".signature", "w") as fh:
-        fh.write(signature)
-
-
-def _stored_signature(path: str) -> str | None:
-    try:
-        with open(path.rstrip("/") + ".signature") as fh:
-            return fh.read()
-    except OSError:
-        return None
-
-
 def stored_model(spark: SparkSession, folder: str, train_if_missing: bool = True):
-    """The model stored for this folder; trained first when absent or built from older inputs."""
-    path = model_path(spark, folder)
-    loaded = L.load_model(spark, path)
-    if (loaded is None or _stored_signature(path) != input_signature(folder)) and train_if_missing:
+    """The live model for this folder; trained first when absent or built from older inputs."""
+    live = _live_model(model_root(spark, folder))
+    if (live is None or live[1] != input_signature(folder)) and train_if_missing:
         train_distress_model(spark, folder)
-        loaded = L.load_model(spark, path)
+        live = _live_model(model_root(spark, folder))
+    if live is None:
+        return None
+    loaded = L.load_model(spark, live[0])
     return None if loaded is None else loaded[0]
 
 

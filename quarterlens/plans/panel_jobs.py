@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.operators import consolidate as K
 from quarterlens.operators import coverage as M
-from quarterlens.plans.store import input_signature, store_path, stored_or_build, write_table
+from quarterlens.plans.store import input_signature, publish, store_path, stored_or_build
 from quarterlens.rules.contracts import PARTITION_COLUMN
 from quarterlens.sources.tables import ReleaseTables
 
@@ -93,8 +93,8 @@ def panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidate_kpi_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Build the panel and write it, replacing the previous one."""
-    path = store_path(spark, folder, "kpi_panel")
-    write_table(build_panel(spark, folder), path)
+    root = store_path(spark, folder, "kpi_panel")
+    path = publish(build_panel(spark, folder), root, input_signature(folder))
     return spark.read.parquet(path).select(*K.PANEL_COLUMNS)
 
 
@@ -135,9 +135,8 @@ def coverage_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_profile(spark: SparkSession, folder: str) -> DataFrame:
-    path = store_path(spark, folder, "coverage")
-    write_table(M.coverage_profile(panel(spark, folder)), path)
-    return spark.read.parquet(path)
+    root = store_path(spark, folder, "coverage")
+    return spark.read.parquet(publish(M.coverage_profile(panel(spark, folder)), root, input_signature(folder)))
 
 
 def coverage_buckets(spark: SparkSession, folder: str, bucket: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import clean as C
 from quarterlens.operators import quality as V
-from quarterlens.plans.store import store_path, write_table
+from quarterlens.plans.store import publish, store_path
 from quarterlens.rules.contracts import TABLES
 from quarterlens.sources.tables import read_raw_tables
 
@@ -16,8 +16,11 @@ def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def clean_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    raw = raw_tables(spark, folder)
-    return {name: C.clean_table(raw[name], name) for name in TABLES}
+    """The clean tables of a folder, stored once per input (see panel_jobs.tables)."""
+    from quarterlens.plans.panel_jobs import tables
+
+    t = tables(spark, folder)
+    return {"sub": t.filings, "num": t.facts, "tag": t.taxonomy, "pre": t.presentation}
 
 
 def renamed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -88,11 +91,7 @@ def narrow_numeric_types(spark: SparkSession, folder: str) -> DataFrame:
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """All checks before and after cleaning, kept as a stored table."""
     raw = raw_tables(spark, folder)
-    renamed = {n: C.renamed_raw(raw[n], n) for n in TABLES}
-    clean = {n: C.clean_table(raw[n], n) for n in TABLES}
-    path = store_path(spark, folder, "validation_report")
-    write_table(V.validation_report(renamed, clean, raw), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(publish(V.validation_report(raw), store_path(spark, folder, "validation_report")))
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +99,7 @@ def table_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filing_id_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return V.filing_id_duplicates(clean_filings(spark, folder))
+    return V.filing_id_duplicates(clean_tables(spark, folder)["sub"])
 
 
 def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +110,5 @@ def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quarter_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Integrity status per quarter, written next to the clean tables."""
     t = clean_tables(spark, folder)
-    path = store_path(spark, folder, "quarter_integrity")
-    write_table(V.quarter_integrity(t["sub"], t["num"], t["pre"]), path)
-    return spark.read.parquet(path)
+    root = store_path(spark, folder, "quarter_integrity")
+    return spark.read.parquet(publish(V.quarter_integrity(t["sub"], t["num"], t["pre"]), root))

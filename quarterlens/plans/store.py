@@ -55,29 +55,57 @@ def input_signature(folder: str, names: tuple[str, ...] = ("sub", "num", "tag",
     return json.dumps(sig, sort_keys=True)
 
 
-def _marker(path: str) -> str:
-    return path.rstrip("/") + ".signature"
+def _current(root: str) -> tuple[int, str] | None:
+    """(version, signature) of the live version of a stored table, or None."""
+    try:
+        with open(os.path.join(root, "CURRENT")) as fh:
+            version, _, signature = fh.read().partition("\n")
+        return int(version), signature
+    except (OSError, ValueError):
+        return None
 
 
-def stored_or_build(spark: SparkSession, path: str, signature: str, build,
-                    partition_by: list[str] | None = None) -> DataFrame:
-    """Read the table at ``path`` when it was built from the same inputs, else build and write it."""
-    marker = _marker(path)
-    if os.path.exists(marker) and os.path.exists(path):
-        with open(marker) as fh:
-            if fh.read() == signature:
-                return spark.read.parquet(path)
-    df = build()
-    write_table(df, path, partition_by)
-    os.makedirs(os.path.dirname(marker), exist_ok=True)
-    with open(marker, "w") as fh:
-        fh.write(signature)
-    return spark.read.parquet(path)
+def current_path(root: str) -> str | None:
+    cur = _current(root)
+    return None if cur is None else os.path.join(root, f"v={cur[0]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet table (Snappy)."""
-    w = df.write.mode("overwrite").option("compression", "snappy")
+def publish(df: DataFrame, root: str, signature: str = "", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the stored table at ``root`` and make it the live one.
+
+    Each version goes to its own folder (``v=<n>``) and the ``CURRENT`` file
+    is swapped atomically once the write has finished, so readers never see
+    a half-written table and replacing a table never deletes the old files.
+    """
+    cur = _current(root)
+    version = (cur[0] if cur else 0) + 1
+    path = os.path.join(root, f"v={version}")
+    while os.path.exists(path):
+        version += 1
+        path = os.path.join(root, f"v={version}")
+    w = df.write.mode("errorifexists").option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    os.makedirs(root, exist_ok=True)
+    tmp = os.path.join(root, f"CURRENT.{version}.tmp")
+    with open(tmp, "w") as fh:
+        fh.write(f"{version}\n{signature}")
+    os.replace(tmp, os.path.join(root, "CURRENT"))
+    return path
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    path = current_path(root)
+    if path is None:
+        raise FileNotFoundError(f"no stored table at {root}")
+    return spark.read.parquet(path)
+
+
+def stored_or_build(spark: SparkSession, root: str, signature: str, build,
+                    partition_by: list[str] | None = None) -> DataFrame:
+    """The stored table at ``root`` when it was built from the same inputs, else build and publish it."""
+    cur = _current(root)
+    if cur is not None and cur[1] == signature:
+        return spark.read.parquet(os.path.join(root, f"v={cur[0]}"))
+    return spark.read.parquet(publish(build(), root, signature, partition_by))

@@ -131,6 +131,8 @@ def list_archives(spark: SparkSession, raw_dir: str, quarter: str | None = None)
 def extract_archives(spark: SparkSession, raw_dir: str, staging_dir: str, quarter: str | None = None) -> None:
     """Decompress every archive (or one quarter's) into a staging table of line blocks and statuses.
 
+    ``staging_dir`` must not exist yet; each extraction stages into its own folder.
+
     One pass over the archives; the staging table is partitioned by kind and
     table so that each release table is then read without touching the others.
     """
@@ -138,7 +140,7 @@ def extract_archives(spark: SparkSession, raw_dir: str, staging_dir: str, quarte
     n = max(1, paths.count())
     spread = paths.repartition(n, "path")
     staged = spread.mapInPandas(_extract, EXTRACT_SCHEMA)
-    staged.write.mode("overwrite").partitionBy("kind", "table_name").parquet(staging_dir)
+    staged.write.mode("errorifexists").partitionBy("kind", "table_name").parquet(staging_dir)
 
 
 def archive_status(spark: SparkSession, staging_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ def company_slug(name: F.Column) -> F.Column:
 def export_history_csv(history: DataFrame, out_dir: str) -> DataFrame:
     """One headed CSV folder per company slug (``company_slug=<slug>``), rows ordered by period.
 
+    ``out_dir`` must not exist yet: an export never replaces earlier files.
+
     Rows are clustered by slug with one shuffle and sorted within each
     partition, so each folder's files come out in period order without a
     global sort. Returns company_name, company_slug and rows written.
@@ -24,7 +26,7 @@ def export_history_csv(history: DataFrame, out_dir: str) -> DataFrame:
     (
         h.repartition("company_slug")
         .sortWithinPartitions("company_slug", "period", "company_name")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", "true")
         .partitionBy("company_slug")
         .csv(out_dir)
@@ -44,7 +46,7 @@ def write_coverage_csv(coverage: DataFrame, path: str) -> None:
     out = coverage.withColumn("always_missing", F.array_join("always_missing", ", ")).withColumn(
         "partially_missing", F.array_join("partially_missing", ", ")
     )
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def read_coverage_csv(spark: SparkSession, path: str) -> DataFrame:

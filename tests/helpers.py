@@ -72,7 +72,10 @@ def _sort_key(r):
 
 
 def raw_table(spark, table: str, rows: list[dict]):
-    """A raw release table from partial rows; unspecified columns are NULL."""
+    """A raw release table from partial rows; unspecified columns are NULL.
+
+    Every filing, fact and company name built with these helpers is made up for the tests.
+    """
     from quarterlens.sources.tables import RAW_SCHEMAS
 
     names = [c.split()[0] for c in RAW_SCHEMAS[table].split(", ")]

@@ -49,6 +49,7 @@ def test_accepted_is_a_timestamp(spark):
 
 
 def test_numbers_are_decimal_or_scientific(spark):
+    # Deliberately malformed values, made up for the test.
     values = ["1.5E+07", "(1,234,000)", "nan", "1e999", "-0.0001", " 42 ", "Infinity", None]
     num = raw_table(spark, "num", [fact("a", f"T{i}", v) for i, v in enumerate(values)])
     got = {r.financial_tag: r.reported_value for r in C.clean_facts(num).collect()}

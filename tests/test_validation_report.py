@@ -14,7 +14,7 @@ def test_report_matches_individual_checks(spark):
     clean = quality_jobs.clean_tables(spark, folder)
     report = {
         (r.source_quarter, r.table_name, r.stage, r.check_name, r.column_name): (r.value, r.passed)
-        for r in V.validation_report(renamed, clean, raw).collect()
+        for r in V.validation_report(raw).collect()
     }
     for stage, tables in (("raw", renamed), ("clean", clean)):
         for r in V.null_profile(tables).collect():
