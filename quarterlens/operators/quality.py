@@ -123,34 +123,32 @@ def cardinality_profile(tables: dict[str, DataFrame], threshold: float = 0.5) ->
     return _union(frames)
 
 
-def approx_cardinality_profile(tables: dict[str, DataFrame], threshold: float = 0.5, rsd: float = 0.01) -> DataFrame:
-    """Cardinality profile from HyperLogLog++ sketches: one pass, no shuffle of values."""
+def approx_cardinality_profile(tables: dict[str, DataFrame], threshold: float = 0.5, rsd: float = 0.015) -> DataFrame:
+    """Cardinality profile from HyperLogLog++ sketches: one pass, no shuffle of values.
+
+    Categorical values are unpivoted to (quarter, column, value) and one sketch
+    is kept per quarter and column; partial aggregation happens before any
+    shuffle, so only fixed-size sketches move. At rsd 0.015 a sketch has
+    8,192 registers (standard error about 1.15%), putting a 5% error bound
+    more than four standard errors out, whatever the number of rows.
+    """
     frames = []
     for name, df in tables.items():
         cols = _categoricals(name, df)
         if not cols:
             continue
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in cols:
-            aggs += [
-                F.approx_count_distinct(F.col(c), rsd).alias(f"{c}__d"),
-                F.max(F.col(c).isNull().cast("int")).alias(f"{c}__n"),
-            ]
-        agg = df.groupBy(Q).agg(*aggs)
-        stacked = agg.select(
-            Q,
-            "_rows",
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), (F.col(f"{c}__d") + F.col(f"{c}__n")).alias("d"))
-                          for c in cols])
-            ).alias("s"),
+        long = _text_long(df, cols)
+        agg = long.groupBy(Q, "column_name").agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.approx_count_distinct("value", rsd).alias("_d"),
+            F.max(F.col("value").isNull().cast("int")).alias("_null"),
         )
         frames.append(
-            stacked.select(
+            agg.select(
                 Q,
                 F.lit(name).alias("table_name"),
-                F.col("s.column_name").alias("column_name"),
-                F.col("s.d").cast("bigint").alias("approx_distinct"),
+                "column_name",
+                (F.col("_d") + F.col("_null")).cast("bigint").alias("approx_distinct"),
                 F.col("_rows").cast("bigint").alias("row_count"),
             )
             .withColumn("distinct_ratio", F.col("approx_distinct") / F.col("row_count"))

@@ -49,3 +49,15 @@ def test_summary_matches_individual_checks(spark):
         nulls[(r.source_quarter, r.table_name)] = nulls.get((r.source_quarter, r.table_name), 0) + r.null_count
     for k, v in nulls.items():
         assert summary[k].null_cells == v
+
+
+def test_approx_cardinality_within_five_percent(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    clean = quality_jobs.clean_tables(spark, folder)
+    exact = {(r.source_quarter, r.table_name, r.column_name): r for r in V.cardinality_profile(clean).collect()}
+    approx = V.approx_cardinality_profile(clean).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r.source_quarter, r.table_name, r.column_name)]
+        assert r.row_count == e.row_count
+        assert abs(r.approx_distinct - e.distinct_values) <= 0.05 * e.distinct_values
