@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
-from quarterlens.plans import company_jobs, market_jobs, model_jobs, panel_jobs
+from quarterlens.plans import company_jobs, market_jobs, model_jobs, panel_jobs, quality_jobs
 from quarterlens.plans.oracle import reference_sql
 
 JOBS = {
@@ -60,3 +60,27 @@ def test_company_queries_match_reference_sql(spark, name):
 
     folder = os.path.join(data_root(), "sf0.01")
     assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
+
+
+MARKET_AND_CHECK_JOBS = {
+    "quarter_calendar": market_jobs.quarter_calendar,
+    "quarter_deltas": market_jobs.quarter_deltas,
+    "company_snapshot": market_jobs.company_snapshot,
+    "metric_consistency": market_jobs.metric_consistency,
+    "top_rising_companies": market_jobs.top_rising_companies,
+    "distress_features": model_jobs.distress_features,
+    "filing_id_duplicates": quality_jobs.filing_id_duplicates,
+    "orphan_child_rows": quality_jobs.orphan_child_rows,
+}
+JOBS.update(MARKET_AND_CHECK_JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(MARKET_AND_CHECK_JOBS))
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_market_and_check_queries_match_reference_sql(spark, name, folder_name):
+    import os
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), folder_name)
+    assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
