@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t", null_tokens: tuple[str, ...] = ()) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t", null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Read headed delimited text; only empty fields become NULL unless more tokens are given.
 
     Every column is read as text so that typing is decided by the table contract,
@@ -31,3 +31,23 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", null_tokens:
 
         df = df.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in df.columns])
     return df
+
+
+def read_delimited_files(spark: SparkSession, paths: list[str], sep: str = "\t") -> DataFrame:
+    """Read many headed delimited files whose headers may differ (columns added or reordered).
+
+    Files are grouped by their header line (one short read per file, a list
+    bounded by the number of release files), each group is read as one
+    distributed scan, and the groups are unioned by column name; a column a
+    group lacks is NULL there.
+    """
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        with open(path, "rb") as fh:
+            header = fh.readline().decode("utf-8", errors="replace").rstrip("\r\n")
+        groups.setdefault(header, []).append(path)
+    frames = [read_delimited(spark, group, sep) for group in groups.values()]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

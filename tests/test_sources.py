@@ -73,3 +73,21 @@ def test_history_export_folders(spark):
     assert os.listdir(out).count("company_slug=acme_corp") == 1
     back = spark.read.option("header", "true").csv(os.path.join(out, "company_slug=acme_corp"))
     assert back.count() == 3
+
+
+def test_files_with_different_headers_are_unioned_by_name(spark):
+    root = tempfile.mkdtemp(prefix="tsv-many-")
+    paths = []
+    for q, header, row in [
+        ("2023q1", "adsh\ttag\tvalue", "a\tRevenues\t5"),
+        ("2023q2", "tag\tadsh\tvalue\tcoreg", "Assets\tb\t7\t"),
+    ]:
+        os.makedirs(os.path.join(root, q))
+        p = os.path.join(root, q, "num.txt")
+        with open(p, "w") as fh:
+            fh.write(header + "\n" + row + "\n")
+        paths.append(p)
+    df = delimited.read_delimited_files(spark, paths)
+    rows = {r.adsh: r for r in df.collect()}
+    assert rows["a"].tag == "Revenues" and rows["a"].coreg is None and rows["a"].source_quarter == "2023q1"
+    assert rows["b"].tag == "Assets" and rows["b"].value == "7" and rows["b"].source_quarter == "2023q2"
