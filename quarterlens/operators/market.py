@@ -248,12 +248,22 @@ SIGNED = ["net_income", "gross_profit", "ebitda", "ocf", "fcf"] + PERCENT
 STOP_WORDS = ["INC", "INC.", "CORP", "CORP.", "LLC", "LTD", "LTD.", "CO.", "CO", "PLC", "GROUP", "HOLDINGS", "HOLDING"]
 
 
+def title_case(text: Column) -> Column:
+    """Capitalise each letter that follows a non-letter and lower-case the rest ("O'Neil 3M")."""
+    chars = F.split(text, "")
+    previous = F.concat(F.array(F.lit(" ")), F.slice(chars, 1, F.greatest(F.size(chars) - 1, F.lit(0))))
+    cased = F.zip_with(
+        chars, previous, lambda c, p: F.when(p.rlike(r"\p{L}"), F.lower(c)).otherwise(F.upper(c))
+    )
+    return F.array_join(cased, "")
+
+
 def short_name(name: Column) -> Column:
     """Up to three words of the name without legal suffixes, title-cased."""
     words = F.split(F.trim(name), r"\s+")
     kept = F.filter(words, lambda w: ~F.upper(w).isin(*STOP_WORDS))
     chosen = F.when(F.size(kept) == 0, words).otherwise(kept)
-    return F.initcap(F.lower(F.array_join(F.slice(chosen, 1, 3), " ")))
+    return title_case(F.array_join(F.slice(chosen, 1, 3), " "))
 
 
 def _cell_text(metric: Column, value: Column) -> Column:

@@ -87,3 +87,11 @@ def test_matrix_cells(spark):
     assert cells["revenue"].display == "$1.2M" and cells["revenue"].short_name == "Acme"
     assert cells["debt_to_equity"].signal == "bad"
     assert cells["delta"].display.startswith("+23.46")
+
+
+def test_short_names(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("O'NEIL 3M HOLDINGS INC",), ("INC",), ("BIG  RIVER GROUP CO. LTD",)], "n string")
+    got = [r[0] for r in df.select(R.short_name(F.col("n"))).collect()]
+    assert got == ["O'Neil 3M", "Inc", "Big River"]
