@@ -38,9 +38,25 @@ def run_path(spark: SparkSession, folder: str, *parts: str) -> str:
     return work_path(spark, "stores", input_key(folder), "runs", app, *parts)
 
 
+def code_fingerprint() -> str:
+    """Hash of the package's source, so stored tables are rebuilt when the code that made them changes."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for base, _dirs, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith((".py", ".sql")):
+                with open(os.path.join(base, f), "rb") as fh:
+                    h.update(f.encode())
+                    h.update(fh.read())
+    return h.hexdigest()[:16]
+
+
 def input_signature(folder: str, names: tuple[str, ...] = ("sub", "num", "tag", "pre")) -> str:
-    """Sizes and modification times of the input tables: changes when an input changes."""
-    sig = {}
+    """Sizes and modification times of the input tables plus the code fingerprint.
+
+    It changes when an input changes or when the code that derives tables does.
+    """
+    sig: dict = {"code": code_fingerprint()}
     for name in names:
         p = table_path(folder, name)
         if p is None:
