@@ -51,7 +51,7 @@ def dirty_quarters(spark: SparkSession, out_dir: str, seen_path: str) -> tuple[l
     """Quarters whose committed row counts differ from those of the last panel update.
 
     The counts table has one row per (quarter, table), bounded by the release
-    calendar, so the dirty list is small enough to bring to the driver.
+    calendar, so the dirty list is small enough to bring to the Spark driver.
     """
     now = written_partitions(spark, out_dir).cache()
     if os.path.isdir(seen_path):
