@@ -84,3 +84,21 @@ def test_market_and_check_queries_match_reference_sql(spark, name, folder_name):
 
     folder = os.path.join(data_root(), folder_name)
     assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
+
+
+PAGE_JOBS = {
+    "explain_missing_items": company_jobs.explain_missing_items,
+    "statement_series": company_jobs.statement_series,
+    "peer_comparison": company_jobs.peer_comparison,
+}
+JOBS.update(PAGE_JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(PAGE_JOBS))
+def test_page_queries_match_reference_sql(spark, name):
+    import os
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.01")
+    assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
