@@ -102,3 +102,16 @@ def test_page_queries_match_reference_sql(spark, name):
 
     folder = os.path.join(data_root(), "sf0.01")
     assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
+
+
+JOBS["invalid_date_count"] = quality_jobs.invalid_date_count
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_invalid_dates_match_reference_sql(spark, folder_name):
+    import os
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), folder_name)
+    assert_same(quality_jobs.invalid_date_count(spark, folder), duck(folder), reference_sql()["invalid_date_count"])
