@@ -53,12 +53,13 @@ JOBS.update(MORE_JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(MORE_JOBS))
-def test_company_queries_match_reference_sql(spark, name):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_company_queries_match_reference_sql(spark, name, folder_name):
     import os
 
     from conftest import data_root
 
-    folder = os.path.join(data_root(), "sf0.01")
+    folder = os.path.join(data_root(), folder_name)
     assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
 
 
@@ -95,12 +96,13 @@ JOBS.update(PAGE_JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(PAGE_JOBS))
-def test_page_queries_match_reference_sql(spark, name):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_page_queries_match_reference_sql(spark, name, folder_name):
     import os
 
     from conftest import data_root
 
-    folder = os.path.join(data_root(), "sf0.01")
+    folder = os.path.join(data_root(), folder_name)
     assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
 
 
