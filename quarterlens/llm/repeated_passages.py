@@ -15,7 +15,7 @@ GRAM = 32
 PLACE_BITS = 20
 # Bytes of a text that are searched for anchors at once, and bytes of pieces that are sorted at once.
 STRETCH = 1 << PLACE_BITS
-SORTED_AT_ONCE = 4_000_000
+SORTED_AT_ONCE = 1_000_000
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -257,7 +257,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     pieces = chunks.cogroup(told.groupBy("chunk")).applyInArrow(
         lambda table, told: cut_pieces(table, told, parts, length), "chunk int, shard int, piece binary, places binary"
     )
-    spans = pieces.groupBy("shard").applyInArrow(
+    # Sorting takes long for its bytes, so these partitions must not be merged by size.
+    spans = pieces.repartitionById(parts, "shard").groupBy("shard").applyInArrow(
         lambda table: compare_pieces(table, length), "chunk int, places binary, runs binary"
     )
     return chunks.cogroup(spans.groupBy("chunk")).applyInArrow(

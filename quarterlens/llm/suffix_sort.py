@@ -11,27 +11,15 @@ def words_at(text: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view(">u8")[:, 0].astype(np.uint64)
 
 
-def sort_directly(places: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """Sort the suffixes at ``places`` by their first ``depth`` bytes, eight at a time; only ties go on."""
-    size = len(words)
-    places = places[np.argsort(words[places], kind="stable")]
-    keys = words[places]
-    group = np.cumsum(np.append(False, keys[1:] != keys[:-1]))[: len(places)]
-    tied = np.flatnonzero(np.bincount(group)[group] > 1) if len(places) else places
-    for at in range(8, depth, 8):
-        if not len(tied):
-            break
-        now, inside = group[tied], places[tied] + at
-        keys = np.where(inside < size, words[np.minimum(inside, size - 1)], np.uint64(0))
-        order = np.lexsort((keys, now))
-        now, keys = now[order], keys[order]
-        places[tied] = places[tied][order]
-        # Number the groups anew by their first member, which keeps their order.
-        first = np.append(True, (now[1:] != now[:-1]) | (keys[1:] != keys[:-1]))
-        number = np.cumsum(first) - 1
-        group[tied] = tied[np.flatnonzero(first)][number]
-        tied = tied[np.bincount(number)[number] > 1]
-    return places
+def sort_directly(places: np.ndarray, text: np.ndarray, depth: int) -> np.ndarray:
+    """Sort the suffixes at ``places`` by their first ``depth`` bytes.
+
+    Numbers made of the first eight bytes bring them close to their order, which
+    leaves few comparisons of long strings.
+    """
+    close = places[np.argsort(words_at(text)[places], kind="stable")].tolist()
+    data = text.tobytes()
+    return np.array(sorted(close, key=lambda at: data[at : at + depth]), np.int64)
 
 
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -48,7 +36,7 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     change = np.append(np.flatnonzero(text[1:] != text[:-1]), size - 1)  # where each run of a byte ends
     rises = np.append(text[change[:-1] + 1] > text[change[:-1]], False)
     smaller = np.repeat(rises, np.diff(np.append(-1, change)))
-    direct = sort_directly(np.flatnonzero(smaller), words_at(text), depth)
+    direct = sort_directly(np.flatnonzero(smaller), text, depth)
     cuts = np.searchsorted(text[direct], np.arange(257))
 
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
