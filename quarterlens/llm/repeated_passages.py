@@ -52,7 +52,8 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         chosen = np.minimum(behind[:starts], ahead[window - 1 : window - 1 + starts])
         chosen = (chosen & np.uint64(STRETCH - 1)).astype(np.int64)
         first = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
-        hashes.append(grams[chosen[first]])
+        # The smallest hashes begin with zeros; a product by an odd number spreads them over the shards.
+        hashes.append(grams[chosen[first]] * np.uint64(0x94D049BB133111EB))
         firsts.append(first + begin)
         lasts.append(np.append(first[1:], starts) - 1 + begin)
     if not hashes:
@@ -66,11 +67,16 @@ def texts_of(table: pa.Table) -> list[bytes]:
     return [(t or "").encode() for t in table["text"].to_pylist()]
 
 
+def shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Deal hashes into ``shards`` equal ranges."""
+    return (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+
+
 def distinct_grams(table: pa.Table, shards: int, length: int) -> pa.Table:
     """The anchors' distinct hashes in a chunk and whether each occurs again there, a row per shard."""
     found = [anchors(text, length)[0] for text in texts_of(table)]
     hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-    shard = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    shard = shards_of(hashes, shards)
     cuts = np.searchsorted(shard, np.arange(shards + 1))
     cut = lambda x: [x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
     return pa.table(
@@ -98,25 +104,22 @@ def cut_pieces(table: pa.Table, told: pa.Table, shards: int, length: int) -> pa.
     """The text around each repeated anchor, once per chunk, with all its places there."""
     repeated = np.sort(np.frombuffer(b"".join(told["hashes"].to_pylist()), np.uint64))
     pieces: dict[bytes, list[int]] = defaultdict(list)
-    shard_of = {}
+    gram_of = {}
     for number, text in enumerate(texts_of(table)):
         hashes, firsts, lasts = anchors(text, length)
         at = np.searchsorted(repeated, hashes)
         hit = at < len(repeated)
         hit[hit] = repeated[at[hit]] == hashes[hit]
-        for shard, a, b in zip(
-            ((hashes[hit] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).tolist(),
-            firsts[hit].tolist(),
-            lasts[hit].tolist(),
-            strict=True,
-        ):
+        for gram, a, b in zip(hashes[hit].tolist(), firsts[hit].tolist(), lasts[hit].tolist(), strict=True):
             piece = text[a : b + length]
             pieces[piece] += number, a
-            shard_of[piece] = shard
+            gram_of[piece] = gram
+    grams = np.fromiter(map(gram_of.__getitem__, pieces), np.uint64, len(pieces))
     return pa.table(
         {
             "chunk": pa.array([table["chunk"][0].as_py() if table.num_rows else 0] * len(pieces), pa.int32()),
-            "shard": pa.array(map(shard_of.__getitem__, pieces), pa.int32()),
+            "shard": shards_of(grams, shards).astype(np.int32),
+            "gram": grams.view(np.int64),
             "piece": pa.array(pieces, pa.binary()),
             "places": pa.array([np.array(p, np.int64).tobytes() for p in pieces.values()], pa.binary()),
         }
@@ -149,12 +152,11 @@ def compare_pieces(table: pa.Table, length: int) -> pa.Table:
     for row, piece in enumerate(table["piece"].to_pylist()):
         owners[piece].append(row)
     places = [np.frombuffer(p, np.int64).reshape(-1, 2) for p in table["places"].to_pylist()]
-    chunks = table["chunk"].to_pylist()
+    chunks, grams = table["chunk"].to_pylist(), table["gram"].to_pylist()
     # Pieces of one anchor stay together, so that the sorted blocks are independent.
     groups: dict[int, list[bytes]] = defaultdict(list)
-    for piece in owners:
-        hashes, _, _ = anchors(piece, length)
-        groups[int(hashes[0])].append(piece)
+    for piece, rows in owners.items():
+        groups[grams[rows[0]]].append(piece)
     out: dict[str, list] = {"chunk": [], "places": [], "runs": []}
 
     def tell(piece: bytes, found: np.ndarray) -> None:
@@ -172,13 +174,11 @@ def compare_pieces(table: pa.Table, length: int) -> pa.Table:
         block.clear()
 
     for group in groups.values():
-        compared = []
         for piece in group:
             if sum(len(places[row]) for row in owners[piece]) > 1:
                 tell(piece, np.array([[0, len(piece) - length]]))
-            compared.append(piece)
-        if len(compared) > 1:
-            block += compared
+        if len(group) > 1:
+            block += group
             if sum(map(len, block)) > SORTED_AT_ONCE:
                 finish()
     if block:
@@ -255,7 +255,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         .applyInArrow(repeated_grams, "chunk int, hashes binary")
     )
     pieces = chunks.cogroup(told.groupBy("chunk")).applyInArrow(
-        lambda table, told: cut_pieces(table, told, parts, length), "chunk int, shard int, piece binary, places binary"
+        lambda table, told: cut_pieces(table, told, parts, length), "chunk int, shard int, gram long, piece binary, places binary"
     )
     # Sorting takes long for its bytes, so these partitions must not be merged by size.
     spans = pieces.repartitionById(parts, "shard").groupBy("shard").applyInArrow(
