@@ -46,9 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they decode to."""
-    definition = tokenizer_definition("word_bpe_49k.json")
-    return bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
+    """``doc_id``, ``ids`` and the text that they stand for (``decoded``)."""
+    return bpe.encode_documents(docs, tokenizer_definition("word_bpe_49k.json"), decode=True)
 
 
 STAGES = [

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 # Words whose ids a task remembers, and bytes of text in a batch.
-REMEMBERED = 500_000
-BATCH_CHARS = 4_000_000
+REMEMBERED = 200_000
+BATCH_CHARS = 2_000_000
 
 
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
@@ -190,43 +190,46 @@ def parts(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordB
             yield batch.slice(at, rows)
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
+def ids_column(coder: Encoder, texts: pa.Array) -> pa.ListArray:
+    ids = coder.encode([t or "" for t in texts.to_pylist()])
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def text_column(coder: Decoder, ids: pa.ListArray) -> pa.Array:
+    return pa.array([coder.feed(i or (), final=True) for i in ids.to_pylist()], pa.string())
+
+
+def encode_documents(docs: DataFrame, definition: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of each row's text, without special tokens added.
 
-    ``definition`` is the content of a tokenizer's JSON file. A null text counts
-    as empty and has no ids; repeated rows are each encoded; other columns are
-    ignored.
+    ``definition`` is the content of a tokenizer's JSON file. With ``decode``,
+    ``decoded`` has the text that the ids stand for. A null text counts as empty
+    and has no ids; repeated rows are each encoded; other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(definition)
         for batch in parts(batches, "text"):
-            ids = coder.encode([t or "" for t in batch.column("text").to_pylist()])
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(ends), values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": ids_column(encoder(definition), batch.column("text"))}
+            if decode:
+                columns["decoded"] = text_column(decoder(definition), columns["ids"])
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return rows.mapInArrow(run, f"{schema}, decoded string" if decode else schema)
 
 
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
-    """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids stand for, special tokens included.
+    """``doc_id`` and ``text``: what each row's ``ids`` stand for, special tokens included.
 
     Null ids decode to an empty text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = decoder(definition)
         for batch in parts(batches, "ids"):
-            lists = batch.column("ids")
-            values = lists.values.to_numpy(zero_copy_only=False)
-            offsets = lists.offsets.to_numpy()
-            texts = [coder.feed(values[a:b].tolist(), final=True) for a, b in zip(offsets, offsets[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            texts = text_column(decoder(definition), batch.column("ids"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], ["doc_id", "text"])
 
     rows = encoded.select("doc_id", "ids")
-    return rows.mapInArrow(
-        run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string"
-    )
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string")

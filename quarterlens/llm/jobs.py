@@ -99,16 +99,12 @@ def count_document_tokens(spark: SparkSession, folder: str, tokenizers: str | No
 
 def encode_and_decode(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    return token_digests(read_table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k.json", tokenizers))
-
-
-def token_digests(docs: DataFrame, definition: str) -> DataFrame:
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
-    return decoded.select(
+    definition = tokenizer_definition("word_bpe_49k.json", tokenizers)
+    return bpe.encode_documents(read_table(spark, folder, "documents"), definition, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
