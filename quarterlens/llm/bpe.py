@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 # Words whose ids a task remembers, and bytes of text in a batch.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 BATCH_CHARS = 2_000_000
 
 
