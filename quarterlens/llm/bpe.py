@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 # Words whose ids a task remembers, and bytes of text in a batch.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 BATCH_CHARS = 2_000_000
 
 
@@ -214,6 +214,7 @@ def encode_documents(docs: DataFrame, definition: str, decode: bool = False) ->
             if decode:
                 columns["decoded"] = text_column(decoder(definition), columns["ids"])
             yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()  # the worker may idle while others need the memory
 
     rows = docs.select("doc_id", "text")
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
