@@ -257,10 +257,7 @@ def score_distress(features: DataFrame, model: PipelineModel | None, keys: list[
 def evaluate_distress_model(split: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Accuracy and per-class precision, recall, F1 and support on the test split."""
     test = split.filter(F.col("split") == "test")
-    scored = score_distress(test, model).select("company_name", "report_period", "predicted_label")
-    pairs = test.select("company_name", "report_period", "risk_label").join(
-        scored, ["company_name", "report_period"]
-    )
+    pairs = score_distress(test, model, keys=["risk_label"])
     conf = pairs.groupBy("risk_label", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
     aggs = []
     for c in range(len(CLASS_NAMES)):

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +65,12 @@ def read_panel(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def read_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Stored per-filing rows; an empty (or never written) table reads as no rows of ``like``'s schema."""
+    """Stored per-filing rows; none if the table was never written. Any other failure to read is raised."""
     try:
         return spark.read.schema(like.schema).parquet(path)
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], like.schema)
 
 

@@ -126,9 +126,8 @@ def explain_latest_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Share of panel rows whose predicted class equals the rule label, and the majority share."""
-    scored = score_panel_history(spark, folder)
     labels = risk_labels(spark, folder)
-    j = scored.join(labels, ["company_name", "report_period"])
+    j = L.score_distress(split_rows(spark, folder), stored_model(spark, folder), keys=["risk_label"])
     per = labels.groupBy("risk_label").agg(F.count(F.lit(1)).alias("n"))
     total = labels.agg(F.count(F.lit(1))).scalar()
     return j.agg(F.avg((F.col("predicted_label") == F.col("risk_label")).cast("double")).alias("agreement")).select(

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 TABLES = ["sub", "num", "tag", "pre"]
 
 # Release quarter labels: four digits, the letter q, one digit (any case).
-QUARTER_PATTERN = r"^[0-9]{4}[qQ][1-9]$"
+QUARTER_PATTERN = r"^[0-9]{4}[qQ][0-9]$"
 
 PARTITION_COLUMN = "source_quarter"
 

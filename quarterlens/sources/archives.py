@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 
@@ -37,7 +38,11 @@ EXTRACT_SCHEMA = (
     "block_index bigint, text string, status string, members bigint, error string"
 )
 
-_QUARTER_IN_NAME = re.compile(r"([0-9]{4}[qQ][1-9])\.zip$")
+# Damaged or cut archives, damaged members, encrypted members and unknown compression.
+UNREADABLE = (
+    zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, RuntimeError, NotImplementedError
+)
+_QUARTER_IN_NAME = re.compile(r"([0-9]{4}[qQ][0-9])\.zip$")
 
 
 def _open_archive(uri: str):
@@ -107,7 +112,7 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                     yield _frame(rows)
                                     rows = []
                 status, error = "ok", None
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError) as exc:
+            except UNREADABLE as exc:
                 # Blocks already emitted for this archive are dropped downstream,
                 # where tables keep only blocks of archives whose status is ok.
                 rows = []
@@ -124,7 +129,7 @@ def list_archives(spark: SparkSession, raw_dir: str, quarter: str | None = None)
     )
     if quarter is not None:
         q = quarter.strip().lower()
-        listing = listing.filter(F.lower(F.regexp_extract("path", r"([0-9]{4}[qQ][1-9])\.zip$", 1)) == q)
+        listing = listing.filter(F.lower(F.regexp_extract("path", r"([0-9]{4}[qQ][0-9])\.zip$", 1)) == q)
     return listing
 
 

@@ -24,7 +24,7 @@ def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t",
         # A release file does not name its quarter; its folder does (for example .../2023q1/num.txt).
         from pyspark.sql import functions as F
 
-        quarter = F.lower(F.regexp_extract(F.col("_metadata.file_path"), r"([0-9]{4}[qQ][1-9])", 1))
+        quarter = F.lower(F.regexp_extract(F.col("_metadata.file_path"), r"([0-9]{4}[qQ][0-9])", 1))
         df = df.withColumn("source_quarter", F.nullif(quarter, F.lit("")))
     if null_tokens:
         from pyspark.sql import functions as F
