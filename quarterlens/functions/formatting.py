@@ -34,6 +34,11 @@ def percent(c: Column, decimals: int = 1) -> Column:
     return F.when(c.isNull(), F.lit(NA)).otherwise(F.concat(_plain(c, decimals), F.lit("%")))
 
 
+def signed_percent(c: Column, decimals: int = 2) -> Column:
+    """'+1.25%' or '-0.50%'; zero has a plus sign; NULL is 'N/A'."""
+    return F.when(c >= 0, F.concat(F.lit("+"), percent(F.abs(c), decimals))).otherwise(percent(c, decimals))
+
+
 def multiple(c: Column, decimals: int = 2) -> Column:
     """'1.50x'; NULL is 'N/A'."""
     return F.when(c.isNull(), F.lit(NA)).otherwise(F.concat(_plain(c, decimals), F.lit("x")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterlens.functions import formatting as fmt
 from quarterlens.functions.columns import contains_any, div, one_if_missing
 from quarterlens.operators.coverage import zero_fill
 from quarterlens.rules.concepts import FINANCIAL_WORDS, FUND_WORDS, IFRS_FORM_WORDS, SHELL_WORDS
@@ -168,16 +169,19 @@ def period_growth(analysable: DataFrame) -> DataFrame:
     )
 
 
+def return_on_equity() -> Column:
+    return F.coalesce(F.col("net_income") / one_if_missing("equity") * 100, F.lit(0.0))
+
+
 def dupont_columns() -> list[Column]:
     r = one_if_missing("revenue")
     a = one_if_missing("total_assets")
     e = one_if_missing("equity")
-    ni = F.col("net_income")
     return [
-        F.coalesce(ni / r * 100, F.lit(0.0)).alias("net_margin"),
+        F.coalesce(F.col("net_income") / r * 100, F.lit(0.0)).alias("net_margin"),
         (r / a).alias("asset_turnover"),
         (a / e).alias("equity_multiplier"),
-        F.coalesce(ni / e * 100, F.lit(0.0)).alias("roe"),
+        return_on_equity().alias("roe"),
     ]
 
 
@@ -370,3 +374,21 @@ def latest_history(analysable: DataFrame) -> DataFrame:
         "ebitda_margin", "net_margin", "total_assets", "total_liabilities", "equity", "debt_to_equity",
         "fcf_conversion",
     )
+
+
+# ---------------------------------------------------------------- overview
+
+
+def company_overview(analysable: DataFrame) -> DataFrame:
+    """The headline figures of each company's latest filing, as display text."""
+    roe = return_on_equity()
+    return latest_rows(with_ratios(analysable)).select(
+        "company_name",
+        "report_period",
+        *[fmt.money(F.col(c)).alias(c) for c in ("total_assets", "revenue")],
+        *[fmt.percent(F.col(c)).alias(c) for c in ("gross_margin", "ebitda_margin", "net_margin")],
+        fmt.multiple(F.col("debt_to_equity")).alias("debt_to_equity"),
+        fmt.percent(F.col("fcf_conversion")).alias("fcf_conversion"),
+        fmt.signed_percent(sloan_pct()).alias("sloan"),
+        F.when(roe == 0, fmt.NA).otherwise(fmt.percent(roe, 2)).alias("roe"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions.columns import div, quarter_label
 from quarterlens.functions.formatting import compact, multiple, percent
+from quarterlens.rules.contracts import PARTITION_COLUMN
 
 RANK_METRICS = [
     "revenue",
@@ -33,9 +34,10 @@ SNAPSHOT_METRICS = [
 ]
 
 
-def market_metrics(analysable: DataFrame) -> DataFrame:
-    """Margins, ROA, leverage, cash flows and calendar quarter of every analysable panel row."""
+def market_metrics(analysable: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Margins, ROA, leverage, cash flows and calendar quarter of every analysable panel row, after columns to ``keep``."""
     return analysable.select(
+        *(keep or []),
         "company_name",
         "report_period",
         quarter_label("report_period").alias("quarter_label"),
@@ -329,3 +331,34 @@ def metric_matrix(ranked: DataFrame, snapshot: DataFrame, rank_metric: str | Non
         )
         out = delta_rows.unionByName(out)
     return out
+
+
+# ---------------------------------------------------------------- industries
+
+
+def industry_position(analysable: DataFrame, filings: DataFrame) -> DataFrame:
+    """Each company's metrics against the median and ranks of its industry, per calendar quarter.
+
+    The industry is the first two digits of the four-digit code that the row's
+    filing carries; rows without a code are left out. The percentile is the
+    share of the other companies that have a smaller value. A window holds the
+    companies of one industry in one quarter.
+    """
+    codes = filings.groupBy(PARTITION_COLUMN, "filing_id").agg(F.floor(F.min("sic_code") / 100).alias("industry"))
+    rows = analysable.join(codes.where("industry is not null"), [PARTITION_COLUMN, "filing_id"])
+    values = (
+        market_metrics(rows, keep=["industry"])
+        .unpivot(["company_name", "quarter_label", "industry"], RANK_METRICS, "metric", "value")
+        .where("value is not null")
+        .groupBy("company_name", "quarter_label", "industry", "metric")
+        .agg(F.avg("value").alias("value"))
+    )
+    peers = Window.partitionBy("quarter_label", "industry", "metric")
+    companies = F.count("*").over(peers)
+    smaller = F.rank().over(peers.orderBy("value")) - 1
+    return values.select(
+        "*",
+        companies.alias("companies"),
+        F.median("value").over(peers).alias("industry_median"),
+        (100 * div(smaller, companies - 1)).alias("percentile"),
+    )

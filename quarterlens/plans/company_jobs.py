@@ -84,6 +84,11 @@ def formatted_company_report(spark: SparkSession, folder: str) -> DataFrame:
     return h.select(*cols)
 
 
+def company_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine headline figures of every analysable company's latest filing, as display text."""
+    return A.company_overview(analysable(spark, folder))
+
+
 def company_report(spark: SparkSession, folder: str) -> DataFrame:
     return A.company_report(analysable_unfilled(spark, folder))
 

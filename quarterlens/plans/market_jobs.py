@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.operators import market as R
-from quarterlens.plans.panel_jobs import analysable
+from quarterlens.plans.panel_jobs import analysable, tables
 
 
 def market_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,11 +43,15 @@ def company_snapshot(spark: SparkSession, folder: str, quarter: str | None = Non
     return R.company_snapshot(market_metrics(spark, folder), quarter)
 
 
+def industry_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's market metrics next to those of its industry, per calendar quarter."""
+    return R.industry_position(analysable(spark, folder), tables(spark, folder).filings)
+
+
 def top_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Ten companies with the highest quarter-on-quarter revenue growth, from raw filings and facts."""
     from quarterlens.operators.consolidate import consolidate
     from quarterlens.operators.coverage import analysable_companies
-    from quarterlens.plans.panel_jobs import tables
 
     t = tables(spark, folder)
     # The ranking reads the panel twice (calendar and means); a checkpoint in

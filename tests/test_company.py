@@ -112,3 +112,20 @@ def test_growth_and_ratios(spark):
     assert g["2023-03-31"].net_income_growth is None and g["2023-03-31"].favourable is None
     r = {str(x.report_period): x for x in A.derived_ratios(p).collect()}["2023-06-30"]
     assert r.gross_margin is None and r.debt_to_equity is None and r.fcf == 0 and r.fcf_conversion is None
+
+
+def test_overview_texts(spark):
+    rows = panel_row(spark, [
+        {"company_name": "OLD", "report_period": "2022-12-31", "revenue": 1.0},
+        {"company_name": "OLD", "report_period": "2023-03-31", "revenue": 2.5e9, "gross_profit": 1.25e9,
+         "total_assets": 4e6, "total_liabilities": 3e6, "equity": 2e6, "net_income": 4e5, "operating_cash_flow": 3.5e5},
+        {"company_name": "FLAT", "report_period": "2023-03-31", "total_assets": -900.0, "net_income": 0.0,
+         "operating_cash_flow": 0.0},
+        {"company_name": "BARE", "report_period": "2023-03-31"},
+    ])
+    got = {r.company_name: r for r in A.company_overview(rows).collect()}
+    old, flat, bare = got["OLD"], got["FLAT"], got["BARE"]
+    assert (old.revenue, old.total_assets, old.gross_margin) == ("$2.50 B", "$4.00 M", "50.0%")
+    assert (old.debt_to_equity, old.sloan, old.roe) == ("1.50x", "+1.25%", "20.00%")
+    assert (flat.total_assets, flat.sloan, flat.roe) == ("-$900", "+0.00%", "N/A")
+    assert (bare.revenue, bare.sloan, bare.roe) == ("N/A", "N/A", "N/A")

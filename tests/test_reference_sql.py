@@ -5,6 +5,7 @@ import pytest
 from helpers import assert_same, duck
 from quarterlens.plans import company_jobs, market_jobs, model_jobs, panel_jobs, quality_jobs
 from quarterlens.plans.oracle import reference_sql
+from test_reported import JOBS as REPORTED_JOBS
 
 JOBS = {
     "parent_current_facts": panel_jobs.parent_current_facts,
@@ -24,7 +25,7 @@ JOBS = {
 
 
 def test_every_sql_has_a_job():
-    assert set(reference_sql()) <= set(JOBS)
+    assert set(reference_sql()) <= set(JOBS) | set(REPORTED_JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -91,6 +92,7 @@ PAGE_JOBS = {
     "explain_missing_items": company_jobs.explain_missing_items,
     "statement_series": company_jobs.statement_series,
     "peer_comparison": company_jobs.peer_comparison,
+    "industry_position": market_jobs.industry_position,
 }
 JOBS.update(PAGE_JOBS)
 
