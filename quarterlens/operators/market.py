@@ -316,10 +316,10 @@ def metric_matrix(ranked: DataFrame, snapshot: DataFrame, rank_metric: str | Non
     if "delta" in ranked.columns:
         higher_better = rank_metric != "debt_to_equity"
         d = F.col("delta")
-        unit = "%" if higher_better else "x"
+        texts = {"ocf": compact(d), "fcf": compact(d), "debt_to_equity": multiple(d)}
         good = (d > 0) if higher_better else (d < 0)
         bad = (d < 0) if higher_better else (d > 0)
-        text = F.concat(F.when(d > 0, F.lit("+")).otherwise(F.lit("")), F.format_string("%.2f", d), F.lit(unit))
+        text = F.concat(F.when(d > 0, "+").otherwise(""), texts.get(rank_metric, percent(d, 2)))
         delta_rows = ranked.select(
             "rank",
             "company_name",

@@ -10,9 +10,11 @@ State kept in the store of an input folder:
   and the pointer moves only after the write finished, so a reader never
   sees a half-written panel and a failed refresh leaves the old one live.
 
-A refresh re-ranks only the company-periods the quarter touches (before or
-after the reload) from all stored per-filing rows; every other panel row
-is carried over unchanged.
+A refresh re-ranks only the company-periods the quarter touches from all stored
+per-filing rows: those of its new rows, and those whose live panel row came from
+it. Every other panel row is carried over unchanged. The live panel thus tells
+which rows may be stale, so a refresh that stopped at any point is made good by
+the next one of the same quarter.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.operators import consolidate as K
-from quarterlens.plans.store import run_path
+from quarterlens.plans.store import current_path, publish, run_path
 from quarterlens.rules.contracts import PARTITION_COLUMN
 from quarterlens.sources.tables import ReleaseTables
 
@@ -44,24 +46,9 @@ def quarter_filing_rows(t: ReleaseTables) -> DataFrame:
     return K.filing_kpi_rows(t.filings, t.facts, t.presentation, t.taxonomy)
 
 
-def _current_version(root: str) -> int | None:
-    try:
-        with open(os.path.join(root, "CURRENT")) as fh:
-            return int(fh.read().strip())
-    except (OSError, ValueError):
-        return None
-
-
-def _publish(root: str, version: int) -> None:
-    tmp = os.path.join(root, "CURRENT.tmp")
-    with open(tmp, "w") as fh:
-        fh.write(str(version))
-    os.replace(tmp, os.path.join(root, "CURRENT"))
-
-
 def read_panel(spark: SparkSession, root: str) -> DataFrame | None:
-    v = _current_version(root)
-    return None if v is None else spark.read.parquet(os.path.join(root, f"v={v}"))
+    path = current_path(root)
+    return None if path is None else spark.read.parquet(path)
 
 
 def read_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -92,15 +79,13 @@ def apply_quarters(spark: SparkSession, t: ReleaseTables, quarters: list[str], s
     """Recompute the given quarters' per-filing rows and re-rank the company-periods they touch."""
     rows_path = os.path.join(state_dir, "filing_rows")
     panel_root = os.path.join(state_dir, "panel")
-    os.makedirs(panel_root, exist_ok=True)
 
     new_rows = quarter_filing_rows(_only_quarters(t, quarters)).checkpoint()
+    old = read_panel(spark, panel_root)
     touched = new_rows.select(*KEY)
-    if os.path.exists(rows_path):
-        old_q = read_rows(spark, rows_path, new_rows).filter(F.col(Q).isin(*quarters)).select(*KEY)
-        touched = touched.unionByName(old_q)
-    # Materialise the touched keys before the quarter's partition is replaced.
-    touched = touched.distinct().checkpoint()
+    if old is not None:
+        touched = touched.unionByName(old.filter(F.col(Q).isin(*quarters)).select(*KEY))
+    touched = touched.distinct()
     write_filing_rows(new_rows, rows_path)
 
     stored = read_rows(spark, rows_path, new_rows).select(*K.PANEL_COLUMNS)
@@ -111,7 +96,6 @@ def apply_quarters(spark: SparkSession, t: ReleaseTables, quarters: list[str], s
         "left_semi",
     )
     reranked = K.dedupe_filings(candidates)
-    old = read_panel(spark, panel_root)
     if old is None:
         panel = reranked
     else:
@@ -122,22 +106,16 @@ def apply_quarters(spark: SparkSession, t: ReleaseTables, quarters: list[str], s
             "left_anti",
         )
         panel = keep.select(*K.PANEL_COLUMNS).unionByName(reranked.select(*K.PANEL_COLUMNS))
-    version = (_current_version(panel_root) or 0) + 1
-    panel.write.mode("errorifexists").parquet(os.path.join(panel_root, f"v={version}"))
-    _publish(panel_root, version)
-    return spark.read.parquet(os.path.join(panel_root, f"v={version}")).select(*K.PANEL_COLUMNS)
+    return spark.read.parquet(publish(panel, panel_root)).select(*K.PANEL_COLUMNS)
 
 
 def initial_state(spark: SparkSession, t: ReleaseTables, exclude: list[str], state_dir: str) -> None:
     """Per-filing rows and panel of every quarter except ``exclude``, as a starting state."""
     rows_path = os.path.join(state_dir, "filing_rows")
-    panel_root = os.path.join(state_dir, "panel")
-    os.makedirs(panel_root, exist_ok=True)
     rows = quarter_filing_rows(_only_quarters(t, exclude, keep=False))
     write_filing_rows(rows, rows_path)
     stored = read_rows(spark, rows_path, rows).select(*K.PANEL_COLUMNS)
-    K.dedupe_filings(stored).write.mode("errorifexists").parquet(os.path.join(panel_root, "v=1"))
-    _publish(panel_root, 1)
+    publish(K.dedupe_filings(stored), os.path.join(state_dir, "panel"))
 
 
 def refresh_panel(spark: SparkSession, folder: str, quarter: str | None = None) -> DataFrame:
@@ -152,6 +130,6 @@ def refresh_panel(spark: SparkSession, folder: str, quarter: str | None = None)
         quarter = t.filings.agg(F.max(Q)).first()[0]
     quarter = quarter.strip().lower()
     state_dir = run_path(spark, folder, "incremental")
-    if _current_version(os.path.join(state_dir, "panel")) is None:
+    if current_path(os.path.join(state_dir, "panel")) is None:
         initial_state(spark, t, [quarter], state_dir)
     return apply_quarter(spark, t, quarter, state_dir)

@@ -39,8 +39,11 @@ def top_consistent_companies(spark: SparkSession, folder: str) -> DataFrame:
     return R.top_consistent_companies(market_metrics(spark, folder))
 
 
-def company_snapshot(spark: SparkSession, folder: str, quarter: str | None = None) -> DataFrame:
-    return R.company_snapshot(market_metrics(spark, folder), quarter)
+def company_snapshot(spark: SparkSession, folder: str, quarter: str | None = None,
+                     companies: list[str] | None = None) -> DataFrame:
+    """Mean market figures in one calendar quarter, of all companies or of those named."""
+    named = None if companies is None else spark.createDataFrame([(c,) for c in companies], "company_name string")
+    return R.company_snapshot(market_metrics(spark, folder), quarter, named)
 
 
 def industry_position(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,12 @@ import zipfile
 
 import pytest
 
+from helpers import fact, filing, raw_table
+from quarterlens.operators.clean import clean_table
+from quarterlens.plans import incremental
 from quarterlens.plans.incremental import read_rows
 from quarterlens.sources.archives import archive_status, extract_archives
+from quarterlens.sources.tables import ReleaseTables
 
 
 def test_only_a_missing_table_reads_as_no_rows(spark, tmp_path):
@@ -35,3 +39,27 @@ def test_a_damaged_member_leaves_other_archives_alone(spark, tmp_path):
     extract_archives(spark, str(tmp_path), staging)
     status = {r["source_quarter"]: r["status"] for r in archive_status(spark, staging).collect()}
     assert status == {"2021q1": "corrupt", "2021q2": "ok"}
+
+
+def test_a_refresh_stopped_before_publishing_is_made_good(spark, tmp_path, monkeypatch):
+    def release(name):
+        clean = lambda table, rows: clean_table(raw_table(spark, table, rows), table)
+        return ReleaseTables(
+            clean("sub", [filing("a", name=name), filing("b", name="OTHER", quarter="2023q1")]),
+            clean("num", [fact("a", "Revenues", 5), fact("b", "Revenues", 7, quarter="2023q1")]),
+            clean("tag", []),
+            clean("pre", []),
+        )
+
+    def stop(*_):
+        raise InterruptedError("made up for the test")
+
+    state = str(tmp_path / "state")
+    incremental.apply_quarters(spark, release("OLD NAME"), ["2023q1", "2023q2"], state)
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "publish", stop)
+        with pytest.raises(InterruptedError):
+            incremental.apply_quarter(spark, release("NEW NAME"), "2023q2", state)
+    (tmp_path / "state" / "panel" / "v=2").mkdir()  # what a stopped write leaves behind
+    panel = incremental.apply_quarter(spark, release("NEW NAME"), "2023q2", state)
+    assert sorted(r["company_name"] for r in panel.collect()) == ["NEW NAME", "OTHER"]

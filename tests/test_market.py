@@ -87,6 +87,9 @@ def test_matrix_cells(spark):
     assert cells["revenue"].display == "$1.2M" and cells["revenue"].short_name == "Acme"
     assert cells["debt_to_equity"].signal == "bad"
     assert cells["delta"].display.startswith("+23.46")
+    cash = spark.createDataFrame([(1, "ACME HOLDINGS INC", 2.5e6)], "rank int, company_name string, delta double")
+    rows = {r.metric: r for r in R.metric_matrix(cash, R.company_snapshot(m), "ocf").collect()}
+    assert (rows["delta"].display, rows["delta"].signal) == ("+$2.5M", "good")
 
 
 def test_short_names(spark):
