@@ -7,7 +7,7 @@ coverage table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlens.rules.concepts import KPIS, SPARSE_KPI_LIMIT, ZERO_FILL_ITEMS
@@ -113,3 +113,25 @@ def zero_fill(df: DataFrame) -> DataFrame:
 
 def analysable_companies(panel: DataFrame) -> DataFrame:
     return zero_fill(sparse_company_filter(panel))
+
+
+def missing_values_report(coverage: DataFrame) -> DataFrame:
+    """Which KPIs each company of a coverage table misses always, in part (with the share) and never."""
+    total = F.col("total_filings")
+
+    def listed(condition, text) -> Column:
+        return F.array_compact(F.array(*[F.when(condition(F.col(f"{k}_missing_count")), text(k)) for k in KPIS]))
+
+    def share(k: str) -> Column:
+        return F.format_string(
+            f"{k}: missing in %s/%s filings (%s%%)",
+            *[F.col(c).cast("string") for c in (f"{k}_missing_count", "total_filings", f"{k}_missing_pct")],
+        )
+
+    return coverage.select(
+        "company_name",
+        "total_filings",
+        listed(lambda n: n == total, F.lit).alias("always_missing"),
+        listed(lambda n: (n > 0) & (n < total), share).alias("partially_missing"),
+        listed(lambda n: n == 0, F.lit).alias("complete"),
+    )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.operators import consolidate as K
 from quarterlens.operators import coverage as M
-from quarterlens.plans.store import input_signature, publish, store_path, stored_or_build
+from quarterlens.plans.store import input_signature, publish, run_path, store_path, stored_or_build
 from quarterlens.rules.contracts import PARTITION_COLUMN
+from quarterlens.sources.sinks import read_coverage_csv, write_coverage_csv
 from quarterlens.sources.tables import ReleaseTables
 
 Q = PARTITION_COLUMN
@@ -159,5 +162,12 @@ def kpi_status(spark: SparkSession, folder: str) -> DataFrame:
     return M.kpi_status(coverage_table(spark, folder))
 
 
+def missing_values_report(spark: SparkSession, folder: str, csv_dir: str | None = None) -> DataFrame:
+    """Write the coverage table as CSV (``csv_dir`` must not exist yet) and report missing KPIs from that file alone."""
+    csv_dir = csv_dir or run_path(spark, folder, "exports", f"coverage-{uuid.uuid4().hex}")
+    write_coverage_csv(coverage_table(spark, folder), csv_dir)
+    return M.missing_values_report(read_coverage_csv(spark, csv_dir))
+
+
 def list_panel_quarters(spark: SparkSession, folder: str) -> DataFrame:
     return panel(spark, folder).select(Q).distinct().orderBy(F.col(Q))

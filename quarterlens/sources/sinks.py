@@ -37,22 +37,31 @@ def export_history_csv(history: DataFrame, out_dir: str) -> DataFrame:
 COVERAGE_SCHEMA = (
     "company_name string, total_filings bigint, "
     + ", ".join(f"{k}_missing_count bigint, {k}_missing_pct double" for k in KPIS)
-    + ", fully_missing_kpis_count bigint, always_missing string, partially_missing string"
+    + ", fully_missing_kpis_count bigint, always_missing_kpis string, partially_missing_kpis string"
 )
+COVERAGE_LISTS = ("always_missing", "partially_missing")
+
+# Any text comes back as written: quotes are doubled, line breaks and outer spaces stay.
+EXACT_CSV = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_coverage_csv(coverage: DataFrame, path: str) -> None:
-    """Coverage table as headed CSV with the KPI lists joined by ', '."""
-    out = coverage.withColumn("always_missing", F.array_join("always_missing", ", ")).withColumn(
-        "partially_missing", F.array_join("partially_missing", ", ")
-    )
-    out.write.mode("errorifexists").option("header", "true").csv(path)
+    """Coverage table as headed CSV with the KPI lists joined by ', ' in columns named ``..._kpis``."""
+    lists = {f"{c}_kpis": F.array_join(c, ", ") for c in COVERAGE_LISTS}
+    out = coverage.withColumns(lists).drop(*COVERAGE_LISTS)
+    out.write.mode("errorifexists").options(**EXACT_CSV, quoteAll="true").csv(path)
 
 
 def read_coverage_csv(spark: SparkSession, path: str) -> DataFrame:
     """Coverage CSV back to a table; lists split on ', ', an empty field is an empty list."""
-    df = spark.read.option("header", "true").schema(COVERAGE_SCHEMA).csv(path)
+    df = spark.read.options(**EXACT_CSV, multiLine="true").schema(COVERAGE_SCHEMA).csv(path)
     empty = F.array().cast("array<string>")
-    return df.withColumn(
-        "always_missing", F.coalesce(F.split("always_missing", ", "), empty)
-    ).withColumn("partially_missing", F.coalesce(F.split("partially_missing", ", "), empty))
+    lists = {c: F.when(F.col(f"{c}_kpis") != "", F.split(f"{c}_kpis", ", ")).otherwise(empty) for c in COVERAGE_LISTS}
+    # The table has no null names, but the reader takes an empty one for null.
+    name = F.coalesce("company_name", F.lit(""))
+    return df.withColumns({"company_name": name, **lists}).drop(*[f"{c}_kpis" for c in COVERAGE_LISTS])

@@ -91,3 +91,30 @@ def test_files_with_different_headers_are_unioned_by_name(spark):
     rows = {r.adsh: r for r in df.collect()}
     assert rows["a"].tag == "Revenues" and rows["a"].coreg is None and rows["a"].source_quarter == "2023q1"
     assert rows["b"].tag == "Assets" and rows["b"].value == "7" and rows["b"].source_quarter == "2023q2"
+
+
+def test_missing_values_report_from_csv(spark, tmp_path):
+    from helpers import panel_row
+    from quarterlens.operators import coverage as M
+    from quarterlens.rules.concepts import KPIS
+    from quarterlens.sources.sinks import read_coverage_csv, write_coverage_csv
+
+    # Names made up for the test, with everything that CSV treats specially.
+    names = ['A, "B" \\ C\\', "LINE\nBREAK\r\nTWICE", "", '"', " padded ", "#hash"]
+    days = ("2022-12-31", "2023-03-31", "2023-06-30")
+    rows = [
+        {"company_name": n, "report_period": d, "revenue": 1.0, "capex": 2.0 if d == days[0] else None}
+        for n in names
+        for d in days
+    ]
+    path = str(tmp_path / "coverage")
+    coverage = M.coverage_profile(panel_row(spark, rows))
+    write_coverage_csv(coverage, path)
+    back = read_coverage_csv(spark, path)
+    assert sorted(map(str, back.collect())) == sorted(map(str, coverage.collect()))
+    report = M.missing_values_report(back).collect()
+    assert sorted(r["company_name"] for r in report) == sorted(names)
+    for r in report:
+        assert r["partially_missing"] == ["capex: missing in 2/3 filings (66.67%)"]
+        assert r["complete"] == ["revenue"]
+        assert r["always_missing"] == [k for k in KPIS if k not in ("revenue", "capex")]
