@@ -36,11 +36,12 @@ def encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[str,
     """Each word with the ids that it has after a space.
 
     A hundred words go to the library as one text, which is faster than one by
-    one; the tokens' offsets tell them apart.
+    one; the tokens' offsets tell them apart. Texts go one at a time: a task has
+    one core, and the library's results take far more memory than the ids.
     """
-    groups = [words[at : at + 100] for at in range(0, len(words), 100)]
-    texts = [" " + " ".join(group) for group in groups]
-    for group, found in zip(groups, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+    for start in range(0, len(words), 100):
+        group = words[start : start + 100]
+        found = tokenizer.encode(" " + " ".join(group), add_special_tokens=False)
         ids, ends = found.ids, [end for _, end in found.offsets]
         at = border = 0
         for word in group:
