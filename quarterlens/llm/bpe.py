@@ -198,7 +198,9 @@ def ids_column(coder: Encoder, texts: pa.Array) -> pa.ListArray:
 
 
 def text_column(coder: Decoder, ids: pa.ListArray) -> pa.Array:
-    return pa.array([coder.feed(i or (), final=True) for i in ids.to_pylist()], pa.string())
+    flat = ids.flatten().to_numpy(zero_copy_only=False).tolist()  # much faster than lists of Arrow's scalars
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+    return pa.array([coder.feed(flat[a:b], final=True) for a, b in zip([0, *ends], ends, strict=False)], pa.string())
 
 
 def encode_documents(docs: DataFrame, definition: str, decode: bool = False) -> DataFrame:
