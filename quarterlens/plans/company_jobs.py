@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from quarterlens.functions import formatting as fmt
 from quarterlens.operators import company as A
 from quarterlens.plans.panel_jobs import analysable, analysable_unfilled
 from quarterlens.plans.store import run_path
+from quarterlens.sources.sinks import export_history_csv, history_folders
 from quarterlens.sources.tables import read_extra
 
 
@@ -95,14 +96,19 @@ def company_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_company_history_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write each company's history as a headed CSV folder named by its slug; return rows per company."""
-    from quarterlens.sources.sinks import export_history_csv
+    return export_history_csv(company_history(spark, folder), out_dir or new_export(spark, folder))
 
-    if out_dir is None:
-        import uuid
 
-        out_dir = run_path(spark, folder, "exports", f"company_history-{uuid.uuid4().hex[:8]}")
-    return export_history_csv(company_history(spark, folder), out_dir)
+def export_company_history_csv_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The same export, described by what its folders hold when read back.
 
+    Every run writes to a folder of its own, so nothing of an earlier one mixes in.
+    """
+    out_dir = out_dir or new_export(spark, folder)
+    history = company_history(spark, folder)
+    export_history_csv(history, out_dir)
+    return history_folders(spark, out_dir, history.schema)
 
-def export_folder_names(out_dir: str) -> list[str]:
-    return sorted(os.listdir(out_dir)) if os.path.isdir(out_dir) else []
+
+def new_export(spark: SparkSession, folder: str) -> str:
+    return run_path(spark, folder, "exports", f"company_history-{uuid.uuid4().hex}")

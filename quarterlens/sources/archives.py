@@ -1,182 +1,112 @@
 """Quarterly ZIP archives of tab-separated release tables.
 
 An archive such as ``2023q1.zip`` holds ``sub.txt``, ``num.txt``, ``tag.txt``
-and ``pre.txt``. ZIP files cannot be split, so the unit of parallelism is
-one archive per task: archive paths are listed with the ``binaryFile``
-source (contents are not read by the listing), spread one per partition, and
-a ``mapInPandas`` task streams each member through ``zipfile`` in bounded
-blocks of whole lines. Python only decompresses and cuts blocks; splitting
-blocks into lines and lines into fields runs in Spark expressions.
-
-Each archive also yields a status row; an archive that is not a valid ZIP,
-or whose member fails its CRC check, is reported as ``corrupt`` with the
-error and contributes no rows.
+and ``pre.txt``; other members are skipped. A ZIP file can't be split, so each
+archive is one task's work: it decompresses the members and cuts them into
+blocks of whole lines. A block with its header line is a release text file like
+any other (see ``release_text``), which Spark splits into rows and fields.
+
+Each archive also has a status row. One that is no ZIP file, or has a damaged
+member, is ``corrupt`` and contributes no rows.
 """
 
 from __future__ import annotations
 
+import io
 import os
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from urllib.parse import unquote, urlparse
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.rules.contracts import PARTITION_COLUMN, TABLES
-from quarterlens.sources.tables import RAW_SCHEMAS
 
 Q = PARTITION_COLUMN
 
 BLOCK_BYTES = 1 << 20
 
-EXTRACT_SCHEMA = (
-    "kind string, archive string, source_quarter string, table_name string, header string, "
-    "block_index bigint, text string, status string, members bigint, error string"
-)
-
 # Damaged or cut archives, damaged members, encrypted members and unknown compression.
 UNREADABLE = (
     zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, RuntimeError, NotImplementedError
 )
-_QUARTER_IN_NAME = re.compile(r"([0-9]{4}[qQ][0-9])\.zip$")
-
-
-def _open_archive(uri: str):
-    """A seekable binary file for an archive URI: local paths directly, others through pyarrow."""
-    parsed = urlparse(uri)
-    if parsed.scheme in ("file", ""):
-        return open(unquote(parsed.path), "rb")
-    from pyarrow import fs
-
-    filesystem, path = fs.FileSystem.from_uri(uri)
-    return filesystem.open_input_file(path)
-
-
-def _quarter_of(path: str) -> str | None:
-    m = _QUARTER_IN_NAME.search(os.path.basename(path))
-    return m.group(1).lower() if m else None
-
-
-def _blocks(stream, size: int) -> Iterator[str]:
-    """Whole-line text blocks of about ``size`` bytes from a binary stream."""
-    carry = b""
-    while True:
-        chunk = stream.read(size)
-        if not chunk:
-            break
-        data = carry + chunk
-        cut = data.rfind(b"\n")
-        if cut < 0:
-            carry = data
-            continue
-        carry = data[cut + 1:]
-        yield data[: cut + 1].decode("utf-8", errors="replace")
-    if carry:
-        yield carry.decode("utf-8", errors="replace")
-
-
-_COLUMNS = [c.split()[0] for c in EXTRACT_SCHEMA.split(", ")]
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    df = pd.DataFrame(rows, columns=_COLUMNS)
-    for c in _COLUMNS:
-        df[c] = df[c].astype("Int64") if c in ("block_index", "members") else df[c].astype(object)
-    return df
-
-
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for uri in batch["path"]:
-            quarter = _quarter_of(unquote(urlparse(uri).path))
-            rows: list[dict] = []
-            members = 0
-            try:
-                with _open_archive(uri) as handle, zipfile.ZipFile(handle) as zf:
-                    for info in zf.infolist():
-                        table = os.path.splitext(os.path.basename(info.filename))[0].lower()
-                        if table not in TABLES:
-                            continue
-                        members += 1
-                        with zf.open(info) as fh:
-                            header = fh.readline().decode("utf-8", errors="replace").rstrip("\r\n")
-                            for i, text in enumerate(_blocks(fh, BLOCK_BYTES)):
-                                rows.append({"kind": "block", "archive": uri, "source_quarter": quarter,
-                                             "table_name": table, "header": header, "block_index": i,
-                                             "text": text})
-                                if len(rows) >= 16:
-                                    yield _frame(rows)
-                                    rows = []
-                status, error = "ok", None
-            except UNREADABLE as exc:
-                # Blocks already emitted for this archive are dropped downstream,
-                # where tables keep only blocks of archives whose status is ok.
-                rows = []
-                status, error = "corrupt", f"{type(exc).__name__}: {exc}"
-            rows.append({"kind": "status", "archive": uri, "source_quarter": quarter, "status": status,
-                         "members": members, "error": error})
-            yield _frame(rows)
-
-
-def list_archives(spark: SparkSession, raw_dir: str, quarter: str | None = None) -> DataFrame:
-    """Archive paths under ``raw_dir`` (contents are not read)."""
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(raw_dir).select("path", "length")
-    )
-    if quarter is not None:
-        q = quarter.strip().lower()
-        listing = listing.filter(F.lower(F.regexp_extract("path", r"([0-9]{4}[qQ][0-9])\.zip$", 1)) == q)
-    return listing
+QUARTER_IN_NAME = r"(?i)([0-9]{4}q[0-9])\.zip$"
+
+
+def line_blocks(stream: io.BufferedIOBase, size: int = BLOCK_BYTES) -> Iterator[str]:
+    """A headed text as texts of about ``size`` bytes of whole lines, each with the header line."""
+    header = stream.readline().rstrip(b"\r\n") + b"\n"
+    yield header.decode("utf-8", errors="replace")
+    while lines := stream.readlines(size):
+        yield (header + b"".join(lines)).decode("utf-8", errors="replace")
 
 
-def extract_archives(spark: SparkSession, raw_dir: str, staging_dir: str, quarter: str | None = None) -> None:
-    """Decompress every archive (or one quarter's) into a staging table of line blocks and statuses.
+def unpack(content: bytes | None) -> Iterator[dict]:
+    """The blocks of an archive's tables, then its status."""
+    members, error = 0, None
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+            for member in archive.infolist():
+                table = os.path.splitext(os.path.basename(member.filename))[0].lower()
+                if table in TABLES:
+                    members += 1
+                    with archive.open(member) as stream:
+                        for block in line_blocks(stream):
+                            yield {"table_name": table, "content": block}
+    except UNREADABLE as exc:
+        error = f"{type(exc).__name__}: {exc}"
+    yield {"status": "corrupt" if error else "ok", "members": members, "error": error}
 
-    ``staging_dir`` must not exist yet; each extraction stages into its own folder.
 
-    One pass over the archives; the staging table is partitioned by kind and
-    table so that each release table is then read without touching the others.
+def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ZIP files of a folder: ``archive_id`` (the path), ``file_name`` and ``content``."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
+    return found.select(F.col("path").alias("archive_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+
+
+def extract_archives(archives: DataFrame, staging_dir: str, quarter: str | None = None) -> None:
+    """Decompress every archive (``archive_id``, ``file_name``, ``content``), or one quarter's, into a staging table.
+
+    ``staging_dir`` must not exist yet. The table is partitioned by kind
+    (``file`` or ``status``), so that statuses are read without the texts.
     """
-    paths = list_archives(spark, raw_dir, quarter).select("path")
-    n = max(1, paths.count())
-    spread = paths.repartition(n, "path")
-    staged = spread.mapInPandas(_extract, EXTRACT_SCHEMA)
-    staged.write.mode("errorifexists").partitionBy("kind", "table_name").parquet(staging_dir)
+    named = archives.select(
+        "archive_id", "file_name", F.lower(F.nullif(F.regexp_extract("file_name", QUARTER_IN_NAME, 1), F.lit(""))).alias(Q), "content"
+    )
+    if quarter is not None:
+        named = named.where(F.col(Q) == quarter.strip().lower())
+    id_type = named.schema["archive_id"].dataType.simpleString()
+    fields = {"table_name": pa.string(), "content": pa.string(), "status": pa.string(), "members": pa.int64(), "error": pa.string()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                own = {c: batch.column(c).slice(i, 1) for c in ("archive_id", "file_name", Q)}
+                for found in unpack(batch.column("content")[i].as_py()):
+                    kind = "status" if "status" in found else "file"
+                    values = {c: pa.array([found.get(c)], t) for c, t in fields.items()}
+                    yield pa.RecordBatch.from_pydict({"kind": pa.array([kind]), **own, **values})
+
+    schema = (
+        f"kind string, archive_id {id_type}, file_name string, {Q} string, "
+        "table_name string, content string, status string, members bigint, error string"
+    )
+    spread = named.repartition(max(1, archives.count()), "archive_id")
+    spread.mapInArrow(run, schema).write.mode("errorifexists").partitionBy("kind").parquet(staging_dir)
 
 
 def archive_status(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """One row per archive: source_quarter, status (ok or corrupt), members read and the error."""
-    df = spark.read.parquet(staging_dir).filter(F.col("kind") == "status")
-    return df.select("archive", Q, "status", "members", "error")
+    """One row per archive: its quarter, status (ok or corrupt), tables read and the error."""
+    staged = spark.read.parquet(staging_dir).where("kind = 'status'")
+    return staged.select("archive_id", "file_name", Q, "status", "members", "error")
 
 
-def archive_table(spark: SparkSession, staging_dir: str, table: str) -> DataFrame:
-    """One release table from the staged blocks, every field as text; empty fields are NULL."""
-    names = [c.split()[0] for c in RAW_SCHEMAS[table].split(", ") if c.split()[0] != Q]
+def archive_files(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """The release text files of all intact archives."""
     staged = spark.read.parquet(staging_dir)
-    blocks = staged.filter((F.col("kind") == "block") & (F.col("table_name") == table))
-    # One status row per archive: a bounded lookup.
-    good = staged.filter((F.col("kind") == "status") & (F.col("status") == "ok")).select("archive")
-    blocks = blocks.join(F.broadcast(good), "archive", "left_semi")
-    lines = blocks.select(
-        Q, "header", F.explode(F.split(F.col("text"), "\r?\n")).alias("line")
-    ).filter(F.length("line") > 0)
-    cols = F.split(F.col("header"), "\t")
-    vals = F.split(F.col("line"), "\t", -1)
-    record = F.map_from_arrays(cols, F.slice(F.concat(vals, F.array_repeat(F.lit(None).cast("string"), F.size(cols))),
-                                              1, F.size(cols)))
-    rows = lines.select(Q, record.alias("_r"))
-    out = [F.nullif(F.element_at("_r", F.lit(n)), F.lit("")).alias(n) for n in names]
-    return rows.select(*out, Q)
-
-
-def read_quarter_archives(spark: SparkSession, raw_dir: str, staging_dir: str,
-                          quarter: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Release tables (raw text) and the archive status table from every archive, or one quarter's."""
-    extract_archives(spark, raw_dir, staging_dir, quarter)
-    tables = {t: archive_table(spark, staging_dir, t) for t in TABLES}
-    return tables, archive_status(spark, staging_dir)
+    intact = staged.where("kind = 'status' and status = 'ok'").select("archive_id")
+    files = staged.where("kind = 'file'").join(intact, "archive_id", "left_semi")
+    return files.select("archive_id", Q, "table_name", "content")

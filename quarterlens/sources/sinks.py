@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarterlens.rules.concepts import KPIS
 
 
+# Any text comes back as written: quotes are doubled, line breaks and outer spaces stay.
+EXACT_CSV = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def company_slug(name: F.Column) -> F.Column:
     """Company name lower-cased with every space replaced by '_'."""
     return F.regexp_replace(F.lower(name), " ", "_")
@@ -27,13 +37,32 @@ def export_history_csv(history: DataFrame, out_dir: str) -> DataFrame:
         h.repartition("company_slug")
         .sortWithinPartitions("company_slug", "period", "company_name")
         .write.mode("errorifexists")
-        .option("header", "true")
+        .options(**EXACT_CSV, quoteAll="true")
         .partitionBy("company_slug")
         .csv(out_dir)
     )
     return h.groupBy("company_name", "company_slug").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
+def history_folders(spark: SparkSession, out_dir: str, history_schema: T.StructType) -> DataFrame:
+    """What the folders of an export hold, read back from their files.
+
+    Returns ``folder``, ``company_names`` (distinct, by code point), ``rows``,
+    ``first_period`` and ``last_period``.
+    """
+    # With its type given, a slug of digits stays text.
+    schema = T.StructType([*history_schema.fields, T.StructField("company_slug", T.StringType())])
+    rows = spark.read.options(**EXACT_CSV, multiLine="true").schema(schema).csv(out_dir)
+    # The history has no null names, but the reader takes an empty one for null.
+    name, slug = (F.coalesce(c, F.lit("")) for c in ("company_name", "company_slug"))
+    return rows.groupBy(F.concat(F.lit("company_slug="), slug).alias("folder")).agg(
+        F.array_sort(F.collect_set(name)).alias("company_names"),
+        F.count("*").alias("rows"),
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
+    )
+
+
 COVERAGE_SCHEMA = (
     "company_name string, total_filings bigint, "
     + ", ".join(f"{k}_missing_count bigint, {k}_missing_pct double" for k in KPIS)
@@ -41,15 +70,6 @@ COVERAGE_SCHEMA = (
 )
 COVERAGE_LISTS = ("always_missing", "partially_missing")
 
-# Any text comes back as written: quotes are doubled, line breaks and outer spaces stay.
-EXACT_CSV = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
 def write_coverage_csv(coverage: DataFrame, path: str) -> None:
     """Coverage table as headed CSV with the KPI lists joined by ', ' in columns named ``..._kpis``."""
     lists = {f"{c}_kpis": F.array_join(c, ", ") for c in COVERAGE_LISTS}

@@ -9,7 +9,7 @@ from helpers import fact, filing, raw_table
 from quarterlens.operators.clean import clean_table
 from quarterlens.plans import incremental
 from quarterlens.plans.incremental import read_rows
-from quarterlens.sources.archives import archive_status, extract_archives
+from quarterlens.sources.archives import archive_files, archive_status, archives_in_folder, extract_archives
 from quarterlens.sources.tables import ReleaseTables
 
 
@@ -36,9 +36,10 @@ def test_a_damaged_member_leaves_other_archives_alone(spark, tmp_path):
     archive("2021q1.zip", damage=True)
     archive("2021q2.zip", damage=False)
     staging = str(tmp_path / "staging")
-    extract_archives(spark, str(tmp_path), staging)
+    extract_archives(archives_in_folder(spark, str(tmp_path)), staging)
     status = {r["source_quarter"]: r["status"] for r in archive_status(spark, staging).collect()}
     assert status == {"2021q1": "corrupt", "2021q2": "ok"}
+    assert {r["source_quarter"] for r in archive_files(spark, staging).collect()} == {"2021q2"}
 
 
 def test_a_refresh_stopped_before_publishing_is_made_good(spark, tmp_path, monkeypatch):

@@ -118,3 +118,16 @@ def test_missing_values_report_from_csv(spark, tmp_path):
         assert r["partially_missing"] == ["capex: missing in 2/3 filings (66.67%)"]
         assert r["complete"] == ["revenue"]
         assert r["always_missing"] == [k for k in KPIS if k not in ("revenue", "capex")]
+
+
+def test_history_folders_read_back_as_written(spark, tmp_path):
+    # Names made up for the test, with everything that CSV and folder names treat specially.
+    names = ['A, "B" \\ C\\', "LINE\nBREAK", "007", "X/Y=Z", "TWO  SPACES", "two__spaces"]
+    schema = "company_name string, period string, revenue double"
+    history = spark.createDataFrame([(n, p, None) for n in names for p in ("2022-12-31", "2023-03-31")], schema)
+    out = str(tmp_path / "history")
+    sinks.export_history_csv(history, out)
+    found = {r["folder"]: tuple(r)[1:] for r in sinks.history_folders(spark, out, history.schema).collect()}
+    expected = {"company_slug=" + n.lower().replace(" ", "_"): ([n], 2, "2022-12-31", "2023-03-31") for n in names}
+    expected["company_slug=two__spaces"] = (["TWO  SPACES", "two__spaces"], 4, "2022-12-31", "2023-03-31")
+    assert found == expected
