@@ -53,14 +53,7 @@ def industry_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Ten companies with the highest quarter-on-quarter revenue growth, from raw filings and facts."""
-    from quarterlens.operators.consolidate import consolidate
-    from quarterlens.operators.coverage import analysable_companies
-
-    t = tables(spark, folder)
-    # The ranking reads the panel twice (calendar and means); a checkpoint in
-    # the shared folder computes it once and cuts the lineage to the raw tables.
-    panel = consolidate(t.filings, t.facts, t.presentation, t.taxonomy).checkpoint()
-    return R.top_revenue_growth(R.market_metrics(analysable_companies(panel)))
+    return R.top_revenue_growth(market_metrics(spark, folder))
 
 
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:
