@@ -24,8 +24,10 @@ def keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules; null and empty texts don't."""
-    return keep(docs, quality.judge_quality(docs).where("kept"))
+    """Documents that pass the quality rules, without their host's recurring lines; null texts don't pass."""
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    columns = [changed.get(c, F.col("given")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
+    return quality.judge_quality(docs).where("kept").select(columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

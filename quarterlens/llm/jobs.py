@@ -56,8 +56,8 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
-    return quality.judge_quality(read_table(spark, folder, "documents")).drop("row")
+    """Every document without its host's recurring lines, with quality measures and verdict."""
+    return quality.judge_quality(read_table(spark, folder, "documents")).drop("given")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

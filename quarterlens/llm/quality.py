@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlens.llm.common import let, stored, words_of
+from quarterlens.llm.common import WORD, let, stored, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -39,52 +39,32 @@ def words_in_repeats(hashes: Column, length: int = 3) -> Column:
     )
 
 
-def judge_quality(
-    docs: DataFrame,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
-    max_line_docs: int = 50,
-    min_left_percent: int = 50,
-) -> DataFrame:
-    """Measure each text, count its lines across documents, and decide which documents stay.
+def text_key(source: Column, text: Column) -> Column:
+    """A hash of a text and its host: equal for exact copies within the host."""
+    return F.xxhash64(source.isNull(), source, text)
 
-    A document fails the base rules if it has fewer than ``min_words`` words or
-    if more than ``max_repeat_percent`` of them lie in three-word windows that
-    recur in the text. For the others, lines count per host (``source``): a
-    line, trimmed and in lower case, is furniture if more than
-    ``max_line_docs`` distinct documents of the host carry it. Copies of one
-    text must not make its own lines look like furniture. Documents are
-    therefore told apart by the smallest window hash in them, which near copies
-    mostly share, and at least half of the documents with the line must differ
-    in it. A document goes if removing such lines leaves less than
-    ``min_left_percent`` of its words.
-
-    Returns ``row`` (a number per input row), ``doc_id``, ``n_words``,
-    ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``n_furniture_words``, ``base_failed`` and ``kept``, one row per input row.
-    A null text has no words and fails; null hosts are one host; repeated rows
-    are judged alike; other columns are ignored.
-    """
+
+def line_key(source: Column, line: Column) -> Column:
+    """A hash of a line, trimmed and in lower case, and its host."""
+    plain = F.lower(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
+    return F.xxhash64(source.isNull(), source, plain)
+
+
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """What the rules need to know of each text: its measures, the keys of its lines, and its smallest window hash."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    plain = lambda line: F.lower(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
-    measured = (
-        docs.select("doc_id", "source", "text", words_of(F.col("text")).alias("words"), lines.alias("lines"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    return (
+        docs.select("source", "text", words_of(F.col("text")).alias("words"), lines.alias("lines"))
         .select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
+            text_key(F.col("source"), F.col("text")).alias("key"),
+            F.xxhash64(F.col("source").isNull(), "source").alias("host"),
             F.size("words").cast("long").alias("n_words"),
             F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w)).alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             let(F.col("words"), window_hashes).alias("hashes"),
-            F.transform(
-                F.array_distinct(F.transform("lines", plain)),
-                lambda line: F.struct(
-                    F.xxhash64(F.col("source").isNull(), "source", line).alias("line"),
-                    F.size(F.regexp_extract_all(line, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).alias("words"),
-                ),
-            ).alias("lines"),
+            F.transform(F.array_distinct("lines"), lambda line: line_key(F.col("source"), line)).alias("lines"),
         )
         .select(
             "*",
@@ -93,31 +73,74 @@ def judge_quality(
         )
         .drop("hashes")
     )
-    measured = stored(measured)
-    base_failed = (F.col("n_words") < min_words) | (
-        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    )
-    found = measured.where(~base_failed).select("row", "family", F.inline("lines"))
+
+
+def find_furniture(texts: DataFrame, max_line_docs: int) -> DataFrame:
+    """The recurring lines (``furniture``, an array of line keys) of each text that has any, by its ``key``."""
+    found = texts.select("key", "family", F.explode("lines").alias("line"))
     furniture = (
         found.groupBy("line", "family")
         .agg(F.count("*").alias("docs"))
         .groupBy("line")
         .agg(F.sum("docs").alias("docs"), F.count("*").alias("families"))
         .where((F.col("families") > max_line_docs) & (2 * F.col("families") >= F.col("docs")))
-        .select("line")
     )
-    lost = found.join(furniture, "line").groupBy("row").agg(F.sum("words").alias("lost"))
-    furniture_words = F.coalesce("lost", F.lit(0))
-    depleted = 100 * (F.col("n_words") - furniture_words) < min_left_percent * F.col("n_words")
-    return measured.join(lost, "row", "left").select(
-        "row",
-        "doc_id",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        furniture_words.alias("n_furniture_words"),
-        base_failed.alias("base_failed"),
-        (~base_failed & ~depleted).alias("kept"),
+    return found.join(furniture.select("line"), "line").groupBy("key").agg(F.collect_set("line").alias("furniture"))
+
+
+def judge_quality(
+    docs: DataFrame,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    max_line_docs: int = 50,
+    min_left_percent: int = 50,
+) -> DataFrame:
+    """Measure each text, remove lines that recur across documents, and decide which documents stay.
+
+    A document fails the base rules if it has fewer than ``min_words`` words or
+    if more than ``max_repeat_percent`` of them lie in three-word windows that
+    recur in the text. For the others, lines count per host (``source``): a
+    line, trimmed and in lower case, is furniture if more than
+    ``max_line_docs`` distinct documents of the host carry it. Documents are told
+    apart by the smallest window hash in them, and at least half of those with
+    the line must differ in it. A document goes if removing furniture leaves
+    less than ``min_left_percent`` of its words.
+
+    Returns ``doc_id``, ``text`` (without furniture), ``n_words``,
+    ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
+    ``n_furniture_words``, ``base_failed``, ``kept`` and ``given`` (a struct of
+    the other input columns), one row per input row. All measures but the text
+    are of the text as it came. A null text has no words and fails; null hosts
+    are one host; repeated rows are judged alike.
+    """
+    texts = stored(measure_texts(docs))
+    base_failed = (F.col("n_words") < min_words) | (
+        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    )
+    furniture = find_furniture(texts.where(~base_failed), max_line_docs)
+    # Stored, so that Spark can split the join below where one text has very many copies.
+    measured = stored(texts.drop("host", "lines", "family").dropDuplicates(["key"]).join(furniture, "key", "left"))
+    given = F.struct(*[c for c in docs.columns if c != "text"])
+    rows = docs.select(given.alias("given"), "text", text_key(F.col("source"), F.col("text")).alias("key"))
+    recurs = lambda line: F.array_contains("furniture", line_key(F.col("given.source"), line))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~recurs(line)), "\n")
+    untouched = F.col("furniture").isNull()
+    n_left = F.when(untouched, F.col("n_words")).otherwise(F.regexp_count("left", F.lit(WORD)).cast("long"))
+    return (
+        rows.join(measured, "key")
+        .withColumn("left", F.when(untouched, F.col("text")).otherwise(left))
+        .withColumn("n_left", n_left)
+        .select(
+            "given.doc_id",
+            F.col("left").alias("text"),
+            "n_words",
+            "word_chars",
+            "n_symbols",
+            "n_dup_lines",
+            "n_repeat_words",
+            (F.col("n_words") - F.col("n_left")).alias("n_furniture_words"),
+            base_failed.alias("base_failed"),
+            (~base_failed & (100 * F.col("n_left") >= min_left_percent * F.col("n_words"))).alias("kept"),
+            "given",
+        )
     )

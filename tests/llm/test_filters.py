@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from quarterlens.llm import exact_copies, quality, repeated_passages, simhash, suffix_sort, url_reputation
 from quarterlens.llm.components import connected_components
 
@@ -57,6 +58,30 @@ def test_lines_of_a_host_are_furniture_but_copies_are_not(spark):
     assert not any(kept[k] for k in range(20)) and all(kept[100 + k] for k in range(20))
 
 
+def invented_words(k, n):
+    return " ".join(f"w{k}x{j}" for j in range(n))
+
+
+def test_kept_documents_lose_their_menu_line(spark):
+    rows = [(k, f"Home  News\n\n{invented_words(k, 60)}\n home  news ", "host", 99) for k in range(20)]
+    rows.append((20, f"Home  News\n{invented_words(20, 60)}", "elsewhere", 99))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = {r["doc_id"]: r for r in quality.judge_quality(docs, max_line_docs=10).collect()}
+    for k in range(20):
+        assert found[k]["kept"] and found[k]["n_furniture_words"] == 4
+        assert found[k]["text"] == "\n" + invented_words(k, 60)
+    assert found[20]["text"] == rows[20][1]
+
+
+def test_pipeline_passes_on_texts_without_menu_lines(spark):
+    rows = [(f"Home News\n{invented_words(k, 60)}", k, "host", 99) for k in range(60)]
+    docs = spark.createDataFrame(rows, "text string, doc_id long, source string, n_chars int")
+    kept = corpus_pipeline.drop_poor_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = {(r["doc_id"], r["text"], r["n_chars"]) for r in kept.collect()}
+    assert found == {(k, invented_words(k, 60), len(invented_words(k, 60))) for k in range(60)}
+
+
 def test_near_copies_match_all_pairs(docs, rows, no_docs, repeated):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
