@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.llm.common import WORD, let, stored, words_of
+from quarterlens.llm.components import connected_components
 
 SYMBOLS = r"[#*$%&|<>]"
+# Window hashes in a text's sketch, and how many of them look for near copies.
+SKETCH = 32
+PROBES = 8
 
 
 def window_hashes(words: Column, length: int = 3) -> Column:
@@ -50,10 +54,32 @@ def line_key(source: Column, line: Column) -> Column:
     return F.xxhash64(source.isNull(), source, plain)
 
 
+def near_copies(texts: DataFrame, min_shared_percent: int) -> DataFrame:
+    """Link texts (``key``, ``host``, ``sketch``) of a host that share most of their three-word windows.
+
+    A sketch holds the smallest window hashes of a text. Texts that share one of
+    the first ``PROBES`` are compared with the smallest key among them, so pairs
+    never outnumber the probes. The smallest hashes of both sketches together
+    are a random sample of both texts' windows, which tells the shared part.
+    Returns ``node`` and ``root`` for all linked texts but the roots.
+    """
+    probes = texts.select("key", "host", F.explode(F.slice("sketch", 1, PROBES)).alias("probe"))
+    firsts = probes.groupBy("host", "probe").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = probes.join(stored(firsts), ["host", "probe"]).where("key != first").select("key", "first").distinct()
+    others = texts.select(F.col("key").alias("first"), F.col("sketch").alias("other"))
+    sample = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    shared = F.size(F.array_intersect(F.array_intersect("sketch", "other"), sample))
+    close = pairs.join(texts.select("key", "sketch"), "key").join(others, "first")
+    close = close.where(100 * shared >= min_shared_percent * F.size(sample))
+    return connected_components(close.select(F.col("key").alias("a"), F.col("first").alias("b")))
+
+
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """What the rules need to know of each text: its measures, the keys of its lines, and its smallest window hash."""
+    """What the rules need to know of each text: its measures, the keys of its lines, and its sketch."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # The upper half of a hash sorts like the hash and takes half the room.
+    short = F.transform("hashes", lambda h: F.shiftright(h, 32).cast("int"))
     return (
         docs.select("source", "text", words_of(F.col("text")).alias("words"), lines.alias("lines"))
         .select(
@@ -69,21 +95,26 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         .select(
             "*",
             let(F.col("hashes"), words_in_repeats).cast("long").alias("n_repeat_words"),
-            F.array_min("hashes").alias("family"),
+            F.slice(F.sort_array(F.array_distinct(short)), 1, SKETCH).alias("sketch"),
         )
         .drop("hashes")
     )
 
 
-def find_furniture(texts: DataFrame, max_line_docs: int) -> DataFrame:
+def find_furniture(texts: DataFrame, max_line_docs: int, min_shared_percent: int) -> DataFrame:
     """The recurring lines (``furniture``, an array of line keys) of each text that has any, by its ``key``."""
-    found = texts.select("key", "family", F.explode("lines").alias("line"))
+    found = texts.select("key", F.explode("lines").alias("line")).distinct()
+    often = found.groupBy("line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_line_docs)
+    found = stored(found.join(stored(often.select("line")), "line"))
+    carriers = texts.select("key", "host", "sketch").join(found.select("key").distinct(), "key").dropDuplicates(["key"])
+    links = near_copies(stored(carriers), min_shared_percent)
     furniture = (
-        found.groupBy("line", "family")
-        .agg(F.count("*").alias("docs"))
+        found.join(links, F.col("key") == F.col("node"), "left")
+        .select("line", F.coalesce("root", "key").alias("family"))
+        .distinct()
         .groupBy("line")
-        .agg(F.sum("docs").alias("docs"), F.count("*").alias("families"))
-        .where((F.col("families") > max_line_docs) & (2 * F.col("families") >= F.col("docs")))
+        .agg(F.count("*").alias("families"))
+        .where(F.col("families") > max_line_docs)
     )
     return found.join(furniture.select("line"), "line").groupBy("key").agg(F.collect_set("line").alias("furniture"))
 
@@ -94,6 +125,7 @@ def judge_quality(
     max_repeat_percent: int = 50,
     max_line_docs: int = 50,
     min_left_percent: int = 50,
+    min_shared_percent: int = 60,
 ) -> DataFrame:
     """Measure each text, remove lines that recur across documents, and decide which documents stay.
 
@@ -101,9 +133,10 @@ def judge_quality(
     if more than ``max_repeat_percent`` of them lie in three-word windows that
     recur in the text. For the others, lines count per host (``source``): a
     line, trimmed and in lower case, is furniture if more than
-    ``max_line_docs`` distinct documents of the host carry it. Documents are told
-    apart by the smallest window hash in them, and at least half of those with
-    the line must differ in it. A document goes if removing furniture leaves
+    ``max_line_docs`` different texts of the host carry it. Copies of one text
+    must not make its own lines look like furniture, so exact copies count once,
+    and so do texts linked by steps that share at least ``min_shared_percent``
+    of their three-word windows. A document goes if removing furniture leaves
     less than ``min_left_percent`` of its words.
 
     Returns ``doc_id``, ``text`` (without furniture), ``n_words``,
@@ -117,9 +150,9 @@ def judge_quality(
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
-    furniture = find_furniture(texts.where(~base_failed), max_line_docs)
+    furniture = find_furniture(texts.where(~base_failed), max_line_docs, min_shared_percent)
     # Stored, so that Spark can split the join below where one text has very many copies.
-    measured = stored(texts.drop("host", "lines", "family").dropDuplicates(["key"]).join(furniture, "key", "left"))
+    measured = stored(texts.drop("host", "lines", "sketch").dropDuplicates(["key"]).join(furniture, "key", "left"))
     given = F.struct(*[c for c in docs.columns if c != "text"])
     rows = docs.select(given.alias("given"), "text", text_key(F.col("source"), F.col("text")).alias("key"))
     recurs = lambda line: F.array_contains("furniture", line_key(F.col("given.source"), line))

@@ -82,6 +82,16 @@ def test_pipeline_passes_on_texts_without_menu_lines(spark):
     assert found == {(k, invented_words(k, 60), len(invented_words(k, 60))) for k in range(60)}
 
 
+def test_copies_do_not_hide_a_recurring_line(spark):
+    footer = "all rights reserved by the owner"
+    edited = lambda k, c: invented_words(k, 60) + f" copy{c}" * (c > 2)
+    rows = [(10 * k + c, f"{edited(k, c)}\n{footer}", "host") for k in range(12) for c in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for limit, words in ((11, 6), (12, 0)):
+        found = quality.judge_quality(docs, max_line_docs=limit).collect()
+        assert len(found) == 72 and {r["n_furniture_words"] for r in found} == {words}
+
+
 def test_near_copies_match_all_pairs(docs, rows, no_docs, repeated):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
