@@ -131,7 +131,7 @@ def judge_quality(
 
     A document fails the base rules if it has fewer than ``min_words`` words or
     if more than ``max_repeat_percent`` of them lie in three-word windows that
-    recur in the text. For the others, lines count per host (``source``): a
+    recur in the text. Lines count per host (``source``), over all documents: a
     line, trimmed and in lower case, is furniture if more than
     ``max_line_docs`` different texts of the host carry it. Copies of one text
     must not make its own lines look like furniture, so exact copies count once,
@@ -147,10 +147,7 @@ def judge_quality(
     are one host; repeated rows are judged alike.
     """
     texts = stored(measure_texts(docs))
-    base_failed = (F.col("n_words") < min_words) | (
-        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    )
-    furniture = find_furniture(texts.where(~base_failed), max_line_docs, min_shared_percent)
+    furniture = find_furniture(texts, max_line_docs, min_shared_percent)
     # Stored, so that Spark can split the join below where one text has very many copies.
     measured = stored(texts.drop("host", "lines", "sketch").dropDuplicates(["key"]).join(furniture, "key", "left"))
     given = F.struct(*[c for c in docs.columns if c != "text"])
@@ -159,6 +156,9 @@ def judge_quality(
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~recurs(line)), "\n")
     untouched = F.col("furniture").isNull()
     n_left = F.when(untouched, F.col("n_words")).otherwise(F.regexp_count("left", F.lit(WORD)).cast("long"))
+    base_failed = (F.col("n_words") < min_words) | (
+        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
+    )
     return (
         rows.join(measured, "key")
         .withColumn("left", F.when(untouched, F.col("text")).otherwise(left))

@@ -92,6 +92,14 @@ def test_copies_do_not_hide_a_recurring_line(spark):
         assert len(found) == 72 and {r["n_furniture_words"] for r in found} == {words}
 
 
+def test_lines_of_short_documents_count(spark):
+    notice = "please log in to read this page"
+    rows = [(k, f"{notice}\n{invented_words(k, 60 if k < 5 else 9)}", "host") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = quality.judge_quality(docs, max_line_docs=10).collect()
+    assert all(r["n_furniture_words"] == 7 and r["kept"] == (r["doc_id"] < 5) for r in found)
+
+
 def test_near_copies_match_all_pairs(docs, rows, no_docs, repeated):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
