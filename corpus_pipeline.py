@@ -1,10 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes (spark, docs, folder), works on all rows of ``docs`` and, but
-for the last, returns rows with the same columns. Rows that share a ``doc_id``
-are versions of one document, which stay or go together; of rows that repeat in
-id and text, the deduplicating stages leave one. Documents without an id count as
-one document. A stage given no rows returns none.
+for the last, returns rows with the same columns. The quality rules judge each row
+by itself. To the deduplicating stages, rows that share a ``doc_id`` are versions
+of one document, which stay or go together; of rows that repeat in id and text,
+they leave one. Documents without an id count as one document there. A stage given no rows returns none.
 """
 
 from __future__ import annotations
