@@ -10,6 +10,13 @@ import duckdb
 TABLES = ("sub", "num", "tag", "pre", "load_log", "peer_requests")
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

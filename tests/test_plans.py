@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_root
+from helpers import data_root
 from quarterlens.plans import market_jobs, panel_jobs
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from helpers import assert_same, duck
+from helpers import assert_same, data_root, duck
 from quarterlens.plans import company_jobs, market_jobs, model_jobs, panel_jobs, quality_jobs
 from quarterlens.plans.oracle import reference_sql
 from test_reported import JOBS as REPORTED_JOBS
@@ -33,8 +33,6 @@ def test_every_sql_has_a_job():
 def test_matches_reference_sql(spark, name, folder_name):
     import os
 
-    from conftest import data_root
-
     folder = os.path.join(data_root(), folder_name)
     sql = reference_sql()[name]
     assert_same(JOBS[name](spark, folder), duck(folder), sql)
@@ -58,8 +56,6 @@ JOBS.update(MORE_JOBS)
 def test_company_queries_match_reference_sql(spark, name, folder_name):
     import os
 
-    from conftest import data_root
-
     folder = os.path.join(data_root(), folder_name)
     assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
 
@@ -82,8 +78,6 @@ JOBS.update(MARKET_AND_CHECK_JOBS)
 def test_market_and_check_queries_match_reference_sql(spark, name, folder_name):
     import os
 
-    from conftest import data_root
-
     folder = os.path.join(data_root(), folder_name)
     assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
 
@@ -102,8 +96,6 @@ JOBS.update(PAGE_JOBS)
 def test_page_queries_match_reference_sql(spark, name, folder_name):
     import os
 
-    from conftest import data_root
-
     folder = os.path.join(data_root(), folder_name)
     assert_same(JOBS[name](spark, folder), duck(folder), reference_sql()[name])
 
@@ -115,7 +107,5 @@ JOBS["invalid_date_count"] = quality_jobs.invalid_date_count
 def test_invalid_dates_match_reference_sql(spark, folder_name):
     import os
 
-    from conftest import data_root
-
     folder = os.path.join(data_root(), folder_name)
     assert_same(quality_jobs.invalid_date_count(spark, folder), duck(folder), reference_sql()["invalid_date_count"])

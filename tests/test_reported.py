@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 from helpers import assert_same, duck, fact, filing, raw_table
 from quarterlens.operators import reported
 from quarterlens.operators.clean import clean_table

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_root
+from helpers import data_root
 from quarterlens.operators import quality as V
 from quarterlens.plans import quality_jobs
 
