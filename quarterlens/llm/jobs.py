@@ -13,6 +13,7 @@ from quarterlens.llm import (
     exact_copies,
     language_model,
     mixing,
+    nearest_vectors,
     quality,
     repeated_passages,
     sharding,
@@ -112,3 +113,9 @@ def remove_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without its passages of 200 bytes that occur elsewhere."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"), length=200)
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    queries = F.col("vec_id") % 20 == 0
+    return nearest_vectors.find_nearest(read_table(spark, folder, "embeddings"), queries, keep=20)
