@@ -9,7 +9,6 @@ plus a small metadata table of feature and class names.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from quarterlens.functions.columns import div, one_if_missing
 from quarterlens.operators.company import latest_rows
 from quarterlens.operators.coverage import zero_fill
+from quarterlens.sources.files import create_text, exists, read_text
 
 FEATURES = [
     "debt_to_assets",
@@ -183,46 +183,39 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def train_distress_model(split: DataFrame, model_path: str) -> DataFrame:
-    """Fit the forest on the training split, store it, and return feature importances.
+def fit_distress_model(split: DataFrame) -> PipelineModel:
+    """Fit the forest on the training rows of ``split`` (features, risk_label and split columns).
 
-    ``split`` carries the features, risk_label and split columns. The training
-    rows are checkpointed first so that the forest's repeated passes read a
+    The training rows are checkpointed first so that the forest's repeated passes read a
     materialised table instead of recomputing the consolidation lineage.
     """
-    spark = split.sparkSession
     balance = class_balance(split).select("risk_label", "weight")
     train = (
         split.filter(F.col("split") == "train")
         .join(F.broadcast(balance), "risk_label")
         .select(*FEATURES, F.col("risk_label").cast("double").alias("label"), "weight")
     )
-    train = train.checkpoint()
-    model = _pipeline().fit(train)
-    save_model(spark, model, model_path)
-    importances = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(f, i, float(v)) for i, (f, v) in enumerate(zip(FEATURES, importances))]
-    return spark.createDataFrame(rows, "feature string, position bigint, importance double")
+    return _pipeline().fit(train.checkpoint())
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store the pipeline and its metadata under a new folder ``path`` (never over an existing one)."""
-    model.write().save(os.path.join(path, "pipeline"))
+    model.write().save(f"{path}/pipeline")
     meta = json.dumps({"feature_names": FEATURES, "class_names": CLASS_NAMES})
-    spark.createDataFrame([(meta,)], "metadata string").coalesce(1).write.mode("errorifexists").text(
-        os.path.join(path, "metadata")
-    )
+    create_text(spark, f"{path}/metadata.json", meta)
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str], list[str]] | None:
     """The stored model with its feature and class names, or None when nothing is stored."""
-    pipe = os.path.join(path, "pipeline")
-    meta_path = os.path.join(path, "metadata")
-    if not (os.path.exists(pipe) and os.path.exists(meta_path)):
+    if not exists(spark, f"{path}/metadata.json"):
         return None
-    model = PipelineModel.load(pipe)
-    meta = json.loads(spark.read.text(meta_path).first()[0])
-    return model, meta["feature_names"], meta["class_names"]
+    meta = json.loads(read_text(spark, f"{path}/metadata.json"))
+    return PipelineModel.load(f"{path}/pipeline"), meta["feature_names"], meta["class_names"]
+
+
+def changed_predictions(before: DataFrame, after: DataFrame) -> int:
+    """Rows (with repeats) of two sets of scores that aren't in both."""
+    return before.exceptAll(after).count() + after.exceptAll(before).count()
 
 
 def model_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.functions import formatting as fmt
 from quarterlens.operators import company as A
 from quarterlens.plans.panel_jobs import analysable, analysable_unfilled
-from quarterlens.plans.store import run_path
+from quarterlens.plans.store import store_of
 from quarterlens.sources.sinks import export_history_csv, history_folders
 from quarterlens.sources.tables import read_extra
 
@@ -111,4 +109,5 @@ def export_company_history_csv_files(spark: SparkSession, folder: str, out_dir:
 
 
 def new_export(spark: SparkSession, folder: str) -> str:
-    return run_path(spark, folder, "exports", f"company_history-{uuid.uuid4().hex}")
+    store = store_of(spark, folder)
+    return f"{store.root}/{store.new_folder('exports/company_history')}"

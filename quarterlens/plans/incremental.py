@@ -1,135 +1,101 @@
-"""Incremental panel maintenance: fold one release quarter into a stored panel.
-
-State kept in the store of an input folder:
-
-* ``filing_rows``: per-filing KPI rows, partitioned by source_quarter. A
-  quarter's rows depend only on that quarter's filings, facts and labels,
-  so a quarter can be recomputed alone and its partition overwritten.
-* ``panel/v=<n>``: versions of the deduplicated panel, with a ``CURRENT``
-  file naming the live one. A new version is written beside the old one
-  and the pointer moves only after the write finished, so a reader never
-  sees a half-written panel and a failed refresh leaves the old one live.
-
-A refresh re-ranks only the company-periods the quarter touches from all stored
-per-filing rows: those of its new rows, and those whose live panel row came from
-it. Every other panel row is carried over unchanged. The live panel thus tells
-which rows may be stale, so a refresh that stopped at any point is made good by
-the next one of the same quarter.
+"""The stored KPI panel, rebuilt as a whole or kept up to date quarter by quarter.
+
+Two tables of a store belong together:
+
+* ``filing_rows``: per-filing KPI rows in parts by release quarter. A quarter's
+  rows depend only on that quarter's filings, facts and labels.
+* ``kpi_panel``: the deduplicated panel in parts by the calendar quarter of the
+  report period. A release mostly holds filings for one or two of them.
+
+A refresh replaces the part of its release quarter, ranks the filings of the
+report quarters that the release touches, or touched before, and replaces those
+parts of the panel. Both go live in one commit, so a refresh that stops on the
+way changes nothing, and one that is repeated changes nothing twice.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.operators import consolidate as K
-from quarterlens.plans.store import current_path, publish, run_path
-from quarterlens.rules.contracts import PARTITION_COLUMN
-from quarterlens.sources.tables import ReleaseTables
+from quarterlens.operators.clean import clean_table
+from quarterlens.plans.store import Store, code_fingerprint, input_signature, store_of
+from quarterlens.rules.contracts import PARTITION_COLUMN, TABLES
+from quarterlens.sources.tables import ReleaseTables, read_raw_tables
 
 Q = PARTITION_COLUMN
-KEY = ["company_name", "report_period"]
-
-
-def _only_quarters(t: ReleaseTables, quarters: list[str], keep: bool = True) -> ReleaseTables:
-    def sel(df: DataFrame) -> DataFrame:
-        cond = F.col(Q).isin(*quarters)
-        return df.filter(cond if keep else ~cond)
-
-    return ReleaseTables(sel(t.filings), sel(t.facts), sel(t.taxonomy), sel(t.presentation))
+PERIOD = "report_quarter"
 
 
-def quarter_filing_rows(t: ReleaseTables) -> DataFrame:
-    return K.filing_kpi_rows(t.filings, t.facts, t.presentation, t.taxonomy)
+def with_period(rows: DataFrame) -> DataFrame:
+    """Adds the calendar quarter of the report period, such as ``2023q1``."""
+    quarter = F.concat(F.year("report_period"), F.lit("q"), F.quarter("report_period"))
+    return rows.withColumn(PERIOD, F.coalesce(quarter, F.lit("none")))
 
 
-def read_panel(spark: SparkSession, root: str) -> DataFrame | None:
-    path = current_path(root)
-    return None if path is None else spark.read.parquet(path)
+def in_quarters(tables: ReleaseTables, quarters: Iterable[str]) -> ReleaseTables:
+    """The rows of some release quarters."""
+    chosen = F.lower(F.trim(Q)).isin(list(quarters))
+    return ReleaseTables(*[t.where(chosen) for t in (tables.filings, tables.facts, tables.taxonomy, tables.presentation)])
 
 
-def read_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Stored per-filing rows; none if the table was never written. Any other failure to read is raised."""
-    try:
-        return spark.read.schema(like.schema).parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], like.schema)
+def filing_rows(store: Store, tables: ReleaseTables, quarters: list[str] | None = None) -> dict[str, dict]:
+    """Write the per-filing rows of ``tables``, which replace those of ``quarters`` or all."""
+    rows = K.filing_kpi_rows(tables.filings, tables.facts, tables.presentation, tables.taxonomy)
+    return store.write_parts("filing_rows", rows.hint("rebalance", Q), Q, quarters, code_fingerprint())
 
 
-def write_filing_rows(rows: DataFrame, path: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(Q)
-        .parquet(path)
-    )
+def ranked_panel(store: Store, rows: DataFrame, periods: list[str] | None = None) -> dict[str, dict]:
+    """Write the panel rows that per-filing rows give, which replace those of ``periods`` or all."""
+    panel = with_period(K.dedupe_filings(rows)).hint("rebalance", PERIOD)
+    return store.write_parts("kpi_panel", panel, PERIOD, periods, code_fingerprint())
 
 
-def apply_quarter(spark: SparkSession, t: ReleaseTables, quarter: str, state_dir: str) -> DataFrame:
-    """Recompute one quarter's per-filing rows and re-rank the company-periods it touches."""
-    return apply_quarters(spark, t, [quarter], state_dir)
+def rebuild_panel(store: Store, tables: ReleaseTables, key: str = "") -> list[dict]:
+    """Write per-filing rows, panel and the summary of both; returns the changes to commit.
 
-
-def apply_quarters(spark: SparkSession, t: ReleaseTables, quarters: list[str], state_dir: str) -> DataFrame:
-    """Recompute the given quarters' per-filing rows and re-rank the company-periods they touch."""
-    rows_path = os.path.join(state_dir, "filing_rows")
-    panel_root = os.path.join(state_dir, "panel")
-
-    new_rows = quarter_filing_rows(_only_quarters(t, quarters)).checkpoint()
-    old = read_panel(spark, panel_root)
-    touched = new_rows.select(*KEY)
-    if old is not None:
-        touched = touched.unionByName(old.filter(F.col(Q).isin(*quarters)).select(*KEY))
-    touched = touched.distinct()
-    write_filing_rows(new_rows, rows_path)
-
-    stored = read_rows(spark, rows_path, new_rows).select(*K.PANEL_COLUMNS)
-    candidates = stored.join(
-        touched,
-        [stored["company_name"].eqNullSafe(touched["company_name"]),
-         stored["report_period"].eqNullSafe(touched["report_period"])],
-        "left_semi",
-    )
-    reranked = K.dedupe_filings(candidates)
-    if old is None:
-        panel = reranked
-    else:
-        keep = old.join(
-            touched,
-            [old["company_name"].eqNullSafe(touched["company_name"]),
-             old["report_period"].eqNullSafe(touched["report_period"])],
-            "left_anti",
-        )
-        panel = keep.select(*K.PANEL_COLUMNS).unionByName(reranked.select(*K.PANEL_COLUMNS))
-    return spark.read.parquet(publish(panel, panel_root)).select(*K.PANEL_COLUMNS)
-
-
-def initial_state(spark: SparkSession, t: ReleaseTables, exclude: list[str], state_dir: str) -> None:
-    """Per-filing rows and panel of every quarter except ``exclude``, as a starting state."""
-    rows_path = os.path.join(state_dir, "filing_rows")
-    rows = quarter_filing_rows(_only_quarters(t, exclude, keep=False))
-    write_filing_rows(rows, rows_path)
-    stored = read_rows(spark, rows_path, rows).select(*K.PANEL_COLUMNS)
-    publish(K.dedupe_filings(stored), os.path.join(state_dir, "panel"))
+    ``key`` says which input the panel stands for.
+    """
+    rows = filing_rows(store, tables)
+    panel = ranked_panel(store, store.open(rows))
+    summary = store.write("consolidation_summary", K.consolidation_summary(store.open(rows), store.open(panel)))
+    return [rows, panel, summary, {"panel_input": {"key": key}}]
+
+
+def apply_quarters(store: Store, tables: ReleaseTables, quarters: list[str], *also: dict[str, dict]) -> DataFrame:
+    """Fold the rows of some release quarters into the stored panel; ``also`` goes live with it. Returns the panel."""
+    rows = filing_rows(store, in_quarters(tables, quarters), quarters)
+    new = with_period(store.open(rows))
+    others = set(store.live().get("filing_rows", {}).get("parts", {})) - set(quarters)
+    stored = store.read("filing_rows", code_fingerprint(), others)
+    before = store.read("kpi_panel", code_fingerprint())
+    touched = new.select(PERIOD)
+    if before is not None:
+        touched = touched.union(before.where(F.col(Q).isin(quarters)).select(PERIOD))
+    periods = sorted(r[0] for r in touched.distinct().collect())  # bounded by the calendar
+    candidates = new if stored is None else new.union(with_period(stored))
+    panel = ranked_panel(store, candidates.where(F.col(PERIOD).isin(periods)).drop(PERIOD), periods)
+    store.commit(rows, panel, *also)
+    return store.read("kpi_panel").select(*K.PANEL_COLUMNS)
 
 
 def refresh_panel(spark: SparkSession, folder: str, quarter: str | None = None) -> DataFrame:
     """Fold ``quarter`` (default: the newest release quarter) into the folder's stored panel.
 
-    With no stored state yet, the state is first built from every other quarter.
+    Only that quarter's raw rows are cleaned and consolidated. Without a stored
+    panel, one of all other quarters is built first.
     """
-    from quarterlens.plans.panel_jobs import tables
-
-    t = tables(spark, folder)
-    if quarter is None:
-        quarter = t.filings.agg(F.max(Q)).first()[0]
-    quarter = quarter.strip().lower()
-    state_dir = run_path(spark, folder, "incremental")
-    if current_path(os.path.join(state_dir, "panel")) is None:
-        initial_state(spark, t, [quarter], state_dir)
-    return apply_quarter(spark, t, quarter, state_dir)
+    store = store_of(spark, folder)
+    raw = read_raw_tables(spark, folder)
+    quarters = {r[0] for r in raw["sub"].select(F.lower(F.trim(Q))).distinct().collect() if r[0]}
+    quarter = (quarter or max(quarters)).strip().lower()
+    clean = {name: clean_table(raw[name], name) for name in TABLES}
+    tables = ReleaseTables(clean["sub"], clean["num"], clean["tag"], clean["pre"])
+    if store.read("filing_rows", code_fingerprint()) is None:
+        store.commit(*rebuild_panel(store, in_quarters(tables, quarters - {quarter})))
+    known = set(store.live()["filing_rows"]["parts"]) | {quarter}
+    current = {"panel_input": {"key": input_signature(spark, folder) if quarters <= known else ""}}
+    return apply_quarters(store, tables, [quarter], current)

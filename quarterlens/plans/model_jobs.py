@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.operators import distress as L
 from quarterlens.plans.panel_jobs import analysable, panel
-from quarterlens.plans.store import input_signature, store_path
+from quarterlens.plans.store import Store, input_signature, store_of
+
+REFERENCE_ROWS = 100
 
 
 def distress_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,47 +38,43 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return L.class_balance(split_rows(spark, folder))
 
 
-def model_root(spark: SparkSession, folder: str) -> str:
-    return store_path(spark, folder, "distress_model")
+def distress_model(spark: SparkSession, store: Store, split: DataFrame, key: str) -> tuple[PipelineModel, list[dict]]:
+    """Train and store a model with its record; returns it as read back, and the changes to commit.
 
-
-def _live_model(root: str) -> tuple[str, str] | None:
-    """(path, input signature) of the live model version, or None."""
-    try:
-        with open(os.path.join(root, "CURRENT")) as fh:
-            version, _, signature = fh.read().partition("\n")
-        return os.path.join(root, f"v={int(version)}"), signature
-    except (OSError, ValueError):
-        return None
+    The record holds the evaluation on the test rows, and the scores of the first
+    ``REFERENCE_ROWS`` of them as the model gave them before it was stored. A
+    model that scores these differently once it is read back is an error.
+    """
+    model = L.fit_distress_model(split)
+    folder = store.new_folder("distress_model")
+    L.save_model(spark, model, f"{store.root}/{folder}")
+    some = split.where("split = 'test'").orderBy("company_name", "report_period").limit(REFERENCE_ROWS)
+    reference = store.write("distress_model_reference", L.score_distress(some, model), key)
+    loaded = L.load_model(spark, f"{store.root}/{folder}")[0]
+    changed = L.changed_predictions(store.open(reference), L.score_distress(some, loaded))
+    if changed:
+        raise RuntimeError(f"the stored distress model scores {changed} reference rows differently")
+    evaluation = store.write("distress_model_evaluation", L.evaluate_distress_model(split, loaded), key)
+    return loaded, [{"distress_model": {"path": folder, "key": key}}, reference, evaluation]
 
 
 def train_distress_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the training split, store the model with its names, return importances.
+    """Train on the training split, store the model with its record, return importances.
 
-    Each training stores a new model version and then makes it the live one.
+    The new model goes live together with its evaluation and reference scores.
     """
-    root = model_root(spark, folder)
-    os.makedirs(root, exist_ok=True)
-    version = 1 + max([int(d[2:]) for d in os.listdir(root) if d.startswith("v=")] or [0])
-    path = os.path.join(root, f"v={version}")
-    importances = L.train_distress_model(split_rows(spark, folder), path)
-    tmp = os.path.join(root, f"CURRENT.{version}.tmp")
-    with open(tmp, "w") as fh:
-        fh.write(f"{version}\n{input_signature(folder)}")
-    os.replace(tmp, os.path.join(root, "CURRENT"))
-    return importances
-
-
-def stored_model(spark: SparkSession, folder: str, train_if_missing: bool = True):
+    store = store_of(spark, folder)
+    model, changes = distress_model(spark, store, split_rows(spark, folder), input_signature(spark, folder))
+    store.commit(*changes)
+    return L.model_importances(spark, model)
+
+
+def stored_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The live model for this folder; trained first when absent or built from older inputs."""
-    live = _live_model(model_root(spark, folder))
-    if (live is None or live[1] != input_signature(folder)) and train_if_missing:
+    store = store_of(spark, folder)
+    if store.live().get("distress_model", {}).get("key") != input_signature(spark, folder):
         train_distress_model(spark, folder)
-        live = _live_model(model_root(spark, folder))
-    if live is None:
-        return None
-    loaded = L.load_model(spark, live[0])
-    return None if loaded is None else loaded[0]
+    return L.load_model(spark, f"{store.root}/{store.live()['distress_model']['path']}")[0]
 
 
 def evaluate_distress_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.operators import consolidate as K
 from quarterlens.operators import coverage as M
-from quarterlens.plans.store import input_signature, publish, run_path, store_path, stored_or_build
-from quarterlens.rules.contracts import PARTITION_COLUMN
+from quarterlens.operators.clean import clean_table
+from quarterlens.plans.incremental import rebuild_panel, refresh_panel
+from quarterlens.plans.store import input_signature, store_of
+from quarterlens.rules.contracts import PARTITION_COLUMN, TABLES
 from quarterlens.sources.sinks import read_coverage_csv, write_coverage_csv
-from quarterlens.sources.tables import ReleaseTables
+from quarterlens.sources.tables import ReleaseTables, read_raw_tables
 
 Q = PARTITION_COLUMN
 
@@ -24,22 +24,13 @@ def tables(spark: SparkSession, folder: str) -> ReleaseTables:
     typed Parquet afterwards is the load-then-analyse split of a quarterly
     pipeline. The partitioning lets a job about one quarter read only it.
     """
-    from quarterlens.operators.clean import clean_table
-    from quarterlens.sources.tables import read_raw_tables
-
-    signature = input_signature(folder)
-    raw = None
-    out = {}
-    for name in ("sub", "num", "tag", "pre"):
-        path = store_path(spark, folder, "clean", name)
-
-        def build(name=name):
-            nonlocal raw
-            raw = raw or read_raw_tables(spark, folder)
-            return clean_table(raw[name], name)
-
-        out[name] = stored_or_build(spark, path, signature, build, partition_by=[Q])
-    return ReleaseTables(filings=out["sub"], facts=out["num"], taxonomy=out["tag"], presentation=out["pre"])
+    store, signature = store_of(spark, folder), input_signature(spark, folder)
+    raw = read_raw_tables(spark, folder)
+    clean = {
+        name: store.get_or_build(f"clean/{name}", signature, lambda name=name: clean_table(raw[name], name), [Q])
+        for name in TABLES
+    }
+    return ReleaseTables(clean["sub"], clean["num"], clean["tag"], clean["pre"])
 
 
 def parent_current_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,34 +79,27 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel(spark: SparkSession, folder: str) -> DataFrame:
     """The stored KPI panel of a folder, rebuilt when its input tables changed."""
-    path = store_path(spark, folder, "kpi_panel")
-    return stored_or_build(spark, path, input_signature(folder), lambda: build_panel(spark, folder)).select(
-        *K.PANEL_COLUMNS
-    )
+    store = store_of(spark, folder)
+    if store.live().get("panel_input", {}).get("key") != input_signature(spark, folder):
+        return consolidate_kpi_panel(spark, folder)
+    return store.read("kpi_panel").select(*K.PANEL_COLUMNS)
 
 
 def consolidate_kpi_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the panel and write it, replacing the previous one."""
-    root = store_path(spark, folder, "kpi_panel")
-    path = publish(build_panel(spark, folder), root, input_signature(folder))
-    return spark.read.parquet(path).select(*K.PANEL_COLUMNS)
+    """Build the panel and write it with its summary, replacing the previous ones."""
+    store = store_of(spark, folder)
+    store.commit(*rebuild_panel(store, tables(spark, folder), input_signature(spark, folder)))
+    return store.read("kpi_panel").select(*K.PANEL_COLUMNS)
 
 
 def consolidation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return K.consolidation_summary(filing_kpi_rows(spark, folder), panel(spark, folder))
+    """Filing rows before and after deduplication, and companies, as stored with the panel."""
+    panel(spark, folder)
+    return store_of(spark, folder).read("consolidation_summary")
 
 
 def refresh_panel_with_new_quarter(spark: SparkSession, folder: str, quarter: str | None = None) -> DataFrame:
-    """Update a stored per-filing table with one quarter and re-rank only the affected company-periods.
-
-    The stored per-filing rows live partitioned by source_quarter; the new
-    quarter's partition is overwritten (dynamic partition overwrite), so a
-    reload of the same quarter is idempotent. Panel rows of company-periods
-    the quarter touches are re-ranked from all stored per-filing rows; other
-    panel rows are carried over unchanged.
-    """
-    from quarterlens.plans.incremental import refresh_panel
-
+    """Fold one more release quarter into the stored panel, which then equals a full rebuild (see ``incremental``)."""
     return refresh_panel(spark, folder, quarter)
 
 
@@ -133,13 +117,13 @@ def analysable_companies(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored coverage table of a folder (written for bucket and search queries)."""
-    path = store_path(spark, folder, "coverage")
-    return stored_or_build(spark, path, input_signature(folder), lambda: M.coverage_profile(panel(spark, folder)))
+    found = store_of(spark, folder).read("coverage", input_signature(spark, folder))
+    return coverage_profile(spark, folder) if found is None else found
 
 
 def coverage_profile(spark: SparkSession, folder: str) -> DataFrame:
-    root = store_path(spark, folder, "coverage")
-    return spark.read.parquet(publish(M.coverage_profile(panel(spark, folder)), root, input_signature(folder)))
+    profile = M.coverage_profile(panel(spark, folder))
+    return store_of(spark, folder).publish("coverage", profile, input_signature(spark, folder))
 
 
 def coverage_buckets(spark: SparkSession, folder: str, bucket: str | None = None) -> DataFrame:
@@ -164,7 +148,8 @@ def kpi_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_values_report(spark: SparkSession, folder: str, csv_dir: str | None = None) -> DataFrame:
     """Write the coverage table as CSV (``csv_dir`` must not exist yet) and report missing KPIs from that file alone."""
-    csv_dir = csv_dir or run_path(spark, folder, "exports", f"coverage-{uuid.uuid4().hex}")
+    store = store_of(spark, folder)
+    csv_dir = csv_dir or f"{store.root}/{store.new_folder('exports/coverage')}"
     write_coverage_csv(coverage_table(spark, folder), csv_dir)
     return M.missing_values_report(read_coverage_csv(spark, csv_dir))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import clean as C
 from quarterlens.operators import quality as V
-from quarterlens.plans.store import publish, store_path
+from quarterlens.plans.store import store_of
 from quarterlens.rules.contracts import TABLES
 from quarterlens.sources.tables import read_raw_tables
 
@@ -91,7 +91,7 @@ def narrow_numeric_types(spark: SparkSession, folder: str) -> DataFrame:
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """All checks before and after cleaning, kept as a stored table."""
     raw = raw_tables(spark, folder)
-    return spark.read.parquet(publish(V.validation_report(raw), store_path(spark, folder, "validation_report")))
+    return store_of(spark, folder).publish("validation_report", V.validation_report(raw))
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,5 +110,4 @@ def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
 def quarter_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Integrity status per quarter, written next to the clean tables."""
     t = clean_tables(spark, folder)
-    root = store_path(spark, folder, "quarter_integrity")
-    return spark.read.parquet(publish(V.quarter_integrity(t["sub"], t["num"], t["pre"]), root))
+    return store_of(spark, folder).publish("quarter_integrity", V.quarter_integrity(t["sub"], t["num"], t["pre"]))

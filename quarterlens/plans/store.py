@@ -1,47 +1,136 @@
-"""Stored tables under the shared work folder.
+"""Stored tables, of which one commit makes any number live at once.
 
-Derived tables that several jobs read (the KPI panel, the coverage table,
-models) are written once per input folder and read back afterwards. Reading
-a written table also cuts the lineage, so a lost executor recomputes from
-the stored files rather than from the raw release tables.
+A store is a folder. Every write goes to a new folder below it and changes
+nothing for readers. A commit then adds one small numbered file, which names the
+folders of all live tables; the newest such file counts. A job that stops on the
+way, or fails at its last output, thus leaves all earlier outputs as they were.
+Nothing is ever overwritten, so readers keep the files that they began with.
+
+Stores lie under the folder that ``spark.checkpoint.dir`` names and are found by
+their input folder, so other applications go on where one stopped.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterlens.session import work_path
-from quarterlens.sources.tables import table_path
-
-
-def input_key(folder: str) -> str:
-    """Short stable key of an input folder, used to name its stored tables."""
-    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-
-
-def store_path(spark: SparkSession, folder: str, *parts: str) -> str:
-    """Location of a derived table of an input folder, shared by all runs."""
-    return work_path(spark, "stores", input_key(folder), *parts)
-
-
-def run_path(spark: SparkSession, folder: str, *parts: str) -> str:
-    """Location of state that belongs to one application run (load logs, stream progress).
-
-    Jobs that keep progress (resumable loads, streams, incremental refreshes)
-    start from an empty state in each application and stay idempotent within it.
-    """
-    app = spark.sparkContext.applicationId
-    return work_path(spark, "stores", input_key(folder), "runs", app, *parts)
-
-
+from quarterlens.sources.files import create_text, files_below, full_path, names_in, read_text
+from quarterlens.sources.tables import table_paths
+
+PART = "part"
+
+
+class Store:
+    """The tables below one folder. A table is whole, or in parts that are replaced one by one."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _newest(self) -> tuple[int, dict[str, dict]]:
+        commits = [name for name in names_in(self.spark, f"{self.root}/_commits") if name.endswith(".json")]
+        return (int(commits[-1][:-5]), json.loads(read_text(self.spark, f"{self.root}/_commits/{commits[-1]}"))) if commits else (0, {})
+
+    def live(self) -> dict[str, dict]:
+        """What the newest commit says of each table."""
+        return self._newest()[1]
+
+    def new_folder(self, name: str) -> str:
+        """A folder, relative to the store, that no one has used."""
+        return f"{name}/{uuid.uuid4().hex}"
+
+    def write(self, name: str, df: DataFrame, key: str = "", partition_by: Iterable[str] = ()) -> dict[str, dict]:
+        """Write a whole table; returns the change that a commit makes live. ``key`` says what it was made from."""
+        folder = self.new_folder(name)
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return {name: {"path": folder, "key": key, "schema": df.schema.json()}}
+
+    def write_parts(
+        self, name: str, df: DataFrame, by: str, parts: Iterable[str] | None = None, key: str = ""
+    ) -> dict[str, dict]:
+        """Write the rows that replace ``parts``, the values of column ``by``, or the whole table if none are named.
+
+        A named part may end up without rows.
+        """
+        folder = self.new_folder(name)
+        part = F.coalesce(F.col(by).cast("string"), F.lit("none"))
+        df.withColumn(PART, part).write.partitionBy(PART).parquet(f"{self.root}/{folder}")
+        written = {p.split("=", 1)[1] for p in names_in(self.spark, f"{self.root}/{folder}") if p.startswith(f"{PART}=")}
+        places = {p: f"{folder}/{PART}={p}" if p in written else None for p in map(str, written if parts is None else parts)}
+        return {name: {"parts": places, "whole": parts is None, "key": key, "schema": df.schema.json()}}
+
+    def commit(self, *changes: dict[str, dict]) -> None:
+        """Make all changes live together. Parts that a change doesn't name stay, if they were made with the same key."""
+        while True:
+            number, tables = self._newest()
+            for name, table in (item for change in changes for item in change.items()):
+                old = tables.get(name, {})
+                if "parts" in table and not table["whole"] and old.get("key") == table["key"]:
+                    table = table | {"parts": old.get("parts", {}) | table["parts"]}
+                tables[name] = table
+            if create_text(self.spark, f"{self.root}/_commits/{number + 1:010}.json", json.dumps(tables)):
+                return
+
+    def open(self, change: dict[str, dict], parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of one table of a change, before or after its commit, or of some of its parts."""
+        (table,) = change.values()
+        schema = StructType.fromJson(json.loads(table["schema"]))
+        chosen = table.get("parts", {None: table.get("path")})
+        chosen = [path for part, path in chosen.items() if path and (parts is None or part in parts)]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{path}" for path in chosen]).select(schema.names)
+
+    def read(self, name: str, key: str | None = None, parts: Iterable[str] | None = None) -> DataFrame | None:
+        """A live table; None if there is none, or none made from ``key``."""
+        table = self.live().get(name)
+        return None if table is None or key not in (None, table["key"]) else self.open({name: table}, parts)
+
+    def publish(self, name: str, df: DataFrame, key: str = "", partition_by: Iterable[str] = ()) -> DataFrame:
+        """Write a whole table, make it live and read it back."""
+        change = self.write(name, df, key, partition_by)
+        self.commit(change)
+        return self.open(change)
+
+    def get_or_build(self, name: str, key: str, build: Callable[[], DataFrame], partition_by: Iterable[str] = ()) -> DataFrame:
+        """The live table made from ``key``; built and published first if there is none."""
+        found = self.read(name, key)
+        return self.publish(name, build(), key, partition_by) if found is None else found
+
+    def superseded(self) -> list[str]:
+        """Folders that no live table uses. Once no reader or running job needs them, they may be deleted."""
+        used = {path for t in self.live().values() for path in (t.get("path"), *t.get("parts", {}).values()) if path}
+        used = {f"{self.root}/{path.split(f'/{PART}=')[0]}" for path in used}
+        names = {name for number in names_in(self.spark, f"{self.root}/_commits") if number.endswith(".json")
+                 for name in json.loads(read_text(self.spark, f"{self.root}/_commits/{number}"))}
+        folders = {f"{self.root}/{name}/{folder}" for name in names for folder in names_in(self.spark, f"{self.root}/{name}")}
+        return sorted(folders - used)
+
+
+def input_key(spark: SparkSession, folder: str) -> str:
+    """Short stable key of an input folder, used to name its store."""
+    return hashlib.sha256(full_path(spark, folder).encode()).hexdigest()[:16]
+
+
+def store_of(spark: SparkSession, folder: str) -> Store:
+    """The store of the tables derived from an input folder."""
+    return Store(spark, work_path(spark, "stores", input_key(spark, folder)))
+
+
+@functools.cache
 def code_fingerprint() -> str:
     """Hash of the package's source, so stored tables are rebuilt when the code that made them changes."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha1()
+    h = hashlib.sha256()
     for base, _dirs, files in sorted(os.walk(root)):
         for f in sorted(files):
             if f.endswith((".py", ".sql")):
@@ -51,77 +140,7 @@ def code_fingerprint() -> str:
     return h.hexdigest()[:16]
 
 
-def input_signature(folder: str, names: tuple[str, ...] = ("sub", "num", "tag", "pre")) -> str:
-    """Sizes and modification times of the input tables plus the code fingerprint.
-
-    It changes when an input changes or when the code that derives tables does.
-    """
-    sig: dict = {"code": code_fingerprint()}
-    for name in names:
-        p = table_path(folder, name)
-        if p is None:
-            sig[name] = None
-            continue
-        entries = []
-        for root, _dirs, files in os.walk(p) if os.path.isdir(p) else [(os.path.dirname(p), [], [os.path.basename(p)])]:
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                entries.append((f, st.st_size, int(st.st_mtime)))
-        sig[name] = entries
-    return json.dumps(sig, sort_keys=True)
-
-
-def _current(root: str) -> tuple[int, str] | None:
-    """(version, signature) of the live version of a stored table, or None."""
-    try:
-        with open(os.path.join(root, "CURRENT")) as fh:
-            version, _, signature = fh.read().partition("\n")
-        return int(version), signature
-    except (OSError, ValueError):
-        return None
-
-
-def current_path(root: str) -> str | None:
-    cur = _current(root)
-    return None if cur is None else os.path.join(root, f"v={cur[0]}")
-
-
-def publish(df: DataFrame, root: str, signature: str = "", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the stored table at ``root`` and make it the live one.
-
-    Each version goes to its own folder (``v=<n>``) and the ``CURRENT`` file
-    is swapped atomically once the write has finished, so readers never see
-    a half-written table and replacing a table never deletes the old files.
-    """
-    cur = _current(root)
-    version = (cur[0] if cur else 0) + 1
-    path = os.path.join(root, f"v={version}")
-    while os.path.exists(path):
-        version += 1
-        path = os.path.join(root, f"v={version}")
-    w = df.write.mode("errorifexists").option("compression", "snappy")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    os.makedirs(root, exist_ok=True)
-    tmp = os.path.join(root, f"CURRENT.{version}.tmp")
-    with open(tmp, "w") as fh:
-        fh.write(f"{version}\n{signature}")
-    os.replace(tmp, os.path.join(root, "CURRENT"))
-    return path
-
-
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    path = current_path(root)
-    if path is None:
-        raise FileNotFoundError(f"no stored table at {root}")
-    return spark.read.parquet(path)
-
-
-def stored_or_build(spark: SparkSession, root: str, signature: str, build,
-                    partition_by: list[str] | None = None) -> DataFrame:
-    """The stored table at ``root`` when it was built from the same inputs, else build and publish it."""
-    cur = _current(root)
-    if cur is not None and cur[1] == signature:
-        return spark.read.parquet(os.path.join(root, f"v={cur[0]}"))
-    return spark.read.parquet(publish(build(), root, signature, partition_by))
+def input_signature(spark: SparkSession, folder: str, names: tuple[str, ...] = ("sub", "num", "tag", "pre")) -> str:
+    """Changes when the files of the input tables change, or the code that derives tables does."""
+    found = {name: [files_below(spark, path) for path in table_paths(spark, folder, name)] for name in names}
+    return hashlib.sha256(json.dumps([code_fingerprint(), found]).encode()).hexdigest()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.operators import consolidate as K
 from quarterlens.operators.clean import clean_table
-from quarterlens.plans.store import publish, run_path
+from quarterlens.plans.store import Store, store_of
 from quarterlens.rules.contracts import PARTITION_COLUMN, TABLES
 from quarterlens.sources import archives, release_text
 from quarterlens.sources.tables import ReleaseTables, read_extra
@@ -18,14 +17,10 @@ from quarterlens.sources.tables import ReleaseTables, read_extra
 Q = PARTITION_COLUMN
 
 
-def store_clean_tables(files: DataFrame, root: str, carry: tuple[str, ...] = ()) -> dict[str, DataFrame]:
-    """Clean the tables in text files, write them by release quarter and read them back."""
-    stored = {}
-    for table in TABLES:
-        rows = clean_table(release_text.table_rows(files, table, carry), table, passthrough=carry)
-        path = publish(rows, f"{root}/{table}", partition_by=[Q])
-        stored[table] = files.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored
+def clean_text_tables(store: Store, name: str, files: DataFrame, carry: tuple[str, ...] = ()) -> dict[str, dict]:
+    """Clean the tables in text files and write them by release quarter; the change to commit, by table."""
+    rows = {t: clean_table(release_text.table_rows(files, t, carry), t, passthrough=carry) for t in TABLES}
+    return {table: store.write(f"{name}/{table}", df, partition_by=[Q]) for table, df in rows.items()}
 
 
 def release_file_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +35,13 @@ def panel_from_text_releases(spark: SparkSession, folder: str) -> DataFrame:
     columns that they lack, and the panel.
     """
     files = read_extra(spark, folder, "release_files")
-    root = run_path(spark, folder, "text_releases")
-    clean = store_clean_tables(files, f"{root}/clean")
-    publish(release_text.file_status(files).where("not accepted"), f"{root}/rejected_files")
-    t = ReleaseTables(clean["sub"], clean["num"], clean["tag"], clean["pre"])
-    panel = K.consolidate(t.filings, t.facts, t.presentation, t.taxonomy)
-    return spark.read.parquet(publish(panel, f"{root}/panel")).select(*K.PANEL_COLUMNS)
+    store = store_of(spark, folder)
+    clean = clean_text_tables(store, "text_releases", files)
+    rejected = store.write("text_releases/rejected_files", release_text.file_status(files).where("not accepted"))
+    t = ReleaseTables(*[store.open(clean[table]) for table in ("sub", "num", "tag", "pre")])
+    panel = store.write("text_releases/panel", K.consolidate(t.filings, t.facts, t.presentation, t.taxonomy))
+    store.commit(*clean.values(), rejected, panel)
+    return store.open(panel).select(*K.PANEL_COLUMNS)
 
 
 def read_quarter_archives(spark: SparkSession, folder: str, quarter: str | None = None) -> DataFrame:
@@ -54,14 +50,17 @@ def read_quarter_archives(spark: SparkSession, folder: str, quarter: str | None
     Returns a row per archive and table with the table's rows; a corrupt archive
     has one row, with the error.
     """
-    root = run_path(spark, folder, "archives", uuid.uuid4().hex)
-    archives.extract_archives(read_extra(spark, folder, "release_archives"), f"{root}/staging", quarter)
-    clean = store_clean_tables(archives.archive_files(spark, f"{root}/staging"), f"{root}/clean", carry=("archive_id",))
+    store = store_of(spark, folder)
+    staging = f"{store.root}/{store.new_folder('archives/staging')}"
+    archives.extract_archives(read_extra(spark, folder, "release_archives"), staging, quarter)
+    changes = clean_text_tables(store, "archives", archives.archive_files(spark, staging), carry=("archive_id",))
+    store.commit(*changes.values())
+    clean = {table: store.open(change) for table, change in changes.items()}
     counts = [
         rows.groupBy("archive_id").agg(F.count("*").alias("rows")).withColumn("table_name", F.lit(table))
         for table, rows in clean.items()
     ]
-    status = archives.archive_status(spark, f"{root}/staging")
+    status = archives.archive_status(spark, staging)
     return status.join(reduce(DataFrame.unionByName, counts), "archive_id", "left").select(
         "archive_id", "file_name", Q, "status", "table_name", "rows", "members", "error"
     )

@@ -42,14 +42,18 @@ def apply_job_conf(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored outputs, from ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests), a fresh folder
-    is created and remembered in the session so later calls agree.
+    When a local session lacks the setting, as in tests, a fresh folder is created
+    and remembered in the session so later calls agree. On a cluster, where executors
+    couldn't reach such a folder, the setting is required.
     """
     current = spark.conf.get(_WORK_DIR_KEY, None)
     if current:
         return current
     current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="quarterlens-")
         spark.sparkContext.setCheckpointDir(os.path.join(current, "lineage"))
     spark.conf.set(_WORK_DIR_KEY, current)

@@ -54,8 +54,8 @@ def unpack(content: bytes | None) -> Iterator[dict]:
                 if table in TABLES:
                     members += 1
                     with archive.open(member) as stream:
-                        for block in line_blocks(stream):
-                            yield {"table_name": table, "content": block}
+                        for number, block in enumerate(line_blocks(stream)):
+                            yield {"table_name": table, "block": number, "content": block}
     except UNREADABLE as exc:
         error = f"{type(exc).__name__}: {exc}"
     yield {"status": "corrupt" if error else "ok", "members": members, "error": error}
@@ -79,7 +79,7 @@ def extract_archives(archives: DataFrame, staging_dir: str, quarter: str | None
     if quarter is not None:
         named = named.where(F.col(Q) == quarter.strip().lower())
     id_type = named.schema["archive_id"].dataType.simpleString()
-    fields = {"table_name": pa.string(), "content": pa.string(), "status": pa.string(), "members": pa.int64(), "error": pa.string()}
+    fields = {"table_name": pa.string(), "block": pa.int64(), "content": pa.string(), "status": pa.string(), "members": pa.int64(), "error": pa.string()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +92,7 @@ def extract_archives(archives: DataFrame, staging_dir: str, quarter: str | None
 
     schema = (
         f"kind string, archive_id {id_type}, file_name string, {Q} string, "
-        "table_name string, content string, status string, members bigint, error string"
+        "table_name string, block bigint, content string, status string, members bigint, error string"
     )
     spread = named.repartition(max(1, archives.count()), "archive_id")
     spread.mapInArrow(run, schema).write.mode("errorifexists").partitionBy("kind").parquet(staging_dir)
@@ -105,8 +105,8 @@ def archive_status(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def archive_files(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The release text files of all intact archives."""
+    """The tables of all intact archives as release text files, cut into blocks that are numbered within a table."""
     staged = spark.read.parquet(staging_dir)
     intact = staged.where("kind = 'status' and status = 'ok'").select("archive_id")
     files = staged.where("kind = 'file'").join(intact, "archive_id", "left_semi")
-    return files.select("archive_id", Q, "table_name", "content")
+    return files.select("archive_id", Q, "table_name", "block", "content")

@@ -2,52 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def read_delimited(spark: SparkSession, path: str | list[str], sep: str = "\t", null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """Read headed delimited text; only empty fields become NULL unless more tokens are given.
-
-    Every column is read as text so that typing is decided by the table contract,
-    never by sampling the file.
-    """
-    reader = (
-        spark.read.option("header", "true")
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", "false")
-        .option("mode", "PERMISSIVE")
-    )
-    df = reader.csv(path)
-    if "source_quarter" not in [c.strip().lower() for c in df.columns]:
-        # A release file does not name its quarter; its folder does (for example .../2023q1/num.txt).
-        from pyspark.sql import functions as F
+import re
 
-        quarter = F.lower(F.regexp_extract(F.col("_metadata.file_path"), r"([0-9]{4}[qQ][0-9])", 1))
-        df = df.withColumn("source_quarter", F.nullif(quarter, F.lit("")))
-    if null_tokens:
-        from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-        df = df.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in df.columns])
-    return df
+QUARTER_IN_PATH = r"([0-9]{4}[qQ][0-9])/[^/]*$"
 
 
-def read_delimited_files(spark: SparkSession, paths: list[str], sep: str = "\t") -> DataFrame:
-    """Read many headed delimited files whose headers may differ (columns added or reordered).
+def read_text_tables(spark: SparkSession, paths: list[str], sep: str = "\t") -> DataFrame:
+    """Read headed text files of one table whose columns may differ in order, case and presence.
 
-    Files are grouped by their header line (one short read per file, a list
-    bounded by the number of release files), each group is read as one
-    distributed scan, and the groups are unioned by column name; a column a
-    group lacks is NULL there.
+    Every field stays text, so the table contract decides on types. Quotes are
+    plain text; an empty field, or one that a file lacks, is NULL; an empty line
+    is no row. Tasks read parts of files: each file's first line is found in one
+    pass, and the other lines are matched to it in a second one. Only the
+    distinct column names come to the driver. Without a ``source_quarter``
+    column, the quarter is that of the file's folder (``2023q1/num.txt``).
     """
-    groups: dict[str, list[str]] = {}
-    for path in paths:
-        with open(path, "rb") as fh:
-            header = fh.readline().decode("utf-8", errors="replace").rstrip("\r\n")
-        groups.setdefault(header, []).append(path)
-    frames = [read_delimited(spark, group, sep) for group in groups.values()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
+    )
+    first = lines.where("block = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = first.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    name = lambda c: F.lower(F.regexp_replace(c, r"^[\s\x{FEFF}]+|\s+$", ""))
+    headers = headers.withColumn("columns", F.transform(F.split("header", re.escape(sep)), name))
+    names = sorted(r[0] for r in headers.select(F.explode("columns")).distinct().collect() if r[0])
+    rows = lines.join(headers, "file").where("value != '' and value != header")
+    fields = rows.select("file", "columns", F.split("value", re.escape(sep), -1).alias("fields"))
+    field = lambda c: F.nullif(F.get("fields", (F.array_position("columns", c) - 1).cast("int")), F.lit(""))
+    quarter = [] if "source_quarter" in names else [
+        F.nullif(F.lower(F.regexp_extract("file", QUARTER_IN_PATH, 1)), F.lit("")).alias("source_quarter")
+    ]
+    return fields.select(*[field(c).alias(c) for c in names], *quarter)

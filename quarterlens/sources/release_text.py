@@ -55,7 +55,9 @@ def table_rows(files: DataFrame, table: str, carry: tuple[str, ...] = ()) -> Dat
     """The rows of one table's accepted files, as text under clean names.
 
     A file delivered twice counts once. ``carry`` names columns of ``files`` that
-    each row keeps; files that differ in them are different files.
+    each row keeps; files that differ in them are different files. A file may come
+    in blocks, each with the header line and a number (``block``); equal blocks of
+    one file are different rows.
     """
     names = [c for c in CLEAN_COLUMNS[table] if c != Q]
     places = F.array(*[(F.array_position("columns", name) - 1).cast("int") for name in names])
@@ -64,7 +66,7 @@ def table_rows(files: DataFrame, table: str, carry: tuple[str, ...] = ()) -> Dat
         with_header(files, table)
         .where(F.size("missing_columns") == 0)
         .withColumn("digest", F.sha2("content", 256))
-        .dropDuplicates([Q, "digest", *carry])
+        .dropDuplicates([Q, "digest", *carry, *{"block"}.intersection(files.columns)])
     )
     rows = (
         accepted.select(Q, *carry, places.alias("places"), F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))

@@ -1,18 +1,22 @@
 """Reading release tables.
 
 A release folder holds one table per name, either as Parquet (``sub.parquet``
-file or folder) or as headed tab-separated text. ``sub`` and ``num`` are
-required; ``pre`` and ``tag`` are optional and come back empty when absent.
+file or folder) or as headed tab-separated text, in one file or in a folder per
+release quarter (``2023q1/num.txt``). ``sub`` and ``num`` are required; ``pre``
+and ``tag`` are optional and come back empty when absent.
 """
 
 from __future__ import annotations
 
-import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators.clean import clean_table
+from quarterlens.rules.contracts import QUARTER_PATTERN
+from quarterlens.sources.delimited import read_text_tables
+from quarterlens.sources.files import exists, names_in
 
 # Raw layout of each release table, for empty stand-ins of absent tables.
 RAW_SCHEMAS = {
@@ -39,27 +43,26 @@ RAW_SCHEMAS = {
 OPTIONAL_TABLES = {"pre", "tag"}
 
 
-def table_path(folder: str, name: str) -> str | None:
-    """Path of a table in a folder, Parquet preferred; None when absent."""
+def table_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where a table lies in a folder: in one place, or as text in a folder per release quarter; empty when absent."""
     for candidate in (f"{name}.parquet", name, f"{name}.txt", f"{name}.tsv"):
-        p = os.path.join(folder, candidate)
-        if os.path.exists(p):
-            return p
-    return None
+        if exists(spark, f"{folder}/{candidate}"):
+            return [f"{folder}/{candidate}"]
+    quarters = [q for q in names_in(spark, folder) if re.match(QUARTER_PATTERN, q.strip())]
+    texts = [f"{folder}/{q}/{name}.{kind}" for q in quarters for kind in ("txt", "tsv")]
+    return [path for path in texts if exists(spark, path)]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table; an absent optional table is an empty DataFrame."""
-    path = table_path(folder, name)
-    if path is None:
+    paths = table_paths(spark, folder, name)
+    if not paths:
         if name in OPTIONAL_TABLES:
             return spark.createDataFrame([], RAW_SCHEMAS[name])
         raise FileNotFoundError(f"table {name} not found in {folder}")
-    if path.endswith((".txt", ".tsv")):
-        from quarterlens.sources.delimited import read_delimited
-
-        return read_delimited(spark, path)
-    return spark.read.parquet(path)
+    if paths[0].endswith((".txt", ".tsv")):
+        return read_text_tables(spark, paths)
+    return spark.read.parquet(*paths)
 
 
 @dataclass
@@ -89,10 +92,7 @@ def read_clean_tables(spark: SparkSession, folder: str) -> ReleaseTables:
 
 def read_extra(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an auxiliary table such as ``load_log`` or ``peer_requests``."""
-    path = table_path(folder, name)
-    if path is None:
-        raise FileNotFoundError(f"table {name} not found in {folder}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def union_releases(parts: list[ReleaseTables]) -> ReleaseTables:

@@ -1,88 +1,57 @@
 """Keep the KPI panel current as release files stream in.
 
-The four release streams write clean tables exactly once (see
-``releases``). After each run, the quarters whose stored row counts
-changed since the last panel update are recomputed and their company-periods
-re-ranked (``plans.incremental``). The counts seen at the last update are
-stored, so a stop between the streams and the panel update, or in the middle
-of it, is repaired by the next run: the same quarters are still dirty and are
-recomputed idempotently.
+The streams store clean rows exactly once (see ``releases``). After each run,
+the release quarters that occur in batches since the last panel update are folded into
+the panel (see ``plans.incremental``). The numbers of the last batches folded in
+go live together with the panel, so a stop at any point is made good by the next run.
 
 A quarter's per-filing rows depend only on that quarter's filings, facts and
-labels, so a filing whose facts or labels land in a later batch than its
-filing row is complete once all have landed, and the panel then equals a
-full rebuild.
+labels. A filing whose facts or labels land in a later batch is therefore
+complete once all have landed, and the panel then equals a full rebuild.
 """
 
 from __future__ import annotations
 
-import os
+import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterlens.operators import consolidate as K
-from quarterlens.plans import incremental
-from quarterlens.rules.contracts import PARTITION_COLUMN
-from quarterlens.sources.tables import RAW_SCHEMAS, ReleaseTables
 from quarterlens.operators.clean import clean_table
-from quarterlens.streaming.releases import read_sink, run_release_ingest, written_partitions
+from quarterlens.plans.incremental import apply_quarters
+from quarterlens.plans.store import Store, code_fingerprint
+from quarterlens.rules.contracts import PARTITION_COLUMN, TABLES
+from quarterlens.sources.tables import RAW_SCHEMAS, ReleaseTables
+from quarterlens.streaming.releases import BATCH, run_release_ingest
 
 Q = PARTITION_COLUMN
 
 
-def _clean_or_empty(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    df = read_sink(spark, out_dir, table)
-    if df is not None:
-        return df
-    return clean_table(spark.createDataFrame([], RAW_SCHEMAS[table]), table)
-
-
-def stored_tables(spark: SparkSession, out_dir: str) -> ReleaseTables:
-    return ReleaseTables(
-        filings=_clean_or_empty(spark, out_dir, "sub"),
-        facts=_clean_or_empty(spark, out_dir, "num"),
-        taxonomy=_clean_or_empty(spark, out_dir, "tag"),
-        presentation=_clean_or_empty(spark, out_dir, "pre"),
-    )
-
-
-def dirty_quarters(spark: SparkSession, out_dir: str, seen_path: str) -> tuple[list[str], DataFrame]:
-    """Quarters whose committed row counts differ from those of the last panel update.
-
-    The counts table has one row per (quarter, table), bounded by the release
-    calendar, so the dirty list is small enough to bring to the Spark driver.
-    """
-    now = written_partitions(spark, out_dir).cache()
-    if os.path.isdir(seen_path):
-        seen = spark.read.parquet(seen_path).withColumnRenamed("rows", "seen_rows")
-        diff = now.join(seen, [Q, "table_name"], "full_outer").filter(
-            ~F.col("rows").eqNullSafe(F.col("seen_rows"))
-        )
-    else:
-        diff = now
-    quarters = sorted({r[Q] for r in diff.select(Q).distinct().collect()})
-    return quarters, now
-
-
-def update_panel(spark: SparkSession, out_dir: str, state_dir: str) -> DataFrame | None:
-    """Recompute dirty quarters and publish a new panel version; returns the live panel."""
-    seen_path = os.path.join(state_dir, "seen_counts")
-    quarters, now = dirty_quarters(spark, out_dir, seen_path)
-    if quarters:
-        t = stored_tables(spark, out_dir)
-        incremental.apply_quarters(spark, t, quarters, state_dir)
-        now.write.mode("overwrite").parquet(seen_path)
-    now.unpersist()
-    return incremental.read_panel(spark, os.path.join(state_dir, "panel"))
-
-
-def run_panel_stream(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
-    """Ingest whatever has landed and bring the panel up to date; returns the live panel."""
-    out_dir = os.path.join(work_dir, "clean")
-    run_release_ingest(spark, landing_dir, out_dir, os.path.join(work_dir, "checkpoints"))
-    panel = update_panel(spark, out_dir, os.path.join(work_dir, "panel_state"))
-    if panel is None:
-        empty = stored_tables(spark, out_dir)
-        return K.consolidate(empty.filings, empty.facts, empty.presentation, empty.taxonomy)
-    return panel.select(*K.PANEL_COLUMNS)
+def streamed_tables(store: Store) -> ReleaseTables:
+    """Everything that the streams have stored; a table that hasn't landed yet has no rows."""
+    found = {name: store.read(f"stream/{name}") for name in TABLES}
+    empty = lambda name: clean_table(store.spark.createDataFrame([], RAW_SCHEMAS[name]), name)
+    clean = {name: empty(name) if rows is None else rows.drop(BATCH) for name, rows in found.items()}
+    return ReleaseTables(clean["sub"], clean["num"], clean["tag"], clean["pre"])
+
+
+def update_panel(store: Store) -> DataFrame:
+    """Fold the release quarters of new batches into the panel; returns the panel."""
+    live = store.live()
+    batches = {name: live.get(f"stream/{name}", {}).get("parts", {}) for name in TABLES}
+    before = live.get("panel_batches", {}).get("key")
+    done = json.loads(before) if before and store.read("kpi_panel", code_fingerprint()) is not None else {}
+    changed = set()
+    for name, parts in batches.items():
+        new = [batch for batch in parts if int(batch) > done.get(name, -1)]
+        if new:  # the quarters in them are bounded by the release calendar
+            rows = store.read(f"stream/{name}", parts=new)
+            changed |= {r[0] for r in rows.select(Q).distinct().collect() if r[0]}
+    last = {name: max(map(int, parts)) for name, parts in batches.items() if parts}
+    return apply_quarters(store, streamed_tables(store), sorted(changed), {"panel_batches": {"key": json.dumps(last)}})
+
+
+def run_panel_stream(spark: SparkSession, landing: str, store: Store) -> DataFrame:
+    """Ingest whatever has landed and bring the panel up to date; returns the panel."""
+    run_release_ingest(spark, landing, store)
+    return update_panel(store).select(*K.PANEL_COLUMNS)

@@ -76,7 +76,9 @@ def test_forest_round_trip(spark, sf001):
 
     split = L.stratified_split(L.labelled_rows(build_panel(spark, sf001)))
     path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
-    imp = L.train_distress_model(split, path)
+    trained = L.fit_distress_model(split)
+    L.save_model(spark, trained, path)
+    imp = L.model_importances(spark, trained)
     vals = [r.importance for r in imp.orderBy("position").collect()]
     assert len(vals) == 8 and all(v >= 0 for v in vals) and abs(sum(vals) - 1) < 1e-9
     model, feats, classes = L.load_model(spark, path)

@@ -8,20 +8,12 @@ import pytest
 from helpers import fact, filing, raw_table
 from quarterlens.operators.clean import clean_table
 from quarterlens.plans import incremental
-from quarterlens.plans.incremental import read_rows
+from quarterlens.plans.store import Store
 from quarterlens.sources.archives import archive_files, archive_status, archives_in_folder, extract_archives
+from quarterlens.sources.release_text import table_rows
 from quarterlens.sources.tables import ReleaseTables
 
 
-def test_only_a_missing_table_reads_as_no_rows(spark, tmp_path):
-    like = spark.createDataFrame([(1,)], "a int")
-    assert read_rows(spark, str(tmp_path / "absent"), like).count() == 0
-    (tmp_path / "broken").mkdir()
-    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"made up for the test: no Parquet file")
-    with pytest.raises(Exception):
-        read_rows(spark, str(tmp_path / "broken"), like).count()
-
-
 def test_a_damaged_member_leaves_other_archives_alone(spark, tmp_path):
     # Both archives are made up for the test; one has its compressed bytes overwritten.
     def archive(name, damage):
@@ -42,6 +34,21 @@ def test_a_damaged_member_leaves_other_archives_alone(spark, tmp_path):
     assert {r["source_quarter"] for r in archive_files(spark, staging).collect()} == {"2021q2"}
 
 
+def test_archives_keep_equal_lines_of_long_tables(spark, tmp_path):
+    # Made up for the test: one line over and over, several blocks long; the same archive is there twice.
+    columns = "adsh\ttag\tversion\tddate\tqtrs\tuom\tsegments\tcoreg\tvalue\tfootnote\n"
+    line = "a\tRevenues\tus-gaap/2022\t20230331\t1\tUSD\t\t\t5\t\n"
+    for name in ("2023q1.zip", "2023Q1.ZIP"):
+        with zipfile.ZipFile(tmp_path / name, "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("num.txt", columns + 100_000 * line)
+    staging = str(tmp_path / "staging")
+    extract_archives(archives_in_folder(spark, str(tmp_path)), staging)
+    files = archive_files(spark, staging)
+    assert files.count() > 8
+    assert table_rows(files, "num", carry=("archive_id",)).count() == 200_000
+    assert table_rows(files, "num").count() == 100_000
+
+
 def test_a_refresh_stopped_before_publishing_is_made_good(spark, tmp_path, monkeypatch):
     def release(name):
         clean = lambda table, rows: clean_table(raw_table(spark, table, rows), table)
@@ -55,12 +62,12 @@ def test_a_refresh_stopped_before_publishing_is_made_good(spark, tmp_path, monke
     def stop(*_):
         raise InterruptedError("made up for the test")
 
-    state = str(tmp_path / "state")
-    incremental.apply_quarters(spark, release("OLD NAME"), ["2023q1", "2023q2"], state)
+    store = Store(spark, f"file://{tmp_path}/state")
+    incremental.apply_quarters(store, release("OLD NAME"), ["2023q1", "2023q2"])
     with monkeypatch.context() as patched:
-        patched.setattr(incremental, "publish", stop)
+        patched.setattr(store, "commit", stop)
         with pytest.raises(InterruptedError):
-            incremental.apply_quarter(spark, release("NEW NAME"), "2023q2", state)
-    (tmp_path / "state" / "panel" / "v=2").mkdir()  # what a stopped write leaves behind
-    panel = incremental.apply_quarter(spark, release("NEW NAME"), "2023q2", state)
+            incremental.apply_quarters(store, release("NEW NAME"), ["2023q2"])
+    assert sorted(r["company_name"] for r in store.read("kpi_panel").collect()) == ["OLD NAME", "OTHER"]
+    panel = incremental.apply_quarters(store, release("NEW NAME"), ["2023q2"])
     assert sorted(r["company_name"] for r in panel.collect()) == ["NEW NAME", "OTHER"]

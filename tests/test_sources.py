@@ -5,6 +5,7 @@ import tempfile
 
 from helpers import fact, filing, raw_table
 from quarterlens.operators import clean as C
+from quarterlens.plans import panel_jobs
 from quarterlens.sources import delimited, sinks, tables
 
 
@@ -16,7 +17,7 @@ def test_tsv_release_reads_as_text_with_quarter_from_folder(spark):
         fh.write("adsh\ttag\tversion\tddate\tqtrs\tuom\tsegments\tcoreg\tvalue\tfootnote\n")
         fh.write("a\tRevenues\tus-gaap/2022\t20230331\t1\tUSD\t\t\t1.5E+07\t\n")
         fh.write("a\tNA\tus-gaap/2022\t20230331\t0\tUSD\t\t\tNA\t\n")
-    df = delimited.read_delimited(spark, os.path.join(qdir, "num.txt"))
+    df = delimited.read_text_tables(spark, [os.path.join(qdir, "num.txt")])
     assert dict(df.dtypes)["qtrs"] == "string"
     rows = {r.financial_tag: r for r in C.clean_facts(df).collect()}
     assert rows["Revenues"].reported_value == 15000000.0 and rows["Revenues"].source_quarter == "2023q1"
@@ -87,12 +88,33 @@ def test_files_with_different_headers_are_unioned_by_name(spark):
         with open(p, "w") as fh:
             fh.write(header + "\n" + row + "\n")
         paths.append(p)
-    df = delimited.read_delimited_files(spark, paths)
+    df = delimited.read_text_tables(spark, paths)
     rows = {r.adsh: r for r in df.collect()}
     assert rows["a"].tag == "Revenues" and rows["a"].coreg is None and rows["a"].source_quarter == "2023q1"
     assert rows["b"].tag == "Assets" and rows["b"].value == "7" and rows["b"].source_quarter == "2023q2"
 
 
+def test_a_tree_of_text_quarters_gives_the_same_panel(spark, tmp_path):
+    # Filings and facts made up for the test; each quarter writes its columns in another order and case.
+    rows = {
+        "sub": [filing(f"{q}-{k}", name=f"COMPANY {k}", quarter=q) for q in ("2023q1", "2023q2") for k in range(3)],
+        "num": [fact(f"{q}-{k}", "Revenues", 5 + k, quarter=q) for q in ("2023q1", "2023q2") for k in range(3)],
+    }
+    for table, given in rows.items():
+        raw = raw_table(spark, table, given)
+        raw.write.parquet(f"{tmp_path}/parquet/{table}.parquet")
+        for turn, quarter in enumerate(("2023q1", "2023Q2")):
+            (tmp_path / "text" / quarter).mkdir(parents=True, exist_ok=True)
+            own = raw.where(f"source_quarter = '{quarter.lower()}'").drop("source_quarter")
+            columns = own.columns[:: -1 if turn else 1]
+            lines = [["" if r[c] is None else str(r[c]) for c in columns] for r in own.collect()]
+            head = [f" {c.upper()} " if turn else c for c in columns]
+            text = "\n".join("\t".join(line) for line in [head, *lines]) + "\n\n"
+            (tmp_path / "text" / quarter / f"{table}.txt").write_text(text.replace("\n", "\r\n" if turn else "\n"))
+    panels = [panel_jobs.consolidate_kpi_panel(spark, f"file://{tmp_path}/{kind}").collect() for kind in ("parquet", "text")]
+    assert len(panels[0]) == 3 and sorted(map(str, panels[0])) == sorted(map(str, panels[1]))
+
+
 def test_missing_values_report_from_csv(spark, tmp_path):
     from helpers import panel_row
     from quarterlens.operators import coverage as M
