@@ -73,8 +73,8 @@ def coverage_buckets(coverage: DataFrame, bucket: str) -> DataFrame:
 
 
 def search_companies(coverage: DataFrame, query: str, limit: int = 15) -> DataFrame:
-    """Companies whose name matches a regular expression, case-insensitively; first 15 by name."""
-    pattern = "(?i)" + query.strip().upper()
+    """Companies whose name matches a regular expression, whatever the case of any letter; first 15 by name."""
+    pattern = "(?iu)" + query.strip().upper()
     hits = coverage.filter(F.col("company_name").rlike(pattern)).select("company_name", "total_filings")
     count = hits.agg(F.count(F.lit(1))).scalar()
     return _first_by_name(hits, limit, ["company_name", "total_filings"]).select(

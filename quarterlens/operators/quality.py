@@ -157,8 +157,8 @@ def approx_cardinality_profile(tables: dict[str, DataFrame], threshold: float =
     return _union(frames)
 
 
-def narrow_numeric_types(tables: dict[str, DataFrame], tolerance: float = 0.0005) -> DataFrame:
-    """Smallest type holding each numeric column per table and quarter."""
+def narrow_numeric_types(tables: dict[str, DataFrame], tolerance: float = 0.0005, by: tuple[str, ...] = (Q,)) -> DataFrame:
+    """Smallest type holding each numeric column per table and quarter, or per other columns ``by``."""
     frames = []
     for name, df in tables.items():
         cols = [c for c in NUMERIC_CHECKS.get(name, []) if c in df.columns]
@@ -173,21 +173,12 @@ def narrow_numeric_types(tables: dict[str, DataFrame], tolerance: float = 0.0005
                 F.count_if(v != F.floor(v)).alias(f"{c}__frac"),
                 F.max(F.abs(v - v.cast("float").cast("double"))).alias(f"{c}__err"),
             ]
-        agg = df.groupBy(Q).agg(*aggs)
         structs = []
         for c in cols:
-            lo, hi = F.col(f"{c}__min"), F.col(f"{c}__max")
-
-            def fits(a: float, b: float) -> Column:
-                return (lo >= a) & (hi <= b)
-
-            whole = (
-                F.when(lo.isNull(), F.lit("tinyint"))
-                .when(fits(-128, 127), F.lit("tinyint"))
-                .when(fits(-32768, 32767), F.lit("smallint"))
-                .when(fits(-2147483648, 2147483647), F.lit("int"))
-                .otherwise(F.lit("bigint"))
-            )
+            lo, hi = F.coalesce(f"{c}__min", F.lit(0.0)), F.coalesce(f"{c}__max", F.lit(0.0))
+            whole = F.lit("double")
+            for kind, bits in (("bigint", 63), ("int", 31), ("smallint", 15), ("tinyint", 7)):
+                whole = F.when((lo >= -(2.0**bits)) & (hi < 2.0**bits), F.lit(kind)).otherwise(whole)
             kind = (
                 F.when(F.col(f"{c}__frac") == 0, whole)
                 .when(F.col(f"{c}__err") <= tolerance, F.lit("float"))
@@ -195,13 +186,30 @@ def narrow_numeric_types(tables: dict[str, DataFrame], tolerance: float = 0.0005
             )
             structs.append(F.struct(F.lit(c).alias("column_name"), kind.alias("narrow_type")))
         frames.append(
-            agg.select(Q, F.explode(F.array(*structs)).alias("s")).select(
-                Q, F.lit(name).alias("table_name"), "s.column_name", "s.narrow_type"
+            df.groupBy(*by).agg(*aggs).select(*by, F.explode(F.array(*structs)).alias("s")).select(
+                *by, F.lit(name).alias("table_name"), "s.column_name", "s.narrow_type"
             )
         )
     return _union(frames)
 
 
+def numeric_ranges(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Type, rows, NULLs, minimum and maximum of some numeric columns of a table."""
+    value = lambda c: F.col(c).cast("double")
+    ranges = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(df.schema[c].dataType.simpleString()).alias("stored_type"),
+            F.count("*").alias("rows"),
+            F.count_if(F.col(c).isNull()).alias("nulls"),
+            F.min(value(c)).alias("min_value"),
+            F.max(value(c)).alias("max_value"),
+        )
+        for c in columns
+    ]
+    return df.agg(F.array(*ranges).alias("r")).select(F.lit(table).alias("table_name"), F.explode("r").alias("r")).select("table_name", "r.*")
+
+
 def _numeric_value(df: DataFrame, c: str) -> Column:
     dt = df.schema[c].dataType
     if isinstance(dt, T.StringType):
@@ -213,42 +221,58 @@ def _numeric_value(df: DataFrame, c: str) -> Column:
 # ---------------------------------------------------------------- duplicates
 
 
+def _digest(values: list[Column]) -> list[Column]:
+    """Two 64-bit hashes of some values and of which of them are NULL.
+
+    A shuffle of these is narrow, however long the texts are. Different rows
+    share both once in 10**14 times among 10**12 rows.
+    """
+    gaps = reduce(lambda x, y: x.bitwiseOR(y), [F.shiftleft(v.isNull().cast("long"), i) for i, v in enumerate(values)])
+    return [F.xxhash64(gaps, *values).alias("hash"), F.xxhash64(F.lit(1), gaps, *values).alias("other_hash")]
+
+
+def _repeat_counts(df: DataFrame, marks: list[list[Column]]) -> DataFrame:
+    """How the values of each of ``marks`` (lists of columns) repeat within a quarter, from one scan and one shuffle.
+
+    Returns, per quarter and ``mark`` (the position in the list), ``surplus``
+    (rows minus distinct rows), ``repeated`` (rows whose values occur more than
+    once) and ``distinct_values`` (without NULL, of single columns).
+    """
+    values = [
+        F.struct(F.lit(i).alias("mark"), *_digest(cols), cols[0].isNotNull().alias("present"))
+        for i, cols in enumerate(marks)
+    ]
+    long = df.select(Q, F.explode(F.array(*values)).alias("v")).select(Q, "v.*")
+    groups = long.groupBy(Q, "mark", "hash", "other_hash", "present").agg(F.count("*").alias("n"))
+    return groups.groupBy(Q, "mark").agg(
+        F.sum(F.col("n") - 1).alias("surplus"),
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated"),
+        F.count_if("present").alias("distinct_values"),
+    )
+
+
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows minus distinct rows per table and quarter (NULL equals NULL)."""
-    frames = []
-    for name, df in tables.items():
-        cols = _data_columns(df)
-        per_row = df.groupBy(Q, *cols).agg(F.count(F.lit(1)).alias("_n"))
-        frames.append(
-            per_row.groupBy(Q)
-            .agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"))
-            .select(Q, F.lit(name).alias("table_name"), "duplicate_rows")
-            .withColumn("passed", F.col("duplicate_rows") == 0)
+    return _union([
+        _repeat_counts(df, [[F.col(c) for c in _data_columns(df)]]).select(
+            Q, F.lit(name).alias("table_name"), F.col("surplus").alias("duplicate_rows"), (F.col("surplus") == 0).alias("passed")
         )
-    return _union(frames)
+        for name, df in tables.items()
+    ])
 
 
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose business key occurs more than once, per table and quarter."""
+    """Rows whose business key occurs more than once, per table and quarter; NULL without the key's columns."""
     frames = []
     for name, df in tables.items():
-        keys = CONTRACTS[name].keys
-        if any(k not in df.columns for k in keys):
-            frames.append(
-                df.select(Q).distinct().select(
-                    Q, F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("duplicate_key_rows"),
-                    F.lit(False).alias("passed"),
-                )
-            )
-            continue
-        per_key = df.groupBy(Q, *keys).agg(F.count(F.lit(1)).alias("_n"))
-        frames.append(
-            per_key.groupBy(Q)
-            .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint")
-                 .alias("duplicate_key_rows"))
-            .select(Q, F.lit(name).alias("table_name"), "duplicate_key_rows")
-            .withColumn("passed", F.col("duplicate_key_rows") == 0)
-        )
+        keys = [F.col(k) for k in CONTRACTS[name].keys if k in df.columns]
+        whole = len(keys) == len(CONTRACTS[name].keys)
+        found = _repeat_counts(df, [keys if whole else [F.col(Q)]])
+        repeated = F.col("repeated") if whole else F.lit(None).cast("bigint")
+        frames.append(found.select(
+            Q, F.lit(name).alias("table_name"), repeated.alias("duplicate_key_rows"),
+            F.coalesce(repeated == 0, F.lit(False)).alias("passed"),
+        ))
     return _union(frames)
 
 
@@ -357,50 +381,29 @@ def _count_entries(schema_df: DataFrame, table: str, stage: str, ref) -> tuple[l
     return aggs, entries
 
 
-def _row_checks(distinct: DataFrame, table: str, stage: str, count_col: str) -> list[DataFrame]:
-    """Duplicate rows, duplicate keys and distinct categorical values from a set of distinct rows."""
-    dup_rows = distinct.groupBy(Q).agg(F.sum(F.col(count_col) - 1).cast("bigint").alias("value")).select(
-        Q, F.lit(stage).alias("stage"), F.lit("duplicate_rows").alias("check_name"),
-        F.lit(None).cast("string").alias("column_name"), "value",
-    )
+def _stage_repeats(df: DataFrame, table: str, stage: str) -> DataFrame:
+    """Duplicate rows, duplicate keys and distinct categorical values of one stage, as report rows."""
     keys = CONTRACTS[table].keys
-    if all(k in distinct.columns for k in keys):
-        per_key = distinct.groupBy(Q, *keys).agg(F.sum(count_col).alias("_k"))
-        dup_keys = per_key.groupBy(Q).agg(
-            F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).cast("bigint").alias("value")
-        )
-    else:
-        dup_keys = distinct.select(Q).distinct().withColumn("value", F.lit(None).cast("bigint"))
-    dup_keys = dup_keys.select(
-        Q, F.lit(stage).alias("stage"), F.lit("duplicate_key_rows").alias("check_name"),
-        F.lit(None).cast("string").alias("column_name"), "value",
-    )
-    frames = [dup_rows, dup_keys]
-    cats = [c for c in CONTRACTS[table].categoricals if c in distinct.columns]
-    if cats:
-        values = distinct.select(Q, count_col, *[F.col(c).cast("string").alias(c) for c in cats]).unpivot(
-            [Q, count_col], cats, "column_name", "v"
-        )
-        # Summing the row counts (rather than counting rows) keeps the distinct-row
-        # aggregate identical to the other branches', so its exchange is shared.
-        per_value = values.groupBy(Q, "column_name", "v").agg(F.sum(count_col).alias("_c"))
-        frames.append(
-            per_value.groupBy(Q, "column_name")
-            .agg(F.count(F.when(F.col("_c") > 0, F.col("v"))).cast("bigint").alias("value")).select(
-                Q, F.lit(stage).alias("stage"), F.lit("distinct_values").alias("check_name"), "column_name", "value"
-            )
-        )
-    return frames
+    whole = all(k in df.columns for k in keys)
+    marks = [
+        ("duplicate_rows", None, _data_columns(df), F.col("surplus")),
+        ("duplicate_key_rows", None, keys if whole else [Q], F.col("repeated") if whole else F.lit(None)),
+        *[("distinct_values", c, [c], F.col("distinct_values")) for c in _categoricals(table, df)],
+    ]
+    rows = F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(column).cast("string").alias("column_name"), value.cast("bigint").alias("value"))
+        for check, column, _, value in marks
+    ])
+    repeats = _repeat_counts(df, [[F.col(c) for c in columns] for _, _, columns, _ in marks])
+    return repeats.select(Q, F.lit(stage).alias("stage"), F.get(rows, "mark").alias("row")).select(Q, "stage", "row.*")
 
 
 def table_checks(raw: DataFrame, table: str) -> DataFrame:
-    """Every check of one raw table at both stages: one scan and one grouping of whole rows.
+    """Every check of one raw table at both stages.
 
-    The scan cleans each row and aggregates NULL, date and number checks of
-    the raw values and of the clean values side by side. The grouping of
-    whole raw rows gives the raw duplicate and distinct-value checks; cleaning
-    those distinct rows and grouping again (a smaller set) gives the clean
-    ones, since equal raw rows always clean to equal rows.
+    One aggregate gives the NULL, date and number checks of both, from clean
+    values with the raw ones beside them. For each stage, one shuffle of digests
+    gives duplicate rows, duplicate keys and distinct values.
     """
     renamed = normalize_column_names(raw, table)
     raw_cols = _data_columns(renamed)
@@ -427,13 +430,8 @@ def table_checks(raw: DataFrame, table: str) -> DataFrame:
     ]
     per_column = counts.select(Q, F.explode(F.array(*structs)).alias("e")).select(Q, "e.*")
 
-    raw_distinct = renamed.groupBy(*renamed.columns).agg(F.count(F.lit(1)).alias("_n"))
-    cleaned = clean_table(raw_distinct, table, check=False, passthrough=("_n",))
-    clean_distinct = cleaned.groupBy(Q, *clean_cols).agg(F.sum("_n").alias("_n"))
-    frames = [per_column]
-    frames += _row_checks(raw_distinct, table, "raw", "_n")
-    frames += _row_checks(clean_distinct, table, "clean", "_n")
-    out = _union(frames)
+    repeats = [_stage_repeats(renamed, table, "raw"), _stage_repeats(clean_table(raw, table, check=False), table, "clean")]
+    out = _union([per_column, *repeats])
     always = F.col("check_name").isin("null_count", "distinct_values")
     return out.select(
         Q, F.lit(table).alias("table_name"), "stage", "check_name", "column_name", "value",
@@ -446,33 +444,25 @@ def validation_report(raw: dict[str, DataFrame]) -> DataFrame:
     return _union([table_checks(df, name) for name, df in raw.items()])
 
 
-def _duplicate_counts(df: DataFrame, table: str) -> DataFrame:
-    """(source_quarter, duplicate_rows, duplicate_key_rows) from one grouping of whole rows."""
-    cols = _data_columns(df)
-    distinct = df.groupBy(Q, *cols).agg(F.count(F.lit(1)).alias("_n"))
-    rows = distinct.groupBy(Q).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"))
-    keys = CONTRACTS[table].keys
-    if not all(k in df.columns for k in keys):
-        return rows.withColumn("duplicate_key_rows", F.lit(None).cast("bigint"))
-    per_key = distinct.groupBy(Q, *keys).agg(F.sum("_n").alias("_k"))
-    key_rows = per_key.groupBy(Q).agg(
-        F.coalesce(F.sum(F.when(F.col("_k") > 1, F.col("_k"))), F.lit(0)).cast("bigint").alias("duplicate_key_rows")
-    )
-    return rows.join(key_rows, Q, "left")
-
-
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, columns, NULL cells and duplicate counts of each clean table per quarter.
 
-    Two passes per table: one aggregate for rows and NULL cells, one grouping
-    of whole rows from which both duplicate counts derive.
+    Two passes per table: one aggregate for rows and NULL cells, one shuffle of
+    digests for both duplicate counts.
     """
     frames = []
     for name, df in tables.items():
         nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in df.columns])
         base = df.groupBy(Q).agg(F.count(F.lit(1)).alias("row_count"), F.sum(nulls).alias("null_cells"))
+        keys = CONTRACTS[name].keys
+        whole = all(k in df.columns for k in keys)
+        repeats = _repeat_counts(df, [[F.col(c) for c in _data_columns(df)], [F.col(k) for k in keys] if whole else [F.lit(None)]])
+        repeats = repeats.groupBy(Q).agg(
+            F.max(F.when(F.col("mark") == 0, F.col("surplus"))).alias("duplicate_rows"),
+            F.max(F.when((F.col("mark") == 1) & F.lit(whole), F.col("repeated"))).alias("duplicate_key_rows"),
+        )
         frames.append(
-            base.join(_duplicate_counts(df, name), Q, "left").select(
+            base.join(repeats, Q, "left").select(
                 Q, F.lit(name).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count"),
                 F.lit(len(df.columns)).cast("bigint").alias("column_count"),
                 F.col("null_cells").cast("bigint").alias("null_cells"), "duplicate_rows", "duplicate_key_rows",

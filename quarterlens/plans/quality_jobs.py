@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterlens.operators import clean as C
 from quarterlens.operators import quality as V
 from quarterlens.plans.store import store_of
-from quarterlens.rules.contracts import TABLES
+from quarterlens.rules.contracts import PARTITION_COLUMN, TABLES
 from quarterlens.sources.tables import read_raw_tables
 
 
@@ -88,6 +91,23 @@ def narrow_numeric_types(spark: SparkSession, folder: str) -> DataFrame:
     return V.narrow_numeric_types(clean_tables(spark, folder))
 
 
+def store_compact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean tables with numbers in the narrowest types that hold them, and report what is stored.
+
+    A column has one type over all release quarters, so that they read as one
+    table. Returns each such column's type, rows, NULLs and range as read back.
+    """
+    clean, store = clean_tables(spark, folder), store_of(spark, folder)
+    types: dict[str, dict[str, str]] = {name: {} for name in TABLES}
+    for table, column, kind in V.narrow_numeric_types(clean, by=()).collect():  # a row per column
+        if column != "report_file":  # letters in most releases
+            types[table][column] = kind
+    narrow = {name: df.withColumns({c: F.col(c).cast(kind) for c, kind in types[name].items()}) for name, df in clean.items()}
+    changes = {name: store.write(f"compact/{name}", df, partition_by=[PARTITION_COLUMN]) for name, df in narrow.items()}
+    store.commit(*changes.values())
+    return reduce(DataFrame.union, [V.numeric_ranges(store.open(changes[t]), t, list(c)) for t, c in types.items() if c])
+
+
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """All checks before and after cleaning, kept as a stored table."""
     raw = raw_tables(spark, folder)

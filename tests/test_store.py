@@ -105,3 +105,23 @@ def test_a_model_that_changes_when_stored_does_not_go_live(spark, tmp_path, monk
     with pytest.raises(RuntimeError):
         model_jobs.train_distress_model(spark, folder)
     assert json.dumps(store.live()) == json.dumps(live)
+
+
+def test_compact_tables_keep_every_value(spark, tmp_path):
+    # Made up for the test: years, a null, a repeated row, and amounts that single precision can't hold.
+    subs = [filing("a", fy=2023), filing("b", fy=None, quarter="2023q1"), filing("b", fy=None, quarter="2023q1")]
+    nums = [fact("a", "Revenues", "123456789.5"), fact("b", "Assets", -1, qtrs=0, quarter="2023q1"), fact("b", "Assets", None)]
+    pres = [{"adsh": "a", "report": 200, "line": 1, "inpth": 0, "source_quarter": "2023q2"}]
+    for name, rows in (("sub", subs), ("num", nums), ("pre", pres)):
+        raw_table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r.column_name: tuple(r)[2:] for r in quality_jobs.store_compact_tables(spark, str(tmp_path)).collect()}
+    assert found == {
+        "fiscal_year": ("smallint", 3, 2, 2023.0, 2023.0),
+        "reported_value": ("double", 3, 1, -1.0, 123456789.5),
+        "quarters": ("tinyint", 3, 0, 0.0, 1.0),
+        "report_number": ("smallint", 1, 0, 200.0, 200.0),
+        "line_number": ("tinyint", 1, 0, 1.0, 1.0),
+        "is_parenthetical": ("tinyint", 1, 0, 0.0, 0.0),
+    }
+    stored, clean = store_of(spark, str(tmp_path)).read("compact/num"), quality_jobs.clean_facts(spark, str(tmp_path))
+    assert sorted(map(str, stored.select(clean.columns).collect())) == sorted(map(str, clean.collect()))
