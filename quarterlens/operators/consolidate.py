@@ -390,21 +390,25 @@ def filing_completeness(rows: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_filings(rows: DataFrame) -> DataFrame:
-    """Keep one row per (company_name, report_period).
+def filing_rank() -> Column:
+    """Ordered struct of a whole panel row: of a company and period's rows, the greatest stands in the panel.
 
     Order: most KPIs, lowest form rank, greatest filing_id, greatest
     source_quarter; remaining columns break any tie deterministically.
     """
     others = [c for c in PANEL_COLUMNS if c not in ("company_name", "report_period", "filing_id", Q)]
-    key = F.struct(
+    return F.struct(
         kpi_count().alias("_n"),
         (-form_rank(F.col("form_type"))).alias("_r"),
         F.col("filing_id").alias("filing_id"),
         F.col(Q).alias(Q),
         *[F.col(c).alias(c) for c in others],
     )
-    best = rows.groupBy("company_name", "report_period").agg(F.max(key).alias("b"))
+
+
+def dedupe_filings(rows: DataFrame) -> DataFrame:
+    """Keep one row per (company_name, report_period), the one that ranks first (``filing_rank``)."""
+    best = rows.groupBy("company_name", "report_period").agg(F.max(filing_rank()).alias("b"))
     return best.select(
         *[F.col(f"b.{c}").alias(c) if c not in ("company_name", "report_period") else F.col(c) for c in PANEL_COLUMNS]
     )

@@ -198,6 +198,36 @@ def fit_distress_model(split: DataFrame) -> PipelineModel:
     return _pipeline().fit(train.checkpoint())
 
 
+def year_ahead_pairs(labelled: DataFrame) -> DataFrame:
+    """Labelled panel rows with what became of the company: ``later_label`` and ``later_period``.
+
+    The later row is 350 to 380 days on, the latest if there are several; both are NULL without one.
+    """
+    ahead = Window.partitionBy("company_name").orderBy(F.unix_date("report_period")).rangeBetween(350, 380)
+    later = F.last(F.struct("report_period", "risk_label")).over(ahead)
+    rows = labelled.where("company_name is not null and report_period is not null").withColumn("later", later)
+    return rows.withColumns({"later_label": F.col("later.risk_label"), "later_period": F.col("later.report_period")}).drop("later")
+
+
+def fit_forecast(pairs: DataFrame) -> PipelineModel:
+    """A forest that learns the later label from the earlier row's features."""
+    train = pairs.select(*FEATURES, F.col("later_label").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    return _pipeline().fit(train.checkpoint())
+
+
+def forecast_accuracy(test: DataFrame, model: PipelineModel) -> DataFrame:
+    """Share of test pairs whose later label the model names, next to expecting no change and the commonest label."""
+    scored = score_distress(test, model, keys=["risk_label", "later_label"])
+    right = lambda c: F.avg((F.col(c) == F.col("later_label")).cast("double"))
+    labels = [F.avg((F.col("later_label") == label).cast("double")) for label in range(len(CLASS_NAMES))]
+    return scored.agg(
+        F.count("*").alias("pairs"),
+        right("predicted_label").alias("accuracy"),
+        right("risk_label").alias("no_change_accuracy"),
+        F.greatest(*labels).alias("majority_share"),
+    )
+
+
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store the pipeline and its metadata under a new folder ``path`` (never over an existing one)."""
     model.write().save(f"{path}/pipeline")
@@ -240,9 +270,8 @@ def score_distress(features: DataFrame, model: PipelineModel | None, keys: list[
     names = F.array(*[F.lit(n) for n in CLASS_NAMES])
     return probs.select(
         *keys,
-        F.col("_p")[0].alias("prob_low"),
-        F.col("_p")[1].alias("prob_medium"),
-        F.col("_p")[2].alias("prob_high"),
+        # A class that no training row had has no place in the array.
+        *[F.coalesce(F.get("_p", F.lit(i)), F.lit(0.0)).alias(c) for i, c in enumerate(("prob_low", "prob_medium", "prob_high"))],
         label.alias("predicted_label"),
     ).withColumn("risk_name", F.element_at(names, F.col("predicted_label").cast("int") + 1))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlens.functions.columns import div
+from quarterlens.rules.concepts import EXACT_TAGS, INSTANT_KPIS
 from quarterlens.rules.contracts import PARTITION_COLUMN
 
 Q = PARTITION_COLUMN
@@ -95,6 +96,35 @@ def standalone_quarter_flows(filings: DataFrame, facts: DataFrame) -> DataFrame:
     ).where("amount is not null")
 
 
+def trailing_year_kpis(filings: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each flow KPI over the twelve months up to every report date, whatever the fiscal calendar.
+
+    The amount of an element is its annual figure, or else the sum of four
+    successive single quarters. Of the elements that stand for a KPI, the one
+    listed first among those with an amount counts.
+    """
+    rows = [(tag, kpi, i) for kpi, tags in EXACT_TAGS.items() if kpi not in INSTANT_KPIS for i, tag in enumerate(tags)]
+    elements = F.broadcast(facts.sparkSession.createDataFrame(rows, "financial_tag string, kpi string, place int"))
+    facts = facts.join(elements.select("financial_tag").distinct(), "financial_tag", "left_semi")
+    date = ["company_id", "financial_tag", "unit", "report_date"]
+    annual = reported_facts(filings, facts.where("quarters = 4 and not contains(lower(unit), 'shares')"))
+
+    least, most = QUARTER_DAYS
+    before = Window.partitionBy(*date[:3]).orderBy(F.unix_date("report_date")).rangeBetween(-most, -least)
+    quarters = standalone_quarter_flows(filings, facts).withColumn("total", F.col("amount"))
+    for _ in range(3):  # each adds the sum up to the latest date about a quarter earlier
+        quarters = quarters.withColumn("total", F.col("amount") + F.last("total").over(before))
+
+    amounts = annual.select(*date, F.col("last.value").alias("annual"), F.lit(None).cast("double").alias("total")).union(
+        quarters.where("total is not null").select(*date, F.lit(None).cast("double"), "total")
+    )
+    amounts = amounts.groupBy(*date).agg(F.max("annual").alias("annual"), F.max("total").alias("total"))
+    basis = F.when(F.col("annual").isNotNull(), "annual").otherwise("quarters")
+    choice = F.struct("place", "financial_tag", F.coalesce("annual", "total").alias("amount"), basis.alias("basis"))
+    chosen = amounts.join(elements, "financial_tag").groupBy("company_id", "unit", "report_date", "kpi").agg(F.min(choice).alias("c"))
+    return chosen.select("company_id", "unit", "report_date", "kpi", "c.amount", "c.financial_tag", "c.basis")
+
+
 def segment_breakdown(filings: DataFrame, facts: DataFrame) -> DataFrame:
     """Current figures of each filing by the members of one axis, with their share of the whole.
 

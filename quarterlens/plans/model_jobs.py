@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarterlens.functions.columns import quarter_label
 from quarterlens.operators import distress as L
+from quarterlens.operators.market import market_metrics, quarter_calendar
 from quarterlens.plans.panel_jobs import analysable, panel
 from quarterlens.plans.store import Store, input_signature, store_of
 
@@ -130,3 +132,28 @@ def prediction_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return j.agg(F.avg((F.col("predicted_label") == F.col("risk_label")).cast("double")).alias("agreement")).select(
         "agreement", (per.agg(F.max("n")).scalar() / total).alias("majority_share")
     )
+
+
+def forecast_distress(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's distress class a year after its latest panel row.
+
+    The model learns from pairs of a company's rows a year apart. Pairs that end
+    in the last four calendar quarters test it; all earlier ones train it. Model
+    and accuracy are stored together. Without training pairs there are no rows.
+    """
+    store, key = store_of(spark, folder), input_signature(spark, folder)
+    rows = L.year_ahead_pairs(L.labelled_rows(panel(spark, folder))).checkpoint()
+    calendar = quarter_calendar(market_metrics(analysable(spark, folder)))
+    first_test = calendar.where("in_trailing").agg(F.min("quarter_label")).first()[0]
+    pairs = rows.where("later_label is not null")
+    testing = F.coalesce(quarter_label("later_period") >= F.lit(first_test), F.lit(False))
+    train, test = pairs.where(~testing), pairs.where(testing)
+    latest = rows.withColumn("place", F.row_number().over(Window.partitionBy("company_name").orderBy(F.desc("report_period"))))
+    latest, keys = latest.where("place = 1"), ["company_name", "report_period", "risk_label"]
+    if train.isEmpty():
+        return L.score_distress(latest, None, keys).drop("risk_name")
+    model, path = L.fit_forecast(train), store.new_folder("forecast_model")
+    L.save_model(spark, model, f"{store.root}/{path}")
+    accuracy = store.write("forecast_accuracy", L.forecast_accuracy(test, model), key)
+    store.commit({"forecast_model": {"path": path, "key": key}}, accuracy)
+    return L.score_distress(latest, model, keys).drop("risk_name")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.operators import consolidate as K
 from quarterlens.operators import coverage as M
+from quarterlens.operators import history as H
 from quarterlens.operators.clean import clean_table
 from quarterlens.plans.incremental import rebuild_panel, refresh_panel
 from quarterlens.plans.store import input_signature, store_of
@@ -98,6 +99,22 @@ def consolidation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return store_of(spark, folder).read("consolidation_summary")
 
 
+def stored_filing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-filing rows that the stored panel was made from."""
+    panel(spark, folder)
+    return store_of(spark, folder).read("filing_rows")
+
+
+def panel_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the panel said at any past moment."""
+    return H.panel_versions(stored_filing_rows(spark, folder), tables(spark, folder).filings)
+
+
+def company_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies with several names, and names that several companies share."""
+    return H.company_identity_conflicts(stored_filing_rows(spark, folder))
+
+
 def refresh_panel_with_new_quarter(spark: SparkSession, folder: str, quarter: str | None = None) -> DataFrame:
     """Fold one more release quarter into the stored panel, which then equals a full rebuild (see ``incremental``)."""
     return refresh_panel(spark, folder, quarter)

@@ -20,6 +20,12 @@ def standalone_quarter_flows(spark: SparkSession, folder: str) -> DataFrame:
     return reported.standalone_quarter_flows(t.filings, t.facts)
 
 
+def trailing_year_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Each flow KPI over the twelve months up to every report date."""
+    t = tables(spark, folder)
+    return reported.trailing_year_kpis(t.filings, t.facts)
+
+
 def segment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each filing's current figures by product, region or other axis."""
     t = tables(spark, folder)

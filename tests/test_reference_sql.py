@@ -15,6 +15,7 @@ JOBS = {
     "filing_completeness": panel_jobs.filing_completeness,
     "consolidate_kpi_panel": panel_jobs.consolidate_kpi_panel,
     "consolidation_summary": panel_jobs.consolidation_summary,
+    "company_identity_conflicts": panel_jobs.company_identity_conflicts,
     "analysable_companies": panel_jobs.analysable_companies,
     "company_directory": company_jobs.company_directory,
     "derived_ratios": company_jobs.derived_ratios,

@@ -16,6 +16,7 @@ JOBS = {
     "restated_facts": reported_jobs.restated_facts,
     "standalone_quarter_flows": reported_jobs.standalone_quarter_flows,
     "segment_breakdown": reported_jobs.segment_breakdown,
+    "trailing_year_kpis": reported_jobs.trailing_year_kpis,
 }
 
 
