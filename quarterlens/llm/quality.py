@@ -9,8 +9,8 @@ from quarterlens.llm.common import WORD, let, stored, words_of
 from quarterlens.llm.components import connected_components
 
 SYMBOLS = r"[#*$%&|<>]"
-# Window hashes in a text's sketch, and how many of them look for near copies.
-SKETCH = 32
+# Hashes of five-word windows in a text's sketch, and how many of them look for near copies.
+SKETCH = 64
 PROBES = 8
 
 
@@ -55,7 +55,7 @@ def line_key(source: Column, line: Column) -> Column:
 
 
 def near_copies(texts: DataFrame, min_shared_percent: int) -> DataFrame:
-    """Link texts (``key``, ``host``, ``sketch``) of a host that share most of their three-word windows.
+    """Link texts (``key``, ``host``, ``sketch``) of a host that share most of their five-word windows.
 
     A sketch holds the smallest window hashes of a text. Texts that share one of
     the first ``PROBES`` are compared with the smallest key among them, so pairs
@@ -78,8 +78,13 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """What the rules need to know of each text: its measures, the keys of its lines, and its sketch."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    # The upper half of a hash sorts like the hash and takes half the room.
-    short = F.transform("hashes", lambda h: F.shiftright(h, 32).cast("int"))
+
+    def five_words(hashes: Column) -> Column:
+        """A short hash of each five-word window, from those of its first and last three words."""
+        starts = F.sequence(F.lit(0), F.size(hashes) - 3)
+        wide = F.transform(starts, lambda i: F.shiftright(F.xxhash64(F.get(hashes, i), F.get(hashes, i + 2)), 32).cast("int"))
+        return F.when(F.size(hashes) >= 3, wide).otherwise(F.array().cast("array<int>"))
+
     return (
         docs.select("source", "text", words_of(F.col("text")).alias("words"), lines.alias("lines"))
         .select(
@@ -95,7 +100,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         .select(
             "*",
             let(F.col("hashes"), words_in_repeats).cast("long").alias("n_repeat_words"),
-            F.slice(F.sort_array(F.array_distinct(short)), 1, SKETCH).alias("sketch"),
+            F.slice(F.sort_array(F.array_distinct(let(F.col("hashes"), five_words))), 1, SKETCH).alias("sketch"),
         )
         .drop("hashes")
     )
@@ -125,7 +130,7 @@ def judge_quality(
     max_repeat_percent: int = 50,
     max_line_docs: int = 50,
     min_left_percent: int = 50,
-    min_shared_percent: int = 60,
+    min_shared_percent: int = 80,
 ) -> DataFrame:
     """Measure each text, remove lines that recur across documents, and decide which documents stay.
 
@@ -136,7 +141,7 @@ def judge_quality(
     ``max_line_docs`` different texts of the host carry it. Copies of one text
     must not make its own lines look like furniture, so exact copies count once,
     and so do texts linked by steps that share at least ``min_shared_percent``
-    of their three-word windows. A document goes if removing furniture leaves
+    of their five-word windows. A document goes if removing furniture leaves
     less than ``min_left_percent`` of its words.
 
     Returns ``doc_id``, ``text`` (without furniture), ``n_words``,

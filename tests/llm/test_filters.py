@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 import corpus_pipeline
@@ -92,6 +93,35 @@ def test_copies_do_not_hide_a_recurring_line(spark):
         assert len(found) == 72 and {r["n_furniture_words"] for r in found} == {words}
 
 
+@pytest.mark.parametrize("own", [60, 30, 20, 10])
+def test_pages_that_are_mostly_menu_go(spark, own):
+    menu = invented_words("menu", 80)
+    docs = spark.createDataFrame([(k, f"{menu}\n{invented_words(k, own)}", "host") for k in range(20)], "doc_id long, text string, source string")
+    found = quality.judge_quality(docs, max_line_docs=10).collect()
+    assert {(r["n_furniture_words"], r["kept"]) for r in found} == {(80, False)}
+
+
+def test_most_near_copies_are_linked(spark):
+    # Made-up texts in groups of twenty, each copy with one word replaced, anywhere.
+    rng = np.random.default_rng(4)
+    rows = []
+    for group in range(30):
+        words = np.array(invented_words(group, 200).split(), object)
+        for copy in range(20):
+            edited = words.copy()
+            edited[rng.integers(200)] = f"edit{copy}"
+            rows.append((" ".join(edited), "host", group))
+    docs = spark.createDataFrame(rows, "text string, source string, n int")
+    texts = quality.measure_texts(docs).cache()
+    links = {r["node"]: r["root"] for r in quality.near_copies(texts, 80).collect()}
+    keys = docs.select("n", quality.text_key(docs["source"], docs["text"]).alias("key")).collect()
+    families = {}
+    for r in keys:
+        families.setdefault(r["n"], []).append(links.get(r["key"], r["key"]))
+    linked = sum(max(map(roots.count, roots)) for roots in families.values())
+    assert linked >= 0.9 * len(rows) and len({root for roots in families.values() for root in roots}) >= 30
+
+
 def test_lines_of_short_documents_count(spark):
     notice = "please log in to read this page"
     rows = [(k, f"{notice}\n{invented_words(k, 60 if k < 5 else 9)}", "host") for k in range(20)]
