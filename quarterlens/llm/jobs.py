@@ -33,9 +33,9 @@ URL_RULES = [
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes from each document."""
+    """How many words the training mix takes from each document, and in which slot of its schedule it begins."""
     pieces = mixing.mix_sources(read_table(spark, folder, "documents"))
-    return mixing.words_taken(pieces).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.words_taken(pieces).select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

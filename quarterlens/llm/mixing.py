@@ -132,9 +132,13 @@ def mix_sources(
 
 
 def words_taken(pieces: DataFrame) -> DataFrame:
-    """One row per document of a mix with the words that it gives, repeats counted."""
+    """One row per document of a mix with the words that it gives, repeats counted.
+
+    ``first_slot`` is the first slot of the schedule that takes from the document,
+    null if none does.
+    """
     return pieces.groupBy("source", "place", "doc_id", "size", "source_size", "target").agg(
-        F.sum("words").alias("taken")
+        F.sum("words").alias("taken"), F.min("slot").alias("first_slot")
     )
 
 

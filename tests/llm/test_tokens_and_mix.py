@@ -149,3 +149,22 @@ def test_pipeline_stages_keep_columns(spark, docs, no_docs, repeated):
             assert left.columns == docs.columns
             left = spark.createDataFrame(left.collect(), left.schema)
         assert corpus_pipeline.STAGES[-1][1](spark, left, "").count() == left.count()
+
+
+def test_any_stretch_of_the_schedule_has_the_target_shares(spark):
+    rows = [(k, "word " * (20 + k % 30), "abc"[k % 7 % 3]) for k in range(3000)]
+    pieces = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=100)
+    found = sorted(pieces.where("words > 0").collect(), key=lambda r: r["slot"])
+    targets = {r["source"]: r["target"] for r in found}
+    slots = found[-1]["slot"] + 1
+    for tenth in range(10):
+        words = Counter()
+        for r in found:
+            if r["slot"] * 10 // slots == tenth:
+                words[r["source"]] += r["words"]
+        for source, target in targets.items():
+            assert abs(words[source] / sum(words.values()) - target / sum(targets.values())) < 0.03
+    first = {}
+    for r in reversed(found):
+        first[r["doc_id"]] = r["slot"]
+    assert {r["doc_id"]: r["first_slot"] for r in mixing.words_taken(pieces).where("taken > 0").collect()} == first
