@@ -12,7 +12,7 @@ from quarterlens.operators.clean import clean_table
 from quarterlens.plans.store import Store, store_of
 from quarterlens.rules.contracts import PARTITION_COLUMN, TABLES
 from quarterlens.sources import archives, release_text
-from quarterlens.sources.tables import ReleaseTables, read_extra
+from quarterlens.sources.tables import ReleaseTables, read_extra, table_paths
 
 Q = PARTITION_COLUMN
 
@@ -45,14 +45,19 @@ def panel_from_text_releases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_quarter_archives(spark: SparkSession, folder: str, quarter: str | None = None) -> DataFrame:
-    """Load every archive in ``release_archives``, or one quarter's, into clean tables and report on each.
+    """Load every archive, or one quarter's, into clean tables and report on each.
+
+    The archives are the rows of ``release_archives`` or, without that table, the
+    folder's ZIP files.
 
     Returns a row per archive and table with the table's rows; a corrupt archive
     has one row, with the error.
     """
     store = store_of(spark, folder)
     staging = f"{store.root}/{store.new_folder('archives/staging')}"
-    archives.extract_archives(read_extra(spark, folder, "release_archives"), staging, quarter)
+    landed = bool(table_paths(spark, folder, "release_archives"))
+    found = read_extra(spark, folder, "release_archives") if landed else archives.archives_in_folder(spark, folder)
+    archives.extract_archives(found, staging, quarter)
     changes = clean_text_tables(store, "archives", archives.archive_files(spark, staging), carry=("archive_id",))
     store.commit(*changes.values())
     clean = {table: store.open(change) for table, change in changes.items()}

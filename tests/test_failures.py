@@ -9,7 +9,8 @@ from helpers import fact, filing, raw_table
 from quarterlens.operators.clean import clean_table
 from quarterlens.plans import incremental
 from quarterlens.plans.store import Store
-from quarterlens.sources.archives import archive_files, archive_status, archives_in_folder, extract_archives
+from quarterlens.plans.text_jobs import read_quarter_archives
+from quarterlens.sources.archives import archive_files, archive_members, archive_status, archives_in_folder, extract_archives
 from quarterlens.sources.release_text import table_rows
 from quarterlens.sources.tables import ReleaseTables
 
@@ -34,6 +35,33 @@ def test_a_damaged_member_leaves_other_archives_alone(spark, tmp_path):
     assert {r["source_quarter"] for r in archive_files(spark, staging).collect()} == {"2021q2"}
 
 
+def test_each_table_of_an_archive_file_is_a_task(spark, tmp_path):
+    # Archives made up for the test: one whole, one with a damaged table beside an intact one, one that is no ZIP file,
+    # one without tables.
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    text = "adsh\tcik\n" + "".join(f"{k * k}\t{k}\n" for k in range(3000))
+    for name, tables in {"a b%20 2021q1.zip": "sub num tag pre", "2021q2.zip": "sub num", "2021q4.zip": ""}.items():
+        with zipfile.ZipFile(folder / name, "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("readme.htm", "<html>")
+            for table in tables.split():
+                z.writestr(f"data/{table}.txt", text)
+    damaged = bytearray((folder / "2021q2.zip").read_bytes())
+    damaged[200:500] = b"\xff" * 300
+    (folder / "2021q2.zip").write_bytes(damaged)
+    (folder / "2021q3.zip").write_text("<html>")
+    members = archive_members(archives_in_folder(spark, str(folder))).collect()
+    assert sorted(r["task"] for r in members) == list(range(8))
+    staging = str(tmp_path / "staging")
+    extract_archives(archives_in_folder(spark, str(folder)), staging)
+    status = {r["source_quarter"]: (r["status"], r["members"]) for r in archive_status(spark, staging).collect()}
+    assert status == {"2021q1": ("ok", 4), "2021q2": ("corrupt", 2), "2021q3": ("corrupt", 0), "2021q4": ("ok", 0)}
+    files = archive_files(spark, staging)
+    assert {(r["source_quarter"], r["table_name"]) for r in files.collect()} == {("2021q1", t) for t in ("sub", "num", "tag", "pre")}
+    found = read_quarter_archives(spark, str(folder), "2021Q3").collect()
+    assert [(r["status"], r["rows"]) for r in found] == [("corrupt", None)]
+
+
 def test_archives_keep_equal_lines_of_long_tables(spark, tmp_path):
     # Made up for the test: one line over and over, several blocks long; the same archive is there twice.
     columns = "adsh\ttag\tversion\tddate\tqtrs\tuom\tsegments\tcoreg\tvalue\tfootnote\n"
