@@ -25,11 +25,23 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     """How far from the end of a word its tokens can still change when the word goes on.
 
     Merges apply in the order of the list, since a token is made before any
-    merge that uses it. Text that follows can change a token only by a merge
-    across the border of what has changed so far, and each rule moves that
-    border left once, by its left part. The sum over all rules is thus enough.
+    merge that uses it. What follows the word changes the tokens from some border
+    on. A merge across that border moves it left by the merge's left part, and a
+    later merge moves it on only if its right part begins at the new border, so
+    begins with that left part. The longest such chain bounds the change. One
+    more character covers the mark that ends a word.
     """
-    return sum(len(left) for left, _ in merges)
+    first_parts: dict[str, set[str]] = {}  # of each token, what it was merged from
+    reach: dict[str, int] = {}  # the longest chain so far that ends with this left part
+    for left, right in merges:
+        begins, longest = [right], 0
+        while begins:
+            token = begins.pop()
+            longest = max(longest, reach.get(token, 0))
+            begins.extend(first_parts.get(token, ()))
+        reach[left] = max(reach.get(left, 0), len(left) + longest)
+        first_parts.setdefault(left + right, set()).add(left)
+    return 1 + max(reach.values(), default=0)
 
 
 def encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[tuple[str, list[int]]]:

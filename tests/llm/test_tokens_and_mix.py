@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 import corpus_pipeline
 from quarterlens.llm import bpe, language_model, mixing, sharding, token_counts
@@ -49,6 +50,41 @@ def test_ids_and_text_match_the_library(docs, rows, no_docs, definition):
     assert bpe.encode_documents(no_docs, content).count() == 0
 
 
+def test_tokens_before_the_lookahead_are_final():
+    # Merge lists and words made up for the test.
+    rng = random.Random(11)
+    chains = 0
+    for _ in range(400):
+        tokens, merges = ["a", "b", "c"], []
+        for _ in range(rng.randrange(1, 25)):
+            pair = rng.choice(tokens), rng.choice(tokens)
+            if "".join(pair) not in tokens:
+                merges.append(pair)
+                tokens.append("".join(pair))
+        model = BPE({t: k for k, t in enumerate(tokens)}, merges)
+        ends = lambda word, model=model: {(t.value, t.offsets[1]) for t in model.tokenize(word)}
+        lookahead = bpe.sufficient_lookahead(merges)
+        chains += lookahead > 1 + max((len(left) for left, _ in merges), default=0)
+        for _ in range(60):
+            word = "".join(rng.choices("abc", k=rng.randrange(1, 60)))
+            cut = rng.randrange(len(word))
+            early = {t for t in ends(word[:cut]) if t[1] <= cut - lookahead} if cut else set()
+            assert early <= ends(word)
+    assert chains > 100
+
+
+def test_words_longer_than_the_real_lookahead_stream(definition):
+    content = definition("word_bpe_49k.json")
+    coder, whole = bpe.Encoder(content), plain_tokenizer(content)
+    assert coder.lookahead < 1000
+    rng = random.Random(3)
+    pieces = [t.removesuffix("</w>") for t in whole.get_vocab() if t.removesuffix("</w>").isascii() and t.removesuffix("</w>").isalpha()]
+    # Made up for the test: joined tokens, one letter over and over, digits and signs without a place to cut.
+    words = ["".join(rng.choices(sorted(pieces), k=3000)), "a" * 9001, "haha" * 2000, "7" * 5000, "=-" * 3000, "don't" * 900]
+    for word, ids in zip(words, coder.encode(words), strict=True):
+        assert list(ids) == whole.encode(word, add_special_tokens=False).ids
+
+
 def test_long_words_stream_and_bytes_decode_in_parts(definition):
     content = definition("word_bpe_49k.json")
     rng = random.Random(2)
