@@ -93,3 +93,50 @@ def test_forest_round_trip(spark, sf001):
     majority = test_rows.groupBy("risk_label").count().agg({"count": "max"}).first()[0] / test_rows.count()
     assert rep["accuracy"].precision > majority
     assert L.score_distress(feats_df, None).count() == 0
+
+
+def test_class_weights_balance_the_training_rows(spark):
+    rows = [(0, "train")] * 6 + [(0, "test")] * 2 + [(1, "train")] * 3 + [(2, "train"), (2, "test")]
+    found = L.class_balance(spark.createDataFrame(rows, "risk_label long, split string")).collect()
+    assert {tuple(r) for r in found} == {(0, 8, 6, 10 / 18), (1, 3, 3, 10 / 9), (2, 2, 1, 10 / 3)}
+
+
+def test_serving_features_take_the_latest_filing_and_one_for_missing_bases(spark):
+    old, new = "2022-12-31", "2023-03-31"
+    figures = {"total_assets": 8.0, "total_liabilities": 4.0, "equity": 2.0, "revenue": 16.0, "operating_income": 4.0,
+               "net_income": 2.0, "operating_cash_flow": 1.0, "receivables": 3.0, "payables": 2.0}
+    rows = [
+        {"company_name": "A", "report_period": old, "total_assets": 99.0},
+        {"company_name": "A", "report_period": new, **figures},
+        {"company_name": "B", "report_period": new, "total_assets": 0.0, "equity": 5.0, "net_income": 3.0, "receivables": 7.0,
+         "payables": 0.0},
+    ]
+    found = {r[0]: tuple(r)[2:] for r in L.serving_features(panel_row(spark, rows)).collect()}
+    assert found == {"A": (0.5, 0.25, 0.25, 2.0, 4.0, 0.125, 1.5, 0.25), "B": (1.0, 0.0, 3.0, 1.0, 0.2, 3.0, 0.0, 0.0)}
+
+
+def test_contributions_follow_direction_importance_and_size(spark):
+    features = ", ".join(f"{f} double" for f in L.FEATURES)
+    serving = spark.createDataFrame([("A", None, *[3.0] * 7, -7.0)], f"company_name string, report_period date, {features}")
+    baselines = spark.createDataFrame([(f, 1.0, 2.0) for f in L.FEATURES], "feature string, median double, std_dev double")
+    weights = [0.25, 0.125, 0.0, 0.125, 0.25, 0.0625, 0.0625, 0.125]
+    importances = [(f, k, w) for k, (f, w) in enumerate(zip(L.FEATURES, weights, strict=True), 1)]
+    importances = spark.createDataFrame(importances, "feature string, position long, importance double")
+    contributions = L.risk_contributions(serving, baselines, importances)
+    # More debt, leverage or accruals than usual speak for distress; the others, when high, against it.
+    assert [(r["order"], r["feature"], r["deviation"], r["contribution"]) for r in contributions.orderBy("order").collect()] == [
+        (1, "roa", 1.0, 0.0),
+        (2, "sloan_ratio", 1.0, 0.0625),
+        (3, "receivables_to_payables", 1.0, -0.0625),
+        (4, "operating_margin", 1.0, -0.125),
+        (5, "asset_turnover", 1.0, -0.125),
+        (6, "debt_to_assets", 1.0, 0.25),
+        (7, "equity_multiplier", 1.0, 0.25),
+        (8, "cash_flow_to_debt", -4.0, 0.5),
+    ]
+    scores = spark.createDataFrame(
+        [("A", None, "High", 0.75), ("B", None, "Low", 0.25)],
+        "company_name string, report_period date, risk_name string, prob_high double",
+    )
+    told = {tuple(r)[0]: tuple(r)[2:] for r in L.explain_latest_risk(scores, contributions).collect()}
+    assert told == {"A": ("High", 0.75, "cash_flow_to_debt", 0.5), "B": ("Low", 0.25, None, None)}
