@@ -38,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(*smallest).withColumn("low", F.least("a", "low"))
         hung = with_lowest(both, lowest, 2 * state[0]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        hung = stored(hung)  # the next step reads it three times
         lowest = hung.groupBy("a").agg(*smallest)
         rest = with_lowest(hung, lowest, state[0]).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges, before = stored(rest.union(lowest.select("a", "low")).distinct()), state
