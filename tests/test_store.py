@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from helpers import fact, filing, raw_table
 from quarterlens.operators import distress as L
@@ -27,6 +28,18 @@ def test_one_commit_makes_all_changes_live(spark, tmp_path):
     assert len(store.superseded()) == 2 and names_in(spark, f"{store.root}/absent") == []
 
 
+def test_rows_are_dealt_to_their_parts_without_a_sort(spark, tmp_path, monkeypatch):
+    key, used, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **kw: (used.append(int(spark.conf.get(key))), write(*args, **kw)))
+    store = Store(spark, f"{tmp_path}/store")
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "cast(id % 40 as string) as part_of")
+    for change in (store.write("whole", rows, partition_by=["part_of"]), store.write_parts("parts", rows, "part_of")):
+        assert {(r.id, r.part_of) for r in store.open(change).collect()} == {(i, str(i % 40)) for i in range(400)}
+    # Spark sorts a task's rows by part unless it may keep several files open.
+    assert len(used) == 2 and min(used) > 12 and spark.conf.get(key) == before
+
+
 def test_a_file_is_created_once(spark, tmp_path):
     assert create_text(spark, f"file://{tmp_path}/a/1.json", "one") and not create_text(spark, f"{tmp_path}/a/1.json", "two")
     assert (tmp_path / "a" / "1.json").read_text() == "one" and names_in(spark, f"{tmp_path}/a") == ["1.json"]
