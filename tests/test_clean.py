@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from helpers import fact, filing, raw_table
+from quarterlens.functions.columns import strip_text
 from quarterlens.operators import clean as C
 
 
@@ -24,6 +25,15 @@ def test_strip_any_white_space_and_keep_null(spark):
     assert rows["a2"].company_name is None
 
 
+def test_only_values_with_outer_white_space_are_trimmed(spark):
+    texts = ["a", " a", "a\u3000", "\u00a0a b\x1f", "\u00e9a", "a\u00e9", "\x7fa\x7f", "", " \t", "~", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = frame.select("t", strip_text("t").alias("s"))
+    assert [r.s for r in found.collect()] == [t if t is None else t.strip() for t in texts]
+    # Trimming is the slow branch of a choice.
+    assert "CASE WHEN" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dates_need_eight_digits_of_a_real_day(spark):
     sub = raw_table(
         spark,
