@@ -36,6 +36,22 @@ def test_report_matches_individual_checks(spark):
     assert clean_dates and all(v[0] is not None for v in clean_dates)
 
 
+def test_stored_clean_tables_give_the_same_report(spark):
+    folder = os.path.join(data_root(), "odd")
+    raw, clean = quality_jobs.raw_tables(spark, folder), quality_jobs.clean_tables(spark, folder)
+    stored = V.validation_report({"sub": raw["sub"]}, clean)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, V.validation_report({"sub": raw["sub"]}).collect()))
+
+
+def test_each_row_sends_its_digests_once(spark):
+    rows = spark.createDataFrame([("q", "a", 1), ("q", "a", 1), ("q", "a", 2), ("q", "b", 1), ("q", None, 1)], "source_quarter string, filing_id string, n int")
+    (found,) = V.table_summary({"sub": rows}).collect()
+    assert (found.row_count, found.duplicate_rows, found.duplicate_key_rows) == (5, 1, 3)
+    # Neither a copy per check nor a count of nearly unique rows stands before the shuffle.
+    plan = V.duplicate_rows({"sub": rows})._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "RepartitionByExpression" in plan
+
+
 def test_summary_matches_individual_checks(spark):
     folder = os.path.join(data_root(), "odd")
     clean = quality_jobs.clean_tables(spark, folder)
