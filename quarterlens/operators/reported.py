@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlens.functions.columns import div
+from quarterlens.functions.tasks import task_count
 from quarterlens.rules.concepts import EXACT_TAGS, INSTANT_KPIS
 from quarterlens.rules.contracts import PARTITION_COLUMN
 
@@ -24,16 +25,20 @@ def _empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit("")) == ""
 
 
-def reported_facts(filings: DataFrame, facts: DataFrame) -> DataFrame:
+def reported_facts(filings: DataFrame, facts: DataFrame, tasks: int) -> DataFrame:
     """Each whole-entity fact with the first and the last filing that gives it.
 
     A filing listed several times counts once, by its earliest acceptance; one
     never accepted is left out. A filing that gives a fact several different
     values doesn't count for that fact. ``first`` and ``last`` are structs of
     ``accepted``, ``filing_id`` and ``value``.
+
+    Rows are dealt to ``tasks`` tasks twice: by filing, then by company and element.
+    Few facts repeat within a filing, so none are combined before.
     """
     once = (
         filings.where("accepted is not null")
+        .repartition(tasks, "filing_id")
         .groupBy("filing_id")
         .agg(F.min(F.struct("accepted", "company_id")).alias("taken"))
         .select("filing_id", "taken.accepted", "taken.company_id")
@@ -43,13 +48,14 @@ def reported_facts(filings: DataFrame, facts: DataFrame) -> DataFrame:
     )
     given = (
         whole.select("filing_id", *FACT[1:], "reported_value")
+        .repartition(tasks, "filing_id")
         .join(once, "filing_id")
         .groupBy("filing_id", "accepted", *FACT)
         .agg(F.min("reported_value").alias("value"), F.max("reported_value").alias("most"))
         .where("value = most")
     )
     filing = F.struct("accepted", "filing_id", "value")
-    return given.groupBy(*FACT).agg(
+    return given.repartition(tasks, "company_id", "financial_tag").groupBy(*FACT).agg(
         F.count("*").alias("filings"), F.min(filing).alias("first"), F.max(filing).alias("last")
     )
 
@@ -57,7 +63,7 @@ def reported_facts(filings: DataFrame, facts: DataFrame) -> DataFrame:
 def restated_facts(filings: DataFrame, facts: DataFrame) -> DataFrame:
     """Facts whose last filing gives another value than the first one."""
     first, last = F.col("first.value"), F.col("last.value")
-    return reported_facts(filings, facts).where(first != last).select(
+    return reported_facts(filings, facts, task_count(facts)).where(first != last).select(
         *FACT,
         "filings",
         F.col("first.filing_id").alias("first_filing_id"),
@@ -68,14 +74,15 @@ def restated_facts(filings: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def standalone_quarter_flows(filings: DataFrame, facts: DataFrame) -> DataFrame:
+def standalone_quarter_flows(filings: DataFrame, facts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Single-quarter amounts: as reported, else the difference of two year-to-date amounts.
 
     Of a fact reported several times, the last filing's value counts. The
     shorter period must end about a quarter earlier; only reported amounts are
     subtracted. The window spans one company's dates for one element.
     """
-    flows = reported_facts(filings, facts.where("quarters between 1 and 4 and not contains(lower(unit), 'shares')"))
+    amounts = facts.where("quarters between 1 and 4 and not contains(lower(unit), 'shares')")
+    flows = reported_facts(filings, amounts, tasks or task_count(facts))
     dates = flows.groupBy("company_id", "financial_tag", "unit", "report_date").agg(
         *[F.max(F.when(F.col("quarters") == n, F.col("last.value"))).alias(f"over_{n}") for n in range(1, 5)]
     )
@@ -105,13 +112,14 @@ def trailing_year_kpis(filings: DataFrame, facts: DataFrame) -> DataFrame:
     """
     rows = [(tag, kpi, i) for kpi, tags in EXACT_TAGS.items() if kpi not in INSTANT_KPIS for i, tag in enumerate(tags)]
     elements = F.broadcast(facts.sparkSession.createDataFrame(rows, "financial_tag string, kpi string, place int"))
+    tasks = task_count(facts)
     facts = facts.join(elements.select("financial_tag").distinct(), "financial_tag", "left_semi")
     date = ["company_id", "financial_tag", "unit", "report_date"]
-    annual = reported_facts(filings, facts.where("quarters = 4 and not contains(lower(unit), 'shares')"))
+    annual = reported_facts(filings, facts.where("quarters = 4 and not contains(lower(unit), 'shares')"), tasks)
 
     least, most = QUARTER_DAYS
     before = Window.partitionBy(*date[:3]).orderBy(F.unix_date("report_date")).rangeBetween(-most, -least)
-    quarters = standalone_quarter_flows(filings, facts).withColumn("total", F.col("amount"))
+    quarters = standalone_quarter_flows(filings, facts, tasks).withColumn("total", F.col("amount"))
     for _ in range(3):  # each adds the sum up to the latest date about a quarter earlier
         quarters = quarters.withColumn("total", F.col("amount") + F.last("total").over(before))
 
