@@ -27,3 +27,7 @@ def test_single_quarter_amounts(spark):
     found = reported.standalone_quarter_flows(*clean(spark))
     assert found.count() == 40
     assert found.rdd.getNumPartitions() == 21
+
+
+def test_restatements(spark):
+    assert reported.restated_facts(*clean(spark)).rdd.getNumPartitions() == 21
