@@ -138,13 +138,17 @@ def segment_breakdown(filings: DataFrame, facts: DataFrame) -> DataFrame:
 
     Figures broken down by several axes at once are left out. Of several values
     for one member, or for the whole, the greatest counts.
+
+    Facts and filings are dealt by filing once, which serves all steps.
     """
-    periods = filings.groupBy(Q, "filing_id").agg(F.collect_set("report_period").alias("periods"))
+    tasks = task_count(facts)
+    periods = filings.repartition(tasks, Q, "filing_id").groupBy(Q, "filing_id").agg(F.collect_set("report_period").alias("periods"))
     figure = [Q, "filing_id", "financial_tag", "taxonomy_version", "quarters", "unit"]
     whole = _empty("segment")
     current = (
         facts.where(_empty("co_registrant") & (whole | F.col("segment").rlike(ONE_PAIR)))
         .where("reported_value is not null")
+        .repartition(tasks, Q, "filing_id")
         .join(periods, [Q, "filing_id"])
         .where(F.array_contains("periods", F.col("report_date")))
     )

@@ -31,3 +31,7 @@ def test_single_quarter_amounts(spark):
 
 def test_restatements(spark):
     assert reported.restated_facts(*clean(spark)).rdd.getNumPartitions() == 21
+
+
+def test_segments(spark):
+    assert reported.segment_breakdown(*clean(spark)).rdd.getNumPartitions() == 21
