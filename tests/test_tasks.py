@@ -4,7 +4,7 @@ import pytest
 
 from helpers import fact, filing, raw_table
 from quarterlens.functions import tasks
-from quarterlens.operators import reported
+from quarterlens.operators import quality, reported
 from quarterlens.operators.clean import clean_table
 
 FACTS = [fact("a", f"Element{i}", i) for i in range(40)]
@@ -35,3 +35,9 @@ def test_restatements(spark):
 
 def test_segments(spark):
     assert reported.segment_breakdown(*clean(spark)).rdd.getNumPartitions() == 21
+
+
+def test_repeated_keys(spark):
+    found = quality.duplicate_keys({"num": clean(spark)[1]})
+    assert [r["duplicate_key_rows"] for r in found.collect()] == [0]
+    assert ", 21), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
