@@ -6,6 +6,7 @@ from helpers import fact, filing, raw_table
 from quarterlens.functions import tasks
 from quarterlens.operators import quality, reported
 from quarterlens.operators.clean import clean_table
+from quarterlens.plans import panel_jobs
 
 FACTS = [fact("a", f"Element{i}", i) for i in range(40)]
 
@@ -41,3 +42,11 @@ def test_repeated_keys(spark):
     found = quality.duplicate_keys({"num": clean(spark)[1]})
     assert [r["duplicate_key_rows"] for r in found.collect()] == [0]
     assert ", 21), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_current_facts(spark, tmp_path):
+    raw_table(spark, "sub", [filing("a")]).write.parquet(f"{tmp_path}/sub.parquet")
+    raw_table(spark, "num", FACTS).write.parquet(f"{tmp_path}/num.parquet")
+    found = panel_jobs.parent_current_facts(spark, str(tmp_path))
+    assert found.count() == 40
+    assert found.rdd.getNumPartitions() == 21
