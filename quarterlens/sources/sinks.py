@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarterlens.functions.tasks import task_count
 from quarterlens.rules.concepts import KPIS
 
+# A company has some ten rows, and making its folder takes longer than writing them.
+EXPORT_ROWS_PER_TASK = 2_000
+
 
 # Any text comes back as written: quotes are doubled, line breaks and outer spaces stay.
 EXACT_CSV = {
@@ -30,11 +34,12 @@ def export_history_csv(history: DataFrame, out_dir: str) -> DataFrame:
 
     Rows are clustered by slug with one shuffle and sorted within each
     partition, so each folder's files come out in period order without a
-    global sort. Returns company_name, company_slug and rows written.
+    global sort. The tasks are as many as the rows ask for: by their bytes,
+    Spark would leave thousands of folders to one task. Returns company_name, company_slug and rows written.
     """
     h = history.withColumn("company_slug", company_slug(F.col("company_name")))
     (
-        h.repartition("company_slug")
+        h.repartition(task_count(h, EXPORT_ROWS_PER_TASK), "company_slug")
         .sortWithinPartitions("company_slug", "period", "company_name")
         .write.mode("errorifexists")
         .options(**EXACT_CSV, quoteAll="true")

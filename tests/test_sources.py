@@ -76,6 +76,15 @@ def test_history_export_folders(spark):
     assert back.count() == 3
 
 
+def test_many_company_folders_are_shared_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "EXPORT_ROWS_PER_TASK", 5)
+    hist = spark.createDataFrame([(f"COMPANY {i}", "2023-03-31") for i in range(40)], "company_name string, period string")
+    sinks.export_history_csv(hist, str(tmp_path / "history"))
+    files = list((tmp_path / "history").glob("company_slug=*/part-*"))
+    assert len(files) == 40
+    assert len({f.name.split("-")[1] for f in files}) > 4
+
+
 def test_files_with_different_headers_are_unioned_by_name(spark):
     root = tempfile.mkdtemp(prefix="tsv-many-")
     paths = []
