@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterlens.functions.columns import div, one_if_missing
+from quarterlens.functions.tasks import task_count
 from quarterlens.operators.company import latest_rows
 from quarterlens.operators.coverage import zero_fill
 from quarterlens.sources.files import create_text, exists, read_text
@@ -48,6 +49,9 @@ DIRECTIONS = {
 
 FOREST = {"numTrees": 100, "maxDepth": 12, "seed": 42, "featureSubsetStrategy": "sqrt"}
 
+# Each task of a training pass sends statistics of every tree node, however few rows it has.
+TRAINING_ROWS_PER_TASK = 50_000
+
 
 # ---------------------------------------------------------------- features and labels
 
@@ -183,19 +187,26 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_distress_model(split: DataFrame) -> PipelineModel:
-    """Fit the forest on the training rows of ``split`` (features, risk_label and split columns).
+def _fit(train: DataFrame) -> PipelineModel:
+    """Fit the forest on rows with features, ``label`` and ``weight``.
 
-    The training rows are checkpointed first so that the forest's repeated passes read a
-    materialised table instead of recomputing the consolidation lineage.
+    They are checkpointed first, so that the forest's repeated passes read a
+    materialised table instead of recomputing the consolidation lineage. Then they
+    are dealt evenly to as many tasks as their number asks for.
     """
+    rows = train.checkpoint()
+    return _pipeline().fit(rows.repartition(task_count(rows, TRAINING_ROWS_PER_TASK)))
+
+
+def fit_distress_model(split: DataFrame) -> PipelineModel:
+    """Fit the forest on the training rows of ``split`` (features, risk_label and split columns)."""
     balance = class_balance(split).select("risk_label", "weight")
     train = (
         split.filter(F.col("split") == "train")
         .join(F.broadcast(balance), "risk_label")
         .select(*FEATURES, F.col("risk_label").cast("double").alias("label"), "weight")
     )
-    return _pipeline().fit(train.checkpoint())
+    return _fit(train)
 
 
 def year_ahead_pairs(labelled: DataFrame) -> DataFrame:
@@ -212,7 +223,7 @@ def year_ahead_pairs(labelled: DataFrame) -> DataFrame:
 def fit_forecast(pairs: DataFrame) -> PipelineModel:
     """A forest that learns the later label from the earlier row's features."""
     train = pairs.select(*FEATURES, F.col("later_label").cast("double").alias("label"), F.lit(1.0).alias("weight"))
-    return _pipeline().fit(train.checkpoint())
+    return _fit(train)
 
 
 def forecast_accuracy(test: DataFrame, model: PipelineModel) -> DataFrame:

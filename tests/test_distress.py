@@ -6,6 +6,8 @@ import tempfile
 import pytest
 
 from helpers import panel_row
+from pyspark.sql import functions as F
+
 from quarterlens.operators import distress as L
 from quarterlens.rules.concepts import KPIS
 
@@ -95,6 +97,20 @@ def test_forest_round_trip(spark, sf001):
     assert L.score_distress(feats_df, None).count() == 0
 
 
+def test_training_rows_are_dealt_by_their_number(spark, monkeypatch):
+    seen = []
+
+    class Pipeline:
+        def fit(self, rows):
+            seen.extend(rows.rdd.glom().map(len).collect())
+
+    monkeypatch.setattr(L, "_pipeline", Pipeline)
+    monkeypatch.setattr(L, "TRAINING_ROWS_PER_TASK", 30)
+    features = [F.lit(0.5).alias(f) for f in L.FEATURES]
+    L.fit_forecast(spark.range(100, numPartitions=20).select(*features, F.lit(1).alias("later_label")))
+    assert len(seen) == 4 and sum(seen) == 100 and max(seen) <= 40
+
+
 def test_class_weights_balance_the_training_rows(spark):
     rows = [(0, "train")] * 6 + [(0, "test")] * 2 + [(1, "train")] * 3 + [(2, "train"), (2, "test")]
     found = L.class_balance(spark.createDataFrame(rows, "risk_label long, split string")).collect()
