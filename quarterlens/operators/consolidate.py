@@ -2,12 +2,12 @@
 
 Plan shape, all quarters and companies in one lazy plan:
 
-1. Parent, current-period facts: a filter on facts and an equi-join to filings
+1. Tag map: the distinct (source_quarter, tag) pairs of whole-entity facts
+   resolved through four tiers. It holds one row per mapped element, so it is
+   small next to the facts, which are reduced to mapped ones before any join
+   that may shuffle them.
+2. Parent, current-period facts: a filter on facts and an equi-join to filings
    on (source_quarter, filing_id, report_date = report_period).
-2. Tag map: the distinct (source_quarter, tag) pairs of those facts resolved
-   through four tiers. It holds one row per mapped element, so it is small
-   next to the facts; AQE broadcasts it when its measured size allows and
-   falls back to a skew-split sort-merge join otherwise.
 3. Best fact per filing and KPI, chosen with ``min`` over an ordered struct.
    That is an aggregate, so a hot filing or element is pre-reduced on the map
    side instead of being sorted whole in one task.
@@ -66,10 +66,12 @@ def _blank(c: Column) -> Column:
 def parent_current_facts(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """Whole-entity facts dated at their filing's report period, with filing columns.
 
-    A filing listed twice in ``filings`` yields two rows per fact.
+    A filing listed twice in ``filings`` yields two rows per fact. Facts that are
+    mapped already keep their KPI.
     """
     parent = facts.filter(_blank(F.col("segment")) & _blank(F.col("co_registrant"))).select(
-        Q, "filing_id", "financial_tag", "taxonomy_version", "report_date", "quarters", "unit", "reported_value"
+        Q, "filing_id", "financial_tag", "taxonomy_version", "report_date", "quarters", "unit", "reported_value",
+        *[c for c in ("kpi", "tag_priority") if c in facts.columns],
     )
     f = filings.select(
         F.col(Q).alias("_q"),
@@ -242,42 +244,49 @@ def parent_tags(facts: DataFrame) -> DataFrame:
     return parent.select(Q, "financial_tag").distinct()
 
 
-def scored_facts(
-    pcf: DataFrame, presentation: DataFrame, taxonomy: DataFrame, facts: DataFrame | None = None
-) -> DataFrame:
-    """Mapped facts with their duration score; unmapped facts and wrong durations drop.
+def other_tag_map(facts: DataFrame, presentation: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The tag map of the elements in use that are not among the standard names."""
+    exact = F.broadcast(exact_tag_table(facts.sparkSession).select("financial_tag"))
+    others = parent_tags(facts).join(exact, "financial_tag", "left_anti")
+    return kpi_tag_map(others, presentation, taxonomy).select(Q, "financial_tag", "kpi", "tag_priority")
+
+
+def mapped_facts(facts: DataFrame, tag_map: DataFrame) -> DataFrame:
+    """Facts with the KPI of their element; unmapped facts and wrong durations drop.
 
     The hot elements of a release are the standard names (a tenth of all
     facts can carry one of them), and the exact tier resolves exactly those:
     they are matched with a broadcast of the fixed 103-row name table, so no
     shuffle is ever keyed by a hot element. The remaining facts (extension
     and other non-standard elements, whose keys are spread) are matched with
-    the map of the label and name tiers, which is built once per distinct
-    (quarter, element) and joined on its measured size: AQE broadcasts it
-    when small and otherwise plans a sort-merge join with skew splitting.
+    ``tag_map``, see ``other_tag_map``.
     """
-    spark = pcf.sparkSession
-    exact = F.broadcast(exact_tag_table(spark))
-    standard = pcf.join(exact, "financial_tag", "inner")
-    others = pcf.join(F.broadcast(exact_tag_table(spark).select("financial_tag")), "financial_tag", "left_anti")
-    candidates = parent_tags(facts) if facts is not None else pcf
-    candidates = candidates.join(
-        F.broadcast(exact_tag_table(spark).select("financial_tag")), "financial_tag", "left_anti"
-    )
-    tag_map = kpi_tag_map(candidates, presentation, taxonomy).select(Q, "financial_tag", "kpi", "tag_priority")
+    exact = F.broadcast(exact_tag_table(facts.sparkSession))
+    standard = facts.join(exact, "financial_tag", "inner")
+    others = facts.join(exact.select("financial_tag"), "financial_tag", "left_anti")
     m = standard.unionByName(others.join(tag_map, [Q, "financial_tag"], "inner"))
-    instant = F.col("kpi").isin(*INSTANT_KPIS)
+    keep = F.when(F.col("kpi").isin(*INSTANT_KPIS), F.col("quarters") == 0).otherwise(F.col("quarters") > 0)
+    return m.filter(F.coalesce(keep, F.lit(False)))
+
+
+def scored_facts(
+    filings: DataFrame, facts: DataFrame, presentation: DataFrame, taxonomy: DataFrame, tag_map: DataFrame | None = None
+) -> DataFrame:
+    """Parent, current-period facts that stand for a KPI, with their duration score.
+
+    ``tag_map`` is the ``other_tag_map`` of these tables, if it was made before.
+    """
+    tag_map = other_tag_map(facts, presentation, taxonomy) if tag_map is None else tag_map
     q = F.col("quarters")
     annual_form = F.col("form_type").eqNullSafe("10-K")
-    keep = F.when(instant, q == 0).otherwise(q > 0)
     score = (
-        F.when(instant, F.lit(0))
+        F.when(F.col("kpi").isin(*INSTANT_KPIS), F.lit(0))
         .when((q == 4) & annual_form, F.lit(0))
         .when((q == 1) & ~annual_form, F.lit(0))
         .otherwise(F.lit(1))
         .cast("bigint")
     )
-    return m.filter(F.coalesce(keep, F.lit(False))).withColumn("duration_score", score)
+    return parent_current_facts(mapped_facts(facts, tag_map), filings).withColumn("duration_score", score)
 
 
 def _choice() -> Column:
@@ -355,10 +364,11 @@ def filing_rows(filings: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def filing_kpi_rows(filings: DataFrame, facts: DataFrame, presentation: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def filing_kpi_rows(
+    filings: DataFrame, facts: DataFrame, presentation: DataFrame, taxonomy: DataFrame, tag_map: DataFrame | None = None
+) -> DataFrame:
     """One wide row of 18 KPIs per filing (and distinct filing-column combination)."""
-    pcf = parent_current_facts(facts, filings)
-    values = filing_kpi_values(scored_facts(pcf, presentation, taxonomy, facts))
+    values = filing_kpi_values(scored_facts(filings, facts, presentation, taxonomy, tag_map))
     rows = filing_rows(filings).join(values, [Q, "filing_id"], "inner")
     rows = rows.select(*FILING_COLUMNS, Q, *TAGGED_KPIS, F.lit(None).cast("double").alias("ebitda"))
     return derive_items(rows).select(*PANEL_COLUMNS)

@@ -29,6 +29,9 @@ from quarterlens.sources.tables import ReleaseTables, read_raw_tables
 Q = PARTITION_COLUMN
 PERIOD = "report_quarter"
 
+# So many elements take some tens of megabytes in each executor.
+BROADCAST_ELEMENTS = 300_000
+
 
 def with_period(rows: DataFrame) -> DataFrame:
     """Adds the calendar quarter of the report period, such as ``2023q1``."""
@@ -42,9 +45,15 @@ def in_quarters(tables: ReleaseTables, quarters: Iterable[str]) -> ReleaseTables
     return ReleaseTables(*[t.where(chosen) for t in (tables.filings, tables.facts, tables.taxonomy, tables.presentation)])
 
 
+def known_tag_map(tables: ReleaseTables) -> DataFrame:
+    """The tag map of non-standard elements, made once; facts meet it without a shuffle unless it is very large."""
+    tag_map = K.other_tag_map(tables.facts, tables.presentation, tables.taxonomy).checkpoint()
+    return F.broadcast(tag_map) if tag_map.count() <= BROADCAST_ELEMENTS else tag_map
+
+
 def filing_rows(store: Store, tables: ReleaseTables, quarters: list[str] | None = None) -> dict[str, dict]:
     """Write the per-filing rows of ``tables``, which replace those of ``quarters`` or all."""
-    rows = K.filing_kpi_rows(tables.filings, tables.facts, tables.presentation, tables.taxonomy)
+    rows = K.filing_kpi_rows(tables.filings, tables.facts, tables.presentation, tables.taxonomy, known_tag_map(tables))
     return store.write_parts("filing_rows", rows.hint("rebalance", Q), Q, quarters, code_fingerprint())
 
 

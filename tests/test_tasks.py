@@ -1,5 +1,7 @@
 """Shuffles of facts are shared by more tasks when there are more rows."""
 
+import re
+
 import pytest
 
 from helpers import fact, filing, raw_table
@@ -50,3 +52,11 @@ def test_current_facts(spark, tmp_path):
     found = panel_jobs.parent_current_facts(spark, str(tmp_path))
     assert found.count() == 40
     assert found.rdd.getNumPartitions() == 21
+
+
+def test_facts_meet_the_tag_map_without_a_shuffle(spark, tmp_path):
+    raw_table(spark, "sub", [filing("a")]).write.parquet(f"{tmp_path}/sub.parquet")
+    raw_table(spark, "num", [*FACTS, fact("a", "TotalRevenueFromOwnWork", 5)]).write.parquet(f"{tmp_path}/num.parquet")
+    found = panel_jobs.filing_kpi_rows(spark, str(tmp_path))
+    assert [r["revenue"] for r in found.collect()] == [5]
+    assert not re.search(r"hashpartitioning\([^)]*financial_tag", found._jdf.queryExecution().executedPlan().toString())
