@@ -191,11 +191,12 @@ def _fit(train: DataFrame) -> PipelineModel:
     """Fit the forest on rows with features, ``label`` and ``weight``.
 
     They are checkpointed first, so that the forest's repeated passes read a
-    materialised table instead of recomputing the consolidation lineage. Then they
-    are dealt evenly to as many tasks as their number asks for.
+    materialised table instead of recomputing the consolidation lineage. Rows for
+    more than one task are then dealt evenly.
     """
     rows = train.checkpoint()
-    return _pipeline().fit(rows.repartition(task_count(rows, TRAINING_ROWS_PER_TASK)))
+    tasks = task_count(rows, TRAINING_ROWS_PER_TASK)
+    return _pipeline().fit(rows.repartition(tasks) if tasks > 1 else rows)
 
 
 def fit_distress_model(split: DataFrame) -> PipelineModel:
